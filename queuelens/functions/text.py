@@ -38,19 +38,3 @@ def prepared_message(message: Column | str, max_chars: int) -> Column:
 def words(text: Column | str) -> Column:
     """The lower-cased runs of two or more letters, numbers or underscores, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
-
-
-def pieces(text: Column | str) -> Column:
-    """The lower-cased stretches between white space, punctuation included, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\S+"), 0)
-
-
-def words_and_pairs(text: Column | str) -> Column:
-    """The words, followed by each two consecutive words joined by a space."""
-
-    def with_pairs(found: Column) -> Column:
-        following = F.slice(found, 2, F.size(found))
-        pairs = F.zip_with(found, following, lambda first, second: F.concat(first, F.lit(" "), second))
-        return F.concat(found, F.array_compact(pairs))
-
-    return F.transform(F.array(words(text)), with_pairs)[0]

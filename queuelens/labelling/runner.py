@@ -69,10 +69,11 @@ def send_requests(requests: DataFrame, model: Model, system_prompt: str, setting
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for request in batch.to_pylist():
-                rows += ({**request, **made} for made in _attempts(model, system_prompt, request["payload"], settings))
-                time.sleep(settings.pause_seconds)
+            rows = [
+                request | attempt
+                for request in batch.to_pylist()
+                for attempt in make_attempts(model, system_prompt, request["payload"], settings)
+            ]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     lanes = settings.concurrent_requests
@@ -80,14 +81,15 @@ def send_requests(requests: DataFrame, model: Model, system_prompt: str, setting
     return in_lanes.select("request_no", "ticket_ids", "payload").mapInArrow(send, schema)
 
 
-def _attempts(model: Model, system_prompt: str, payload: str, settings: Settings) -> Iterator[dict]:
-    """Yield a log entry per call until a reply is usable, waiting longer after each failure."""
+def make_attempts(model: Model, system_prompt: str, payload: str, settings: Settings) -> Iterator[dict]:
+    """Yield a log entry per call until a reply is usable, waiting longer after each failure; then pause."""
     for attempt in range(1, settings.max_attempts + 1):
         entry = {"attempt": attempt, "sent_at": datetime.now(), **_call(model, system_prompt, payload)}
         yield entry
         if is_usable(entry.get("reply_text")):
-            return
+            break
         time.sleep(settings.backoff_seconds * attempt)
+    time.sleep(settings.pause_seconds)
 
 
 def _call(model: Model, system_prompt: str, payload: str) -> dict:

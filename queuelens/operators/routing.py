@@ -100,6 +100,27 @@ def excess_transfer_cost(counts: DataFrame, settings: Settings = DEFAULTS) -> Da
     return counts.agg(*(value.alias(name) for name, value in _transfer_measures(settings).items()))
 
 
+def routing_fix_savings(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per queue, the hand-offs saved if its misrouted tickets had needed only as many as its own do.
+
+    Only tickets with known transfers and a known owner count.
+    """
+    is_own = F.col("assigned_team") == F.col("true_owner")
+    misrouted, handed_on = total_if(~is_own, "known_tickets"), total_if(~is_own, "transfers")
+    own_rate = ratio(total_if(is_own, "transfers"), total_if(is_own, "known_tickets"))
+    queues = (
+        counts.where(is_own.isNotNull() & (F.col("known_tickets") > 0))
+        .groupBy("assigned_team")
+        .agg(
+            misrouted.alias("misrouted"),
+            ratio(handed_on, misrouted).alias("misrouted_rate"),
+            own_rate.alias("own_rate"),
+            (handed_on - own_rate * misrouted).alias("avoidable_transfers"),
+        )
+    )
+    return queues.withColumn("avoidable_cost", F.col("avoidable_transfers") * settings.cost_per_transfer)
+
+
 def transfers_by_side(tickets: DataFrame, period: Column, settings: Settings = DEFAULTS) -> DataFrame:
     """Per period, the tickets with known transfers and their transfers, in the audited queue and outside."""
     sides = {"queue": in_audited_queue(settings), "other": ~in_audited_queue(settings)}

@@ -65,6 +65,11 @@ def transfer_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return routing.excess_transfer_cost(Desk(spark, data_dir, settings).counts("month", "assigned_team"), settings)
 
 
+def routing_fix_savings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate for every queue the hand-offs, and their cost, that routing by true category would avoid."""
+    return routing.routing_fix_savings(Desk(spark, data_dir, settings).counts("assigned_team", "true_owner"), settings)
+
+
 def misroute_trigger_words(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the words that mark tickets wrongly sent to the audited queue, to help fix the bot."""
     desk = Desk(spark, data_dir, settings)

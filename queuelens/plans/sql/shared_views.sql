@@ -92,8 +92,10 @@ prepared AS (
         FROM kept
     )
 ),
+-- DuckDB lower-cases letter by letter, so the dotted capital I and the final sigma are mapped beforehand.
 segmented_notes AS (
-    SELECT note, replace(lower(note), '\n', chr(10)) AS text,
+    SELECT note,
+           replace(lower(regexp_replace(replace(note, 'İ', 'i̇'), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '\n', chr(10)) AS text,
            regexp_extract_all(
                text,
                'issue:[\t-\r\x85\pZ]*([^|\n>]*?)(?:[\t-\r\x85\pZ]*(?:\||->|\.[\t-\r\x85\pZ]|\n|//)|$)', 1
@@ -121,7 +123,7 @@ predictions AS (
     LEFT JOIN label_cache USING (ticket_id, prompt_version)
 ),
 training AS (
-    SELECT ticket_id, lower(text) AS text
+    SELECT ticket_id, lower(regexp_replace(replace(text, 'İ', 'i̇'), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS text
     FROM prepared SEMI JOIN valid_labels USING (ticket_id) ANTI JOIN gold USING (ticket_id)
 ),
 calls AS (

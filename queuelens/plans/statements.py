@@ -1,16 +1,17 @@
 """Plain DuckDB SQL for what each job returns under the default settings. The tests hold the jobs to it."""
 
-from importlib.resources import files
+from pathlib import Path
 
-_SHARED_VIEWS = "shared_views.sql"
+_FOLDER = Path(__file__).with_name("sql")
+_SHARED_VIEWS = _FOLDER / "shared_views.sql"
 
 
 def all_statements() -> dict[str, str]:
     """A self-contained statement per job name, over views named after the input tables."""
-    folder = files(__package__) / "sql"
-    views = (folder / _SHARED_VIEWS).read_text(encoding="utf-8")
-    return {
-        file.name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted(folder.iterdir(), key=lambda file: file.name)
-        if file.name != _SHARED_VIEWS
-    }
+    files = (file for file in sorted(_FOLDER.glob("*.sql")) if file != _SHARED_VIEWS)
+    return {file.stem: with_shared_views(file.read_text(encoding="utf-8")) for file in files}
+
+
+def with_shared_views(statement: str) -> str:
+    """The statement, preceded by the definitions of views such as ``kept``, ``clean`` and ``gold``."""
+    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

@@ -18,6 +18,12 @@ def team_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return workload.team_load(desk.counts("month", *workload.LENSES.values()), desk.roster)
 
 
+def monthly_team_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow load per agent month by month, to see where volume has outgrown headcount."""
+    desk = Desk(spark, data_dir, settings)
+    return workload.monthly_team_load(desk.counts("month", *workload.LENSES.values()), desk.roster)
+
+
 def recent_team_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare load per agent over the latest months, for the teams that are comparable on volume."""
     return workload.recent_load(_recent_totals(Desk(spark, data_dir, settings)))

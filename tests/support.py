@@ -1,9 +1,12 @@
 """Helpers shared by the tests: small hand-made tables, and comparing results."""
 
+import contextlib
 import csv
+import io
 import itertools
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -35,6 +38,15 @@ _SEQUENCE = itertools.count(1)
 at = datetime.fromisoformat
 
 
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+def stop_at(owner: object, name: str):
+    """A context in which calling the named function or method stops the job."""
+    return mock.patch.object(owner, name, side_effect=Stopped)
+
+
 def ticket(ticket_id: str, created_at: str | None = "2025-03-10 10:00", **fields) -> dict:
     """A raw ticket row that arrives after all rows made before it. Times are given as text."""
     row = {"ingest_seq": next(_SEQUENCE), "ticket_id": ticket_id, "created_at": created_at, "channel": "chat"}
@@ -80,6 +92,18 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def agreement(these: list, those: list) -> float:
+    """The share of places at which two equally long lists are equal."""
+    return sum(this == that for this, that in zip(these, those, strict=True)) / len(these)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def read_report(path: Path | str) -> list[list[str]]:
     """The lines of a report that was written as one CSV file."""
     (file,) = Path(path).glob("*.csv")
