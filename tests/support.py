@@ -117,7 +117,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in TABLE_SCHEMAS:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
