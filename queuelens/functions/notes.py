@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from queuelens.functions.text import strip, unescape_line_feeds
+from queuelens.functions.text import unescape_line_feeds
 from queuelens.policy import NoteRule
 
 # Unicode character classes, and only a line feed ends a line.
 _FLAGS = "(?Ud)"
+_STRIPPED_LINE = r"\S(?:.*\S)?"
 
 # The agents' shorthand: a stated "issue:" clause, the separators between parts, and how many parts count.
 _ISSUE_CLAUSE = r"issue:\s*([^|\n>]*?)(?:\s*(?:\||->|\.\s|\n|//)|$)"
@@ -24,7 +25,8 @@ def note_segments(note: Column | str) -> Column:
     """
     text = unescape_line_feeds(F.lower(note))
     issue = F.slice(F.regexp_extract_all(text, F.lit(_FLAGS + _ISSUE_CLAUSE), 1), 1, 1)
-    parts = F.array_remove(F.transform(F.split(text, _FLAGS + _SEPARATOR), strip), "")
+    one_part_per_line = F.regexp_replace(text, _FLAGS + _SEPARATOR, "\n")
+    parts = F.regexp_extract_all(one_part_per_line, F.lit(_FLAGS + _STRIPPED_LINE), 0)
     return F.slice(F.concat(issue, parts), 1, _LEADING_SEGMENTS)
 
 

@@ -10,14 +10,9 @@ _WHITE_SPACE = (
 )
 
 
-def strip(text: Column | str) -> Column:
-    """The text without Unicode white space at either end; ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
-
-
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and text of white space only."""
-    return F.coalesce(strip(text), F.lit("")) == ""
+    return ~F.coalesce(text, F.lit("")).rlike(r"(?U)\S")
 
 
 def unescape_line_feeds(text: Column | str) -> Column:
@@ -26,8 +21,8 @@ def unescape_line_feeds(text: Column | str) -> Column:
 
 
 def one_line(message: Column | str) -> Column:
-    """The message with line feeds as spaces and its ends stripped."""
-    return strip(F.replace(unescape_line_feeds(message), F.lit("\n"), F.lit(" ")))
+    """The message with line feeds as spaces and no white space at its ends."""
+    return F.btrim(F.replace(unescape_line_feeds(message), F.lit("\n"), F.lit(" ")), F.lit(_WHITE_SPACE))
 
 
 def prepared_message(message: Column | str, max_chars: int) -> Column:

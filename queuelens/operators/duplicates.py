@@ -2,19 +2,19 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.clock import minutes
 from queuelens.scaling.components import connected_components
-from queuelens.scaling.joins import link_to_first, link_to_other
+from queuelens.scaling.joins import join_group_aggregate
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources.scratch import materialise
 
 RULES = ("same_id", "same_message", "shifted_copy")
 
-_MESSAGE = ["customer_id", "message_digest"]
-_CONTACT = ["customer_id", "sku", "category", "created_at"]
+_MESSAGE = ["message_digest", "customer_id"]
+_CONTACT = ["created_at", "customer_id", "sku", "category"]
 
 
 def suspected_duplicates(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,10 +23,11 @@ def suspected_duplicates(raw: DataFrame, settings: Settings = DEFAULTS) -> DataF
     ``same_id`` and ``same_message`` (from the same customer) look at rows that arrived earlier.
     ``shifted_copy`` looks for the same customer, product and tag exactly one legacy clock offset earlier.
     """
+    earliest_original = F.min(F.when(~F.col("is_later"), F.col("ingest_seq")))
     matches = (
-        link_to_first(raw.select("ingest_seq", "ticket_id"), ["ticket_id"], "ingest_seq"),
-        link_to_first(_with_message_digest(raw), _MESSAGE, "ingest_seq"),
-        _link_to_earlier_contact(raw, settings.legacy_offset_minutes, "ingest_seq"),
+        _repeats(raw, ["ticket_id"], "ingest_seq"),
+        _repeats(_with_message_digest(raw), _MESSAGE, "ingest_seq"),
+        _shifted_pairs(raw, earliest_original, "ingest_seq", settings).where("is_later"),
     )
     named = (
         rows.select(F.lit(rule).alias("rule"), "ingest_seq", "ticket_id", F.col("match").alias("match_seq"))
@@ -48,12 +49,9 @@ def duplicate_groups(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     tickets as linking all pairs would, with at most three links per ticket.
     """
     tickets = materialise(_with_message_digest(kept).select("ticket_id", "message_digest", *_CONTACT))
-    matches = (
-        link_to_first(tickets, _MESSAGE, "ticket_id"),
-        _link_to_earlier_contact(tickets, settings.legacy_offset_minutes, "ticket_id"),
-        _link_to_earlier_contact(tickets, -settings.legacy_offset_minutes, "ticket_id"),
-    )
-    links = reduce(DataFrame.union, (rows.select("ticket_id", "match").toDF("a", "b") for rows in matches))
+    resent = _repeats(tickets, _MESSAGE, "ticket_id").select("ticket_id", "match")
+    copied = _shifted_pairs(tickets, F.min("ticket_id"), "ticket_id", settings).select("ticket_id", "match")
+    links = resent.union(copied).toDF("a", "b")
     members = materialise(connected_components(links))
     groups = materialise(
         members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
@@ -66,6 +64,20 @@ def _with_message_digest(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("message_digest", F.unhex(F.sha2(F.nullif("customer_message", F.lit("")), 256)))
 
 
-def _link_to_earlier_contact(tickets: DataFrame, minutes_earlier: int, row_id: str) -> DataFrame:
-    shifted = tickets.withColumn("created_at", F.col("created_at") + minutes(minutes_earlier))
-    return link_to_other(tickets, shifted, _CONTACT, row_id)
+def _repeats(tickets: DataFrame, keys: list[str], row_id: str) -> DataFrame:
+    """The rows that share their keys with a lower ``row_id``; ``match`` is the lowest of those."""
+    first_of_several = F.when(F.count("*") > 1, F.min(row_id))
+    matched = join_group_aggregate(tickets, keys, first_of_several, "match", spread_by=row_id)
+    return matched.where(F.col(row_id) != F.col("match"))
+
+
+def _shifted_pairs(tickets: DataFrame, match: Column, row_id: str, settings: Settings) -> DataFrame:
+    """Group equal contacts with those one clock offset earlier, and give the groups that have both a ``match``.
+
+    Every ticket enters twice: at its own time with ``is_later`` true, and moved forward with it false.
+    """
+    moved_forward = F.col("created_at") + minutes(settings.legacy_offset_minutes)
+    sides = tickets.withColumn("is_later", F.explode(F.lit([True, False])))
+    aligned = sides.withColumn("created_at", F.when(F.col("is_later"), F.col("created_at")).otherwise(moved_forward))
+    has_both = F.min("is_later") != F.max("is_later")
+    return join_group_aggregate(aligned, _CONTACT, F.when(has_both, match), "match", spread_by=row_id)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.lookups import one_row_each
 from queuelens.functions.numbers import total_if
+from queuelens.scaling.bounds import gather_if_tiny
 from queuelens.scaling.grids import fill_grid
+from queuelens.sources.scratch import materialise
 
 MONTHLY_DIMENSIONS = ("category", "true_category", "assigned_team", "agent_team", "true_owner")
 
@@ -25,6 +27,11 @@ def count_tickets(tickets: DataFrame, *dimensions: str) -> DataFrame:
     )
 
 
+def store_counts(counts: DataFrame) -> DataFrame:
+    """Compute counts once, for several reports to share."""
+    return gather_if_tiny(materialise(counts))
+
+
 def roll_up(counts: DataFrame, *dimensions: str) -> DataFrame:
     """``tickets`` per combination of fewer dimensions, leaving out those with a null among them."""
     known = counts.dropna(subset=list(dimensions))

@@ -11,6 +11,7 @@ from queuelens.operators import evaluation
 from queuelens.operators.gold import check_sheets, gold_tickets
 from queuelens.operators.sampling import draw, leave_out, review_sheet
 from queuelens.plans.desk import Desk
+from queuelens.scaling.bounds import fan_out
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources import files
 from queuelens.sources.reports import CSV_OPTIONS, announce, run_together, write_report
@@ -25,7 +26,8 @@ def note_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def note_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label every ticket from its closing note, as an answer key that is independent of the message."""
     desk = Desk(spark, data_dir, settings)
-    return desk.kept.select("ticket_id", F.inline(F.array(notes.match_note("agent_notes", desk.note_rules))))
+    tickets = fan_out(desk.kept.select("ticket_id", "agent_notes"), "ticket_id")
+    return tickets.withColumn("match", notes.match_note("agent_notes", desk.note_rules)).select("ticket_id", "match.*")
 
 
 def review_sheet_dev(

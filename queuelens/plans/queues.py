@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators import routing
+from queuelens.operators.volumes import store_counts
 from queuelens.plans.desk import Desk
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources.reports import write_matrix
-from queuelens.sources.scratch import materialise
 
 
 def ticket_owners(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,7 +44,7 @@ def tag_crosstab(
 ) -> DataFrame:
     """Cross-tabulate the bot's tag against the true category; write the matrix wide and return it long."""
     desk = Desk(spark, data_dir, settings, output_dir)
-    counts = materialise(desk.counts("category", "true_category"))
+    counts = store_counts(desk.counts("category", "true_category"))
     write_matrix(counts, desk.report("tag_crosstab"), "category", "true_category")
     return routing.tag_crosstab(counts)
 

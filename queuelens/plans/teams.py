@@ -9,7 +9,6 @@ from queuelens.plans.desk import Desk
 from queuelens.policy import CHARTED_TEAMS, OWNERSHIP_SCENARIOS, STAFFING_SCENARIOS
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources.reports import run_together, write_matrix
-from queuelens.sources.scratch import materialise
 
 
 def team_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,7 +68,7 @@ def monthly_volume_tables(
     """Count tickets monthly by tag, true category and each lens; write five wide tables and return them long."""
     desk = Desk(spark, data_dir, settings, output_dir)
     dimensions = volumes.MONTHLY_DIMENSIONS
-    counts = materialise(desk.counts("month", *dimensions))
+    counts = volumes.store_counts(desk.counts("month", *dimensions))
     run_together(spark, [partial(write_matrix, counts, desk.report(f"monthly_by_{name}"), "month", name) for name in dimensions])
     return volumes.monthly_volumes(counts)
 

@@ -126,7 +126,7 @@ def _write_labelled_stage(desk: Desk, clean: DataFrame, training: DataFrame) ->
 def _write_reports(desk: Desk, labelled: DataFrame) -> DataFrame:
     """Count the labelled stage in one pass, write all reports from those counts and return the counts."""
     settings, roster, policy = desk.settings, desk.roster, (desk.categories, desk.channels)
-    counts = materialise(add_true_owner(volumes.count_tickets(labelled, *_REPORT_DIMENSIONS), *policy))
+    counts = volumes.store_counts(add_true_owner(volumes.count_tickets(labelled, *_REPORT_DIMENSIONS), *policy))
 
     def table(name: str, build, *order):
         return lambda: write_report(build(), desk.report(name), *order)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Row, Window, WindowSpec
 from queuelens.errors import InputError
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+SINGLE_TASK_BYTES = 1024 * 1024
 COLLECT_ROWS = 10_000
 
 
@@ -18,6 +19,16 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a small table over all cores before costly work per row; a larger one has enough partitions."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
+
+
+def gather_if_tiny(counts: DataFrame) -> DataFrame:
+    """Read a tiny stored aggregate in one task, which spares every report on it all of its shuffles."""
+    return counts.coalesce(1) if estimated_bytes(counts) <= SINGLE_TASK_BYTES else counts
+
+
 def collect_small(rows: DataFrame, what: str, limit: int = COLLECT_ROWS) -> list[Row]:
     """All rows of a policy table or a list of names; fails rather than fetch more than ``limit``."""
     found = rows.take(limit + 1)

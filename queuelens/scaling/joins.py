@@ -20,37 +20,17 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, spread_by:
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def link_to_first(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """The rows that share their keys with a lower ``row_id``; ``match`` is the lowest of those."""
-    salted = _salted(rows, keys, row_id)
-    groups = salted.groupBy(*keys).agg(
-        F.min(row_id).alias("match"), F.count("*").alias("size"), F.collect_set("_salt").alias("_salts")
-    )
-    linked = _join_back(salted, groups.where(F.col("size") > 1), keys)
-    return linked.where(F.col(row_id) != F.col("match"))
-
-
-def link_to_other(rows: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """The rows whose keys also occur in ``others``; ``match`` is the lowest ``row_id`` there."""
-    salted = _salted(rows, keys, row_id)
-    offers = others.dropna(subset=list(keys)).select(*keys, F.col(row_id).alias("match"))
-    groups = (
-        offers.unionByName(salted.select(*keys, "_salt"), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.min("match").alias("match"), F.collect_set("_salt").alias("_salts"))
-    )
-    return _join_back(salted, groups.where(F.col("match").isNotNull()), keys)
+def join_group_aggregate(rows: DataFrame, keys: Sequence[str], aggregate: Column, name: str, spread_by: str) -> DataFrame:
+    """Add each group's ``aggregate`` to its rows as ``name``, dropping groups where it, or a key, is null.
+
+    A window would do this by sorting each group in one task. Here a group is pre-aggregated and then copied
+    to just the salts of ``spread_by`` that its rows have: once or twice if it is small, widely if it is hot.
+    """
+    salted = rows.dropna(subset=list(keys)).withColumn("_salt", _salt(spread_by, _SALTS))
+    groups = salted.groupBy(*keys).agg(aggregate.alias(name), F.collect_set("_salt").alias("_salts"))
+    copies = groups.dropna(subset=name).select(*keys, name, F.explode("_salts").alias("_salt"))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def _salt(column: str, salts: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")
-
-
-def _salted(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    return rows.dropna(subset=list(keys)).withColumn("_salt", _salt(row_id, _SALTS))
-
-
-def _join_back(salted: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group is copied only to the salts its rows use: once for a small group, widely for a hot one."""
-    copies = groups.select(*keys, "match", F.explode("_salts").alias("_salt"))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -1,6 +1,7 @@
 """A Spark session configured for the jobs. They also run on any session the caller brings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,16 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("queuelens").config(map={**_CONFIG, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, set those of the options that the session's owner has left open."""
+    open_keys = [key for key in options if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)

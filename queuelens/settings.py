@@ -44,7 +44,7 @@ class Settings:
     min_fragment_tickets: int = 3
     loss_weight: float = 5.0
     max_iterations: int = 2000
-    fit_tolerance: float = 0.001
+    fit_tolerance: float = 0.008
     broadcast_terms: int = 500_000
     label_budgets: tuple[int, ...] = (600, 1500)
 

@@ -5,7 +5,7 @@ with empty fields, does not number records, and reads a multi-line file in a sin
 all four, so they are read as text and cut up with column expressions.
 
 A *record table* has the columns ``record_no`` (from 1 after the header, empty lines not counted),
-``header`` (the column names), ``record`` (the raw text) and ``fields`` (still quoted).
+``header`` (the column names), ``record`` (the raw text) and ``fields`` (unquoted, null if empty).
 """
 
 from collections.abc import Iterable
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from queuelens.scaling.bounds import collect_small, estimated_bytes
 from queuelens.scaling.ordering import number_rows
+from queuelens.session import unless_configured
 from queuelens.sources.schemas import SEQUENCE_COLUMNS, Schema, require_columns
 from queuelens.sources.scratch import materialise
 
@@ -24,6 +25,7 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 _BYTE_ORDER_MARK = "\ufeff"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def split_records(files: DataFrame, text: str) -> DataFrame:
@@ -31,11 +33,8 @@ def split_records(files: DataFrame, text: str) -> DataFrame:
     carried = [name for name in files.columns if name != text]
     split = files.select(*carried, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     records = F.transform("records", lambda record, place: _parsed(record, place.cast("bigint")))
-    return (
-        split.withColumn("header", _column_names(F.get("records", 0)))
-        .select(*carried, "header", F.inline(records))
-        .where(F.col("record_no") > 0)
-    )
+    named = split.withColumn("header", _column_names(F.get("records", 0)))
+    return named.select(*carried, "header", F.inline(records)).where(F.col("record_no") > 0)
 
 
 def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -46,7 +45,9 @@ def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
     """
     file = F.col("_metadata.file_path").alias("file")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    texts = spark.read.schema("value string").text(path, wholetext=True, recursiveFileLookup=True)
+    # Left alone, Spark lists every subfolder in a task of its own.
+    with unless_configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        texts = spark.read.schema("value string").text(path, wholetext=True, recursiveFileLookup=True)
     records = split_records(texts.where(~is_large).select(file, "value"), "value")
     if estimated_bytes(texts) <= whole_file_bytes:
         return records
@@ -60,8 +61,7 @@ def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
 
 def field(name: str) -> Column:
     """The text under the header ``name`` in a record table; null if it is empty or the file has none."""
-    place = F.array_position("header", name).cast("int") - 1
-    return F.nullif(_unquote(F.get("fields", place)), F.lit(""))
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
 def has_wrong_field_count() -> Column:
@@ -75,7 +75,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, required: Ite
     A missing required column fails at once; a malformed record fails the job that reads it, naming the
     file and record. A declared sequence column that the files lack is filled with the record order.
     """
-    records = read_records(spark, path)
+    records = materialise(read_records(spark, path).drop("record"))
     headers = [row.header for row in collect_small(records.select("header").distinct(), "CSV headers")]
     for header in headers:
         require_columns([*header, *SEQUENCE_COLUMNS], required, path)
@@ -83,6 +83,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, required: Ite
     names = [name for name in schema if name in found or name in required]
     names += [name for name in found if name not in schema]
 
+    whole = F.when(has_wrong_field_count(), _fail("not as many fields as the header")).otherwise(F.col("fields"))
+    records = records.select("file", "record_no", "header", whole.alias("fields"))
     columns = {name: _typed_field(name, schema.get(name, "string")) for name in names}
     for name in SEQUENCE_COLUMNS:
         if name in schema and not all(name in header for header in headers):
@@ -92,17 +94,16 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, required: Ite
 
 
 def _typed_field(name: str, data_type: str) -> Column:
-    def fail(problem: str) -> Column:
-        return F.raise_error(F.format_string("%s, record %d: %s", "file", "record_no", F.lit(problem)))
-
     text = field(name)
+    if data_type == "string":
+        return text
     # Spreadsheets and pandas write the whole numbers of a column with blanks as 2.0.
     value = (F.regexp_replace(text, r"\.0$", "") if data_type.endswith("int") else text).try_cast(data_type)
-    return (
-        F.when(has_wrong_field_count(), fail("not as many fields as the header"))
-        .when(text.isNotNull() & value.isNull(), fail(f"{name} is not a valid {data_type}"))
-        .otherwise(value)
-    )
+    return F.coalesce(value, F.when(text.isNotNull(), _fail(f"{name} is not a valid {data_type}")))
+
+
+def _fail(problem: str) -> Column:
+    return F.raise_error(F.format_string("%s, record %d: %s", "file", "record_no", F.lit(problem)))
 
 
 def _records_from_lines(lines: DataFrame) -> DataFrame:
@@ -148,14 +149,13 @@ def _parsed(record: Column, record_no: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1), _unquote)
 
 
 def _column_names(header: Column) -> Column:
-    return F.transform(_fields(F.ltrim(header, F.lit(_BYTE_ORDER_MARK))), _unquote)
+    return _fields(F.ltrim(header, F.lit(_BYTE_ORDER_MARK)))
 
 
 def _unquote(raw: Column) -> Column:
-    inner = F.substring(raw, 2, F.length(raw) - 2)
-    is_quoted = raw.startswith('"') & raw.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
+    inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.isin("", '""'), None).when(raw.startswith('"') & raw.endswith('"'), inner).otherwise(raw)

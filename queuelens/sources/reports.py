@@ -8,7 +8,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.functions.numbers import total_if
 from queuelens.scaling.bounds import collect_small
 
 log = logging.getLogger(__name__)
@@ -24,7 +23,7 @@ _CONCURRENT_STEPS = 8
 
 def write_report(report: DataFrame, path: str, *order: Column | str, mode: str = "overwrite") -> None:
     """Write a summary table as one ordered file. Its rows are teams, months or a fixed-size sample."""
-    single = report.repartition(1)
+    single = report.coalesce(1)
     (single.sortWithinPartitions(*order) if order else single).write.csv(path, mode=mode, **CSV_OPTIONS)
 
 
@@ -44,13 +43,12 @@ def write_matrix(counts: DataFrame, path: str, rows: str, columns: str) -> None:
     """
     cells = counts.dropna(subset=[rows, columns])
     names = sorted(row[0] for row in collect_small(cells.select(columns).distinct(), f"values of {columns}"))
-    body = cells.groupBy(F.lit(1).alias("_section"), rows).agg(
-        F.count("*").alias("_cells"),
-        *(total_if(F.col(columns) == name, "tickets").cast("string").alias(f"_{n}") for n, name in enumerate(names)),
-    )
-    header = counts.sparkSession.range(1, numPartitions=1).select(*map(F.lit, [0, rows, *names]))
-    lines = body.drop("_cells").union(header).repartition(1).sortWithinPartitions("_section", rows)
-    lines.drop("_section").write.csv(path, mode="overwrite", **{**CSV_OPTIONS, "header": False})
+    placed = cells.withColumn("_place", F.array_position(F.lit(names).cast("array<string>"), F.col(columns)))
+    sums = (F.expr(f"string(sum(if(_place = {place}, tickets, 0)))") for place in range(1, len(names) + 1))
+    body = placed.groupBy(rows).agg(*sums, F.lit(True).alias("_is_body"))
+    header = counts.sparkSession.range(1, numPartitions=1).select(*map(F.lit, [rows, *names, False]))
+    lines = body.union(header).coalesce(1).sortWithinPartitions("_is_body", rows).drop("_is_body")
+    lines.write.csv(path, mode="overwrite", **{**CSV_OPTIONS, "header": False})
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:

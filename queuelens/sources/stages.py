@@ -32,9 +32,8 @@ def read_stage(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def by_month(tickets: DataFrame) -> DataFrameWriter:
-    """A writer with one folder per month. The rebalance splits busy months and avoids tiny files."""
-    writer = tickets.hint("rebalance", "month").write.partitionBy("month")
-    return writer.option("partitionOverwriteMode", "static")
+    """A writer with one folder per month. Tasks write the rows they have; none has to take a whole month."""
+    return tickets.write.partitionBy("month").option("partitionOverwriteMode", "static")
 
 
 def append(writer: DataFrameWriter, path: str) -> None:

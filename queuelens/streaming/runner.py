@@ -1,10 +1,10 @@
 """Reading a table as a stream, and running a stream from its checkpoint."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from queuelens.session import unless_configured
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources.schemas import Schema, ddl
 
@@ -14,6 +14,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _ANY_AGE = "36500d"
 
@@ -36,22 +37,9 @@ def run_stream(
     """
     trigger = {"processingTime": f"{settings.poll_seconds} seconds"} if settings.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _unless_configured(stream.sparkSession, _STATE_STORE):
+    with unless_configured(stream.sparkSession, _STATE_STORE):
         query = writer.foreachBatch(handle_batch).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Set the options that the session leaves open, just while a query starts and copies them."""
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)

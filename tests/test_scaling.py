@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from queuelens.errors import InputError
 from queuelens.scaling.bounds import collect_small
 from queuelens.scaling.components import connected_components
-from queuelens.scaling.joins import join_dimension, link_to_first, link_to_other
+from queuelens.scaling.joins import join_dimension, join_group_aggregate
 from queuelens.scaling.medians import exact_medians
 from queuelens.scaling.ordering import number_rows, with_previous
 from queuelens.sources.scratch import materialise
@@ -48,18 +48,12 @@ def test_the_previous_row_is_found_across_the_blocks_of_a_hot_key(table, rows):
     assert by_key(with_previous(table.dropna(), "key", ["time", "id"]), "id", "previous.id") == expected
 
 
-def test_rows_link_to_the_first_of_their_group_without_gathering_it(table, rows):
-    first = {key: row_id for row_id, key, _ in sorted(rows, reverse=True)}
-    linked = link_to_first(table, ["key"], "id")
+def test_a_group_aggregate_reaches_its_rows_without_gathering_them(table, rows):
+    first = {key: row_id for row_id, key, time in sorted(rows, reverse=True) if key and time == 0}
+    joined = join_group_aggregate(table, ["key"], F.min(F.when(F.col("time") == 0, F.col("id"))), "first", "id")
 
-    assert by_key(linked, "id", "match") == {row_id: first[key] for row_id, key, _ in rows if key and first[key] != row_id}
-    assert largest_share_of_a_task(linked.where("key = 'hot'")) < 0.25
-
-
-def test_rows_link_to_the_first_match_among_others(table, rows):
-    first = {(key, time + 1): row_id for row_id, key, time in sorted(rows, reverse=True) if key}
-    linked = link_to_other(table, table.withColumn("time", F.col("time") + 1), ["key", "time"], "id")
-    assert by_key(linked, "id", "match") == {row_id: first[key, time] for row_id, key, time in rows if (key, time) in first}
+    assert by_key(joined, "id", "first") == {row_id: first[key] for row_id, key, _ in rows if key in first}
+    assert largest_share_of_a_task(joined.where("key = 'hot'")) < 0.25
 
 
 def test_a_dimension_is_broadcast_only_if_its_size_is_known_to_be_small(spark, table, rows):
