@@ -16,7 +16,7 @@ def fill_prompt(template: str, labels: Sequence[str]) -> str:
 
 def build_requests(messages: DataFrame, tickets_per_request: int) -> DataFrame:
     """Batch prepared messages in order of arrival: ``request_no``, ``ticket_ids`` and the JSON ``payload``."""
-    numbered = number_rows(messages.select("ingest_seq", "ticket_id", "text"), ["ingest_seq"], "place")
+    numbered = number_rows(messages.select("ingest_seq", "ticket_id", "text"), ["ingest_seq", "ticket_id"], "place")
     item = F.struct(F.col("ticket_id").alias("id"), "text").alias("item")
     batches = numbered.groupBy((F.floor(F.col("place") / tickets_per_request) + 1).alias("request_no")).agg(
         F.sort_array(F.collect_list(F.struct("place", item)))["item"].alias("items")

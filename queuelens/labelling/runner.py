@@ -47,7 +47,8 @@ def label_misses(
         settled = only_valid(settled, store.labels)
     requests = build_requests(messages.join(settled, "ticket_id", "left_anti"), settings.tickets_per_request)
     wave_size = settings.concurrent_requests * settings.requests_between_saves
-    requests = materialise(requests.withColumn("wave", F.floor((F.col("request_no") - 1) / wave_size)), "wave")
+    in_waves = requests.withColumn("wave", F.floor((F.col("request_no") - 1) / wave_size))
+    requests = materialise(in_waves.hint("rebalance", "wave"), "wave")
     request_count = requests.count()
 
     ids = {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators.calls import LEDGER_COUNTERS, usage_ledger, usage_per_call
-from queuelens.sources import schemas
+from queuelens.sources import files, schemas
 from queuelens.sources.stages import append, write_table
 from queuelens.sources.tables import read_or_empty
 
@@ -26,7 +26,7 @@ class LabelStore:
     The ledger is derived from them and can always be written again. One job at a time may use a store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, labels: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, labels: Sequence[str]):
         self._spark = spark
         self._cache = f"{folder}/label_cache"
         self._calls = f"{folder}/model_calls"
@@ -34,26 +34,35 @@ class LabelStore:
         self._ledger = f"{folder}/usage_ledger"
         self.labels = labels
 
+    def has_labels(self) -> bool:
+        """Whether any run has saved labels here."""
+        return files.exists(self._spark, self._cache)
+
     def cached(self, prompt_version: str | None = None) -> DataFrame:
         """One ``label`` per prompt version and ticket, or per ticket under the given version."""
-        entries = read_or_empty(self._spark, self._cache, schemas.LABEL_CACHE)
-        best = F.max_by("label", F.struct(self._is_valid("label"), "label")).alias("label")
+        entries = self._entries()
+        best = F.min_by("label", F.struct(self._is_invalid(), "label")).alias("label")
         if prompt_version is None:
-            return entries.groupBy("prompt_version", "ticket_id").agg(best)
+            return entries.groupBy("ticket_id", "prompt_version").agg(best)
         return entries.where(F.col("prompt_version") == prompt_version).groupBy("ticket_id").agg(best)
 
+    def merged_with(self, *sources: DataFrame) -> DataFrame:
+        """The cache as ``upsert`` would leave it; ``is_change`` marks the labels that come from the sources."""
+        offers = [
+            source.select(*schemas.LABEL_CACHE, F.lit(rank).alias("rank"))
+            for rank, source in enumerate([self._entries(), *sources])
+        ]
+        winner = F.min(F.struct(self._is_invalid(), "rank", "label"))
+        candidates = reduce(DataFrame.union, offers).groupBy("ticket_id", "prompt_version")
+        return candidates.agg(winner["label"].alias("label"), (winner["rank"] > 0).alias("is_change"))
+
     def upsert(self, *sources: DataFrame) -> None:
         """Save labels that are new, or valid where the cached one is not. A valid label is never replaced.
 
         Among the sources, too, the first valid label wins, or else the first of any kind.
         """
-        offers = [
-            source.select(*schemas.LABEL_CACHE, F.lit(rank).alias("rank"))
-            for rank, source in enumerate([read_or_empty(self._spark, self._cache, schemas.LABEL_CACHE), *sources])
-        ]
-        winner = F.min(F.struct(~self._is_valid("label"), "rank", "label")).alias("winner")
-        chosen = reduce(DataFrame.union, offers).groupBy("prompt_version", "ticket_id").agg(winner)
-        self.add(chosen.where(F.col("winner.rank") > 0).withColumn("label", F.col("winner.label")))
+        nothing_to_compare = len(sources) == 1 and not self.has_labels()
+        self.add(sources[0] if nothing_to_compare else self.merged_with(*sources).where("is_change"))
 
     def add(self, entries: DataFrame) -> None:
         """Save labels for tickets known to have no valid one, without reading the cache."""
@@ -80,5 +89,8 @@ class LabelStore:
         ledger.write.partitionBy("prompt_version").json(self._ledger, mode="overwrite")
         return self._spark.read.schema(ledger.schema).json(self._ledger).select(*ledger.columns)
 
-    def _is_valid(self, column: str) -> Column:
-        return F.col(column).isin(*self.labels)
+    def _entries(self) -> DataFrame:
+        return read_or_empty(self._spark, self._cache, schemas.LABEL_CACHE)
+
+    def _is_invalid(self) -> Column:
+        return ~F.col("label").isin(*self.labels)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.clock import minutes
 from queuelens.scaling.components import connected_components
-from queuelens.scaling.joins import join_group_aggregate
+from queuelens.scaling.joins import join_group_aggregate, join_lookup
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources.scratch import materialise
 
@@ -52,11 +52,12 @@ def duplicate_groups(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     resent = _repeats(tickets, _MESSAGE, "ticket_id").select("ticket_id", "match")
     copied = _shifted_pairs(tickets, F.min("ticket_id"), "ticket_id", settings).select("ticket_id", "match")
     links = resent.union(copied).toDF("a", "b")
-    members = materialise(connected_components(links))
+    members = connected_components(links)
     groups = materialise(
         members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     )
-    return members.join(groups, "component").select(F.col("node").alias("ticket_id"), "group_id", "group_size")
+    sized = join_lookup(members, groups, ["component"], spread_by="node")
+    return sized.select(F.col("node").alias("ticket_id"), "group_id", "group_size")
 
 
 def _with_message_digest(tickets: DataFrame) -> DataFrame:
@@ -66,9 +67,7 @@ def _with_message_digest(tickets: DataFrame) -> DataFrame:
 
 def _repeats(tickets: DataFrame, keys: list[str], row_id: str) -> DataFrame:
     """The rows that share their keys with a lower ``row_id``; ``match`` is the lowest of those."""
-    first_of_several = F.when(F.count("*") > 1, F.min(row_id))
-    matched = join_group_aggregate(tickets, keys, first_of_several, "match", spread_by=row_id)
-    return matched.where(F.col(row_id) != F.col("match"))
+    return _matched(tickets, keys, F.when(F.count("*") > 1, F.min(row_id)), row_id)
 
 
 def _shifted_pairs(tickets: DataFrame, match: Column, row_id: str, settings: Settings) -> DataFrame:
@@ -80,4 +79,9 @@ def _shifted_pairs(tickets: DataFrame, match: Column, row_id: str, settings: Set
     sides = tickets.withColumn("is_later", F.explode(F.lit([True, False])))
     aligned = sides.withColumn("created_at", F.when(F.col("is_later"), F.col("created_at")).otherwise(moved_forward))
     has_both = F.min("is_later") != F.max("is_later")
-    return join_group_aggregate(aligned, _CONTACT, F.when(has_both, match), "match", spread_by=row_id)
+    return _matched(aligned, _CONTACT, F.when(has_both, match), row_id)
+
+
+def _matched(rows: DataFrame, keys: list[str], match: Column, row_id: str) -> DataFrame:
+    matched = join_group_aggregate(rows, keys, match, "match", spread_by=row_id)
+    return matched.where(F.col(row_id) != F.col("match"))

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from queuelens.functions.clock import month_of
 from queuelens.functions.numbers import percent, ratio, total, total_if
 from queuelens.scaling.bounds import whole_report
+from queuelens.scaling.joins import join_lookup
 from queuelens.scaling.medians import exact_medians
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources.scratch import materialise
 
+_REFUND_COLUMNS = ("ticket_id", "source_system", "order_id", "refund_amount")
+
 
 def refund_ratios(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     """Refund over order value per source system; a ratio far from the others betrays another money unit."""
-    # The join gets a shuffle of its own after this distinct, which lets Spark split a hot order.
-    values = _once(orders.where(F.col("order_value") > 0), "order_value")
-    refunds = tickets.where(F.col("refund_amount") > 0).join(values, "order_id", "left")
-    ratios = materialise(refunds.select("source_system", ratio("refund_amount", "order_value").alias("ratio")))
+    refunds = materialise(tickets.where(F.col("refund_amount") > 0).select(*_REFUND_COLUMNS))
+    values = _order_values(orders.where(F.col("order_value") > 0))
+    priced = join_lookup(refunds, values, ["order_id"], spread_by="ticket_id")
+    ratios = materialise(priced.select("source_system", ratio("refund_amount", "order_value").alias("ratio")))
     systems = ratios.groupBy("source_system").agg(
         F.count("*").alias("refunds"), F.count("ratio").alias("matched"), F.avg("ratio").alias("mean_ratio")
     )
@@ -38,8 +41,7 @@ def refunded_and_replaced(tickets: DataFrame, orders: DataFrame) -> DataFrame:
         )
         .where((F.col("refund_tickets") > 0) & (F.col("replacement_tickets") > 0))
     )
-    values = orders.select("order_id", "order_value").dropDuplicates(["order_id"])
-    return compensated.join(values, "order_id", "left")
+    return compensated.join(_order_values(orders), "order_id", "left")
 
 
 def monthly_contact_rate(tickets: DataFrame, orders: DataFrame) -> DataFrame:
@@ -109,6 +111,10 @@ def lot_fault_rates(tickets: DataFrame, orders: DataFrame, settings: Settings =
     )
 
 
+def _order_values(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_id").agg(F.max("order_value").alias("order_value"))
+
+
 def _once(orders: DataFrame, column: str) -> DataFrame:
     return orders.select("order_id", column).distinct()
 

@@ -26,9 +26,18 @@ def add_true_category(tickets: DataFrame, valid_labels: DataFrame) -> DataFrame:
     return joined.withColumn("true_category", F.coalesce("true_category", "category"))
 
 
-def add_true_owner(rows: DataFrame, categories: Sequence[Category], channels: Sequence[Channel]) -> DataFrame:
-    """Add ``true_owner`` to tickets, or ticket counts, that have a true category and a channel."""
-    return rows.withColumn("true_owner", owner_of("true_category", categories, channels))
+def add_true_owner(
+    rows: DataFrame, categories: Sequence[Category], channels: Sequence[Channel], required: bool = False
+) -> DataFrame:
+    """Add ``true_owner`` to tickets, or ticket counts, that have a true category and a channel.
+
+    Where policy names no team it is null, or an error if an owner is ``required``.
+    """
+    owner = owner_of("true_category", categories, channels)
+    if required:
+        problem = F.format_string("No team owns %s tickets on the channel %s", "true_category", "channel")
+        owner = F.coalesce(owner, F.raise_error(problem))
+    return rows.withColumn("true_owner", owner)
 
 
 def add_suggested_team(

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuelens.functions.clock import month_of
+from queuelens.functions.names import quoted_columns
 from queuelens.functions.numbers import total
 from queuelens.scaling.bounds import whole_report
-from queuelens.scaling.joins import join_dimension
+from queuelens.scaling.joins import join_lookup
 
 _ATTRIBUTES = ("site", "team", "shift", "tier")
 
@@ -18,8 +19,8 @@ def attach_roster(tickets: DataFrame, roster: DataFrame) -> DataFrame:
     assignments arrive as one array, so tickets are neither multiplied nor shuffled by agent.
     """
     chosen = _with_assignments(tickets, roster).withColumn("_chosen", F.get(_covering_assignments(), 0))
-    attributes = {f"agent_{name}": F.col("_chosen")[name] for name in _ATTRIBUTES}
-    return chosen.withColumns(attributes).select(*(tickets[f"`{name}`"] for name in tickets.columns), *attributes)
+    attributes = (f"_chosen.{name} AS agent_{name}" for name in _ATTRIBUTES)
+    return chosen.selectExpr(*quoted_columns(tickets), *attributes)
 
 
 def flag_problems(roster: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def _agents_on_duty(teams: DataFrame, roster: DataFrame) -> DataFrame:
 def _with_assignments(tickets: DataFrame, roster: DataFrame) -> DataFrame:
     assignment = F.struct("roster_seq", "from_date", "to_date", *_ATTRIBUTES)
     careers = roster.groupBy("agent_id").agg(F.sort_array(F.collect_list(assignment)).alias("_assignments"))
-    return join_dimension(tickets, careers, "agent_id", spread_by="ticket_id")
+    return join_lookup(tickets, careers, ["agent_id"], spread_by="ticket_id")
 
 
 def _covering_assignments() -> Column:

@@ -14,6 +14,7 @@ from queuelens.sources.scratch import materialise
 
 _MONTHS_PER_QUARTER = 3
 _QUARTERS_PER_YEAR = 4
+_MIN_TICKETS_PER_WORD = 2
 
 
 def in_audited_queue(settings: Settings = DEFAULTS) -> Column:
@@ -170,7 +171,7 @@ def trigger_words(labelled: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         .select("label", word)
         .groupBy("word")
         .agg(F.count_if(~is_correct).alias("misrouted"), F.count_if(is_correct).alias("correct"))
-        .where(F.col("misrouted") + F.col("correct") >= settings.min_word_tickets)
+        .where(F.col("misrouted") + F.col("correct") >= _MIN_TICKETS_PER_WORD)
     )
 
     def smoothed_share(kind: str) -> Column:

@@ -18,10 +18,19 @@ def draw(tickets: DataFrame, size: int, seed: int) -> DataFrame:
     return tickets.orderBy(*_hash_order(seed)).limit(size)
 
 
-def draw_ranked(tickets: DataFrame, size: int, seed: int) -> DataFrame:
-    """The sample of ``draw``, with each ticket's ``sample_rank`` from 1."""
-    rank = F.row_number().over(Window.orderBy(*_hash_order(seed)))
-    return draw(tickets, size, seed).withColumn("sample_rank", rank)
+def all_rows_of_sample(rows: DataFrame, size: int, seed: int, without: DataFrame | None = None) -> DataFrame:
+    """Every row of the tickets that ``draw`` picks among those not in ``without``.
+
+    Only ids take part in the draw, so no message text is shuffled for the tickets that are not picked.
+    """
+    pool = rows.select("ticket_id").distinct()
+    picked = draw(pool if without is None else leave_out(pool, without), size, seed)
+    return rows.join(picked, "ticket_id", "left_semi")
+
+
+def add_sample_rank(sample: DataFrame, seed: int) -> DataFrame:
+    """Add ``sample_rank``, from 1, to the tickets of a fixed-size sample."""
+    return sample.withColumn("sample_rank", F.row_number().over(Window.orderBy(*_hash_order(seed))))
 
 
 def leave_out(tickets: DataFrame, others: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from queuelens.functions.lookups import look_up, one_row_each
 from queuelens.functions.numbers import one_decimal
 from queuelens.operators.workload import RECENT_LENSES, per_agent_month
+from queuelens.policy import STAFFING_SCENARIOS
 
 
-def staffing_scenarios(totals: DataFrame, scenarios: Mapping[str, Mapping[str, int]]) -> DataFrame:
+def staffing_scenarios(totals: DataFrame, scenarios: Mapping[str, Mapping[str, int]] = STAFFING_SCENARIOS) -> DataFrame:
     """Each staffed team's true-owner load before and after every scenario's change in agents."""
     changes = {name: F.coalesce(look_up("team", moves, "int"), F.lit(0)) for name, moves in scenarios.items()}
     cases = totals.dropna(subset="agents").select("*", one_row_each(changes, "scenario", "agent_change"))

@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from queuelens.errors import InputError
 from queuelens.functions import notes
+from queuelens.labelling.models import Model
 from queuelens.operators import evaluation
 from queuelens.operators.gold import check_sheets, gold_tickets
-from queuelens.operators.sampling import draw, leave_out, review_sheet
+from queuelens.operators.sampling import review_sheet
 from queuelens.plans.desk import Desk
+from queuelens.plans.labels import buy_labels
 from queuelens.scaling.bounds import fan_out
+from queuelens.session import run_together
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources import files
-from queuelens.sources.reports import CSV_OPTIONS, announce, run_together, write_report
+from queuelens.sources.reports import CSV_OPTIONS, announce, write_report
 from queuelens.sources.scratch import materialise
 
 
 def note_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each closing note into its leading parts, the stated issue first."""
-    return Desk(spark, data_dir, settings).kept.select("ticket_id", notes.note_segments("agent_notes").alias("segments"))
+    tickets = Desk(spark, data_dir, settings).kept
+    return tickets.select("ticket_id", notes.note_segments("agent_notes").alias("segments"))
 
 
 def note_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,7 +39,7 @@ def review_sheet_dev(
 ) -> DataFrame:
     """Write the sheet of tickets to check by hand for tuning prompts."""
     desk = Desk(spark, data_dir, settings, output_dir)
-    return _write_sheet(desk, draw(desk.kept, settings.dev_size, settings.dev_seed), "dev")
+    return _write_sheet(desk, desk.sample(settings.dev_size, settings.dev_seed), "dev")
 
 
 def review_sheet_held_out(
@@ -43,8 +47,8 @@ def review_sheet_held_out(
 ) -> DataFrame:
     """Write the sheet of fresh tickets for the final check; none of them is in the tuning set."""
     desk = Desk(spark, data_dir, settings, output_dir)
-    fresh = leave_out(desk.kept, desk.reviewed.where(F.col("gold_set") == "dev"))
-    return _write_sheet(desk, draw(fresh, settings.held_out_size, settings.held_out_seed), "test")
+    tuning_set = desk.reviewed.where(F.col("gold_set") == "dev")
+    return _write_sheet(desk, desk.sample(settings.held_out_size, settings.held_out_seed, tuning_set), "test")
 
 
 def load_gold_sets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,8 +63,7 @@ def evaluate_prompts(
 ) -> DataFrame:
     """Score each prompt version's cached labels on each gold set, write its errors and log the run."""
     desk = Desk(spark, data_dir, settings, output_dir)
-    if desk.gold.isEmpty():
-        raise InputError("No hand-checked row has a valid gold_label; fill in a review sheet first.")
+    _require_gold(desk)
     predictions = materialise(_predictions(desk).drop("channel", "agent_notes"))
     scores, wrong = evaluation.prompt_scores(predictions, desk.labels), evaluation.mistakes(predictions)
     confusions = evaluation.top_confusions(wrong, settings.top_mistakes)
@@ -69,15 +72,29 @@ def evaluate_prompts(
     order = ("prompt_version", "gold_set")
     run_together(
         spark,
-        [
-            partial(error_lists.csv, desk.report("label_errors"), mode="overwrite", **CSV_OPTIONS),
-            partial(announce, confusions, desk.report("top_confusions"), *order, "place"),
-            partial(write_report, log_entries, desk.report("evaluation_log"), *order, mode="append"),
-        ],
+        partial(error_lists.csv, desk.report("label_errors"), mode="overwrite", **CSV_OPTIONS),
+        partial(announce, confusions, desk.report("top_confusions"), *order, "place"),
+        partial(write_report, log_entries, desk.report("evaluation_log"), *order, mode="append"),
     )
     return scores
 
 
+def trial_prompt(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model: Model | None = None,
+) -> DataFrame:
+    """Try one prompt version cheaply: have the model label just the gold tickets it has not seen, and score it."""
+    desk = Desk(spark, data_dir, settings, output_dir)
+    _require_gold(desk)
+    messages = desk.with_text(desk.gold).groupBy("ticket_id").agg(F.min("text").alias("text"))
+    labels = buy_labels(desk, messages.withColumn("ingest_seq", F.lit(0)), model)
+    cache = labels.withColumn("prompt_version", F.lit(settings.prompt_version))
+    return evaluation.prompt_scores(evaluation.prompt_predictions(desk.gold, cache), desk.labels)
+
+
 def label_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the hand-checked tickets that each prompt version got wrong."""
     return evaluation.mistakes(_predictions(Desk(spark, data_dir, settings)))
@@ -117,8 +134,13 @@ def note_label_cross_check(spark: SparkSession, data_dir: str, settings: Setting
     return evaluation.note_cross_check(desk.kept.join(desk.valid_labels, "ticket_id"), desk.note_rules)
 
 
+def _require_gold(desk: Desk) -> None:
+    if desk.gold.isEmpty():
+        raise InputError("No hand-checked row has a valid gold_label; fill in a review sheet first.")
+
+
 def _predictions(desk: Desk) -> DataFrame:
-    return evaluation.prompt_predictions(desk.gold, desk.label_cache)
+    return evaluation.prompt_predictions(desk.gold, desk.all_labels)
 
 
 def _write_sheet(desk: Desk, sample: DataFrame, gold_set: str) -> DataFrame:

@@ -5,8 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.functions.text import prepared_message
+from queuelens.labelling.store import LabelStore
 from queuelens.operators import cleaning, ownership
 from queuelens.operators.roster import attach_roster
+from queuelens.operators.sampling import all_rows_of_sample
 from queuelens.operators.volumes import count_tickets
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources.scratch import new_output_folder
@@ -20,7 +22,9 @@ CLASSIFIER = "classifier"
 class Desk(Tables):
     """One support desk's data under one set of settings."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    ):
         super().__init__(spark, data_dir)
         self.settings = settings
         self._output_dir = output_dir
@@ -53,10 +57,21 @@ class Desk(Tables):
         """Kept tickets on the local clock, with their month and durations."""
         return cleaning.add_timings(self.kept, self.settings)
 
+    @cached_property
+    def store(self) -> LabelStore:
+        """The labels, calls and ledger in the output folder."""
+        return LabelStore(self.spark, self.output_dir, self.labels)
+
+    @cached_property
+    def all_labels(self) -> DataFrame:
+        """The input's label cache, with whatever earlier runs have bought into the output folder."""
+        has_store = self._output_dir is not None and self.store.has_labels()
+        return self.store.merged_with(self.label_cache).drop("is_change") if has_store else self.label_cache
+
     @cached_property
     def cached_labels(self) -> DataFrame:
-        """The given labels of the prompt version in use."""
-        return ownership.labels_of_version(self.label_cache, self.settings.prompt_version)
+        """The labels of the prompt version in use."""
+        return ownership.labels_of_version(self.all_labels, self.settings.prompt_version)
 
     @cached_property
     def valid_labels(self) -> DataFrame:
@@ -68,17 +83,26 @@ class Desk(Tables):
         """The hand-checked rows with a valid label."""
         return ownership.only_valid(self.reviewed, self.labels, "gold_label")
 
+    def sample(self, size: int, seed: int, without: DataFrame | None = None) -> DataFrame:
+        """A repeatable sample of the kept tickets that are not in ``without``."""
+        in_period = self.tickets.where(cleaning.in_period(self.settings))
+        return cleaning.keep_tickets(all_rows_of_sample(in_period, size, seed, without), self.settings)
+
     def with_text(self, tickets: DataFrame) -> DataFrame:
         """Add ``text``, the prepared customer message."""
         return tickets.withColumn("text", prepared_message("customer_message", self.settings.message_chars))
 
+    def with_owner(self, rows: DataFrame) -> DataFrame:
+        """Add ``true_owner`` under this desk's policy."""
+        return ownership.add_true_owner(rows, self.categories, self.channels, self.settings.require_owner)
+
     def tickets_with(self, *columns: str) -> DataFrame:
         """Dated tickets with the given columns, joining the roster and the labels only if these need them."""
         tickets = self.dated
         if {"true_category", "true_owner"} & set(columns):
             tickets = ownership.add_true_category(tickets, self.valid_labels)
         if "true_owner" in columns:
-            tickets = ownership.add_true_owner(tickets, self.categories, self.channels)
+            tickets = self.with_owner(tickets)
         if "agent_team" in columns:
             tickets = attach_roster(tickets, self.roster)
         return tickets

@@ -1,5 +1,6 @@
 """Jobs that buy labels from a language model, and that keep its cache and its bill in order."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from queuelens.functions.text import one_line
 from queuelens.labelling.models import HostedModel, KeywordModel, Model
 from queuelens.labelling.requests import backlog, build_requests, fill_prompt
 from queuelens.labelling.runner import label_misses
-from queuelens.labelling.store import LabelStore
 from queuelens.operators import calls
-from queuelens.operators.sampling import draw_ranked, leave_out
+from queuelens.operators.ownership import labels_of_version
+from queuelens.operators.sampling import add_sample_rank
 from queuelens.plans.desk import Desk
 from queuelens.settings import DEFAULTS, Settings
 
+log = logging.getLogger(__name__)
+
 _OFFLINE_REQUESTS_BETWEEN_SAVES = 10_000
 
 
@@ -29,9 +32,8 @@ def prepare_messages(spark: SparkSession, data_dir: str, settings: Settings = DE
 def training_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Draw the tickets to buy labels for, repeatably, keeping hand-checked tickets out."""
     desk = Desk(spark, data_dir, settings)
-    pool = leave_out(desk.kept.select("ticket_id", "customer_message"), desk.gold)
-    sample = draw_ranked(pool, settings.training_size, settings.training_seed)
-    return sample.select("ticket_id", "sample_rank", "customer_message")
+    sample = desk.sample(settings.training_size, settings.training_seed, without=desk.gold)
+    return add_sample_rank(sample, settings.training_seed).select("ticket_id", "sample_rank", "customer_message")
 
 
 def label_backlog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +47,8 @@ def label_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     desk = Desk(spark, data_dir, settings)
     system_prompt = F.lit(_system_prompt(desk)).alias("system_prompt")
     misses = desk.with_text(desk.kept).join(desk.cached_labels, "ticket_id", "left_anti")
-    return build_requests(misses, settings.tickets_per_request).select("request_no", "ticket_ids", system_prompt, "payload")
+    requests = build_requests(misses, settings.tickets_per_request)
+    return requests.select("request_no", "ticket_ids", system_prompt, "payload")
 
 
 def label_with_cache(
@@ -60,10 +63,10 @@ def label_with_cache(
     Without a model, the note rules answer offline. ``from_cache`` tells whether the input's cache had the label.
     """
     desk = Desk(spark, data_dir, settings, output_dir)
-    labels = buy_labels(desk, desk.with_text(desk.kept), desk.cached_labels, model)
-    given = desk.cached_labels.select("ticket_id", F.lit(True).alias("from_cache"))
+    labels = buy_labels(desk, desk.with_text(desk.kept), model)
+    given = labels_of_version(desk.label_cache, settings.prompt_version).select("ticket_id", F.lit(True).alias("hit"))
     labelled = desk.kept.select("ticket_id").join(labels, "ticket_id").join(given, "ticket_id", "left")
-    return labelled.fillna({"from_cache": False})
+    return labelled.select("ticket_id", "label", F.isnotnull("hit").alias("from_cache"))
 
 
 def label_with_hosted_model(
@@ -91,11 +94,11 @@ def merge_label_cache(
 ) -> DataFrame:
     """Upsert the logged answers into the stored cache; ``action`` compares each entry with the input's cache."""
     desk = Desk(spark, data_dir, settings, output_dir)
-    store = LabelStore(spark, desk.output_dir, desk.labels)
-    store.upsert(desk.label_cache, calls.latest_answers(desk.model_calls, desk.labels))
-    action = F.when(F.isnull("given"), "inserted").when(F.col("given") != F.col("label"), "repaired").otherwise("kept")
+    desk.store.upsert(desk.label_cache, calls.latest_answers(desk.model_calls, desk.labels))
     given = desk.label_cache.withColumnRenamed("label", "given")
-    return store.cached().join(given, ["prompt_version", "ticket_id"], "left").withColumn("action", action).drop("given")
+    action = F.when(F.isnull("given"), "inserted").when(F.col("given") != F.col("label"), "repaired").otherwise("kept")
+    compared = desk.store.cached().join(given, ["prompt_version", "ticket_id"], "left")
+    return compared.withColumn("action", action).drop("given")
 
 
 def merge_usage_ledger(
@@ -103,9 +106,8 @@ def merge_usage_ledger(
 ) -> DataFrame:
     """Add the logged calls' usage to each prompt version's stored ledger, never counting a call twice."""
     desk = Desk(spark, data_dir, settings, output_dir)
-    store = LabelStore(spark, desk.output_dir)
-    store.import_usage(desk.model_calls)
-    return store.write_ledger(desk.prompts)
+    desk.store.import_usage(desk.model_calls)
+    return desk.store.write_ledger(desk.prompts)
 
 
 def label_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -115,29 +117,35 @@ def label_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return calls.labelling_cost(calls.usage_ledger(desk.prompts, usage), desk.dated, settings)
 
 
-def buy_labels(desk: Desk, messages: DataFrame, known: DataFrame, model: Model | None) -> DataFrame:
-    """Save the ``known`` labels, buy those that the messages still lack, and return all stored labels."""
-    settings = desk.settings
-    if model is None and settings.model_url:
-        model = HostedModel(settings.model_url, settings.model_name)
-    elif model is None:
-        model, settings = KeywordModel(desk.note_rules), _without_rate_limits(desk)
+def buy_labels(desk: Desk, messages: DataFrame, model: Model | None) -> DataFrame:
+    """Get a label for each of the prepared messages into the store, and return the prompt version's stored labels.
+
+    The input's cached labels are saved first, so the store alone is enough for later runs.
+    """
     system_prompt = _system_prompt(desk)
-    store = LabelStore(desk.spark, desk.output_dir, desk.labels)
-    store.upsert(known.withColumn("prompt_version", F.lit(settings.prompt_version)))
-    label_misses(messages, model, system_prompt, store, settings)
-    store.write_ledger(desk.prompts)
-    return store.cached(settings.prompt_version)
+    model, settings = _choose_model(desk, model)
+    desk.store.upsert(desk.label_cache.where(F.col("prompt_version") == settings.prompt_version))
+    label_misses(messages, model, system_prompt, desk.store, settings)
+    desk.store.write_ledger(desk.prompts)
+    return desk.store.cached(settings.prompt_version)
 
 
-def _without_rate_limits(desk: Desk) -> Settings:
-    return replace(
-        desk.settings,
+def _choose_model(desk: Desk, supplied: Model | None) -> tuple[Model, Settings]:
+    """The caller's model, else the hosted one in the settings, else the offline one, which needs no rate limits."""
+    settings = desk.settings
+    if supplied is not None:
+        return supplied, settings
+    if settings.model_url:
+        return HostedModel(settings.model_url, settings.model_name), settings
+    log.warning("No model is set, so the note rules label uncached tickets in %s", desk.output_dir)
+    unthrottled = replace(
+        settings,
         pause_seconds=0,
         backoff_seconds=0,
         concurrent_requests=desk.spark.sparkContext.defaultParallelism,
         requests_between_saves=_OFFLINE_REQUESTS_BETWEEN_SAVES,
     )
+    return KeywordModel(desk.note_rules), unthrottled
 
 
 def _system_prompt(desk: Desk) -> str:

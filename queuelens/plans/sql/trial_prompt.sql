@@ -1,0 +1,22 @@
+WITH messages AS (
+    SELECT ticket_id,
+           min(regexp_replace(replace(replace(coalesce(customer_message, ''), '\n', ' '), chr(10), ' '),
+                              '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')[:600]) AS text
+    FROM gold
+    GROUP BY ticket_id
+),
+answers AS (
+    SELECT ticket_id, arg_min(label, rule_order) AS answer
+    FROM messages JOIN note_rules ON regexp_matches(lower(text), note_pattern)
+    GROUP BY ticket_id
+    HAVING answer IN (SELECT label FROM categories)
+)
+SELECT 'v3' AS prompt_version, gold_set, count(*) AS n, 0::BIGINT AS uncached,
+       count(*) FILTER (llm NOT IN (SELECT label FROM categories)) AS invalid,
+       count(*) FILTER (llm = gold_label) AS llm_hits, llm_hits / n AS llm_accuracy,
+       count(*) FILTER (bot_tag = gold_label) AS bot_hits, bot_hits / n AS bot_accuracy
+FROM (
+    SELECT *, coalesce(label, answer, 'INVALID') AS llm
+    FROM gold LEFT JOIN cached USING (ticket_id) LEFT JOIN answers USING (ticket_id)
+)
+GROUP BY gold_set

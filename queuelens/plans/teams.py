@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.operators import roster, staffing, volumes, workload
 from queuelens.plans.desk import Desk
-from queuelens.policy import CHARTED_TEAMS, OWNERSHIP_SCENARIOS, STAFFING_SCENARIOS
+from queuelens.policy import CHARTED_TEAMS
+from queuelens.session import run_together
 from queuelens.settings import DEFAULTS, Settings
-from queuelens.sources.reports import run_together, write_matrix
+from queuelens.sources.reports import write_matrix
 
 
 def team_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,12 +33,12 @@ def ownership_sensitivity(spark: SparkSession, data_dir: str, settings: Settings
     """Test how recent load changes if order changes are frontline work rather than logistics work."""
     desk = Desk(spark, data_dir, settings)
     counts = desk.counts("month", "true_category", "channel")
-    return workload.ownership_sensitivity(counts, desk.roster, desk.categories, desk.channels, OWNERSHIP_SCENARIOS, settings)
+    return workload.ownership_sensitivity(counts, desk.roster, desk.categories, desk.channels, settings)
 
 
 def staffing_scenarios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each team's recent load after hiring two agents or moving two between teams."""
-    return staffing.staffing_scenarios(_recent_totals(Desk(spark, data_dir, settings)), STAFFING_SCENARIOS)
+    return staffing.staffing_scenarios(_recent_totals(Desk(spark, data_dir, settings)))
 
 
 def hire_allocation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,9 +68,8 @@ def monthly_volume_tables(
 ) -> DataFrame:
     """Count tickets monthly by tag, true category and each lens; write five wide tables and return them long."""
     desk = Desk(spark, data_dir, settings, output_dir)
-    dimensions = volumes.MONTHLY_DIMENSIONS
-    counts = volumes.store_counts(desk.counts("month", *dimensions))
-    run_together(spark, [partial(write_matrix, counts, desk.report(f"monthly_by_{name}"), "month", name) for name in dimensions])
+    counts = volumes.store_counts(desk.counts("month", *volumes.MONTHLY_DIMENSIONS))
+    write_monthly_tables(desk, counts)
     return volumes.monthly_volumes(counts)
 
 
@@ -83,5 +83,14 @@ def daily_open_backlog(spark: SparkSession, data_dir: str, settings: Settings =
     return volumes.daily_backlog(Desk(spark, data_dir, settings).timed)
 
 
+def write_monthly_tables(desk: Desk, counts: DataFrame) -> None:
+    """Write one wide table per dimension, with a line per month and a column per value."""
+
+    def write(dimension: str) -> None:
+        write_matrix(counts, desk.report(f"monthly_by_{dimension}"), "month", dimension)
+
+    run_together(desk.spark, *(partial(write, dimension) for dimension in volumes.MONTHLY_DIMENSIONS))
+
+
 def _recent_totals(desk: Desk) -> DataFrame:
     return workload.recent_totals(desk.counts("month", "agent_team", "true_owner"), desk.roster, desk.settings)

@@ -9,16 +9,17 @@ from queuelens.labelling.models import Model
 from queuelens.learning.classifier import label_tickets, train_classifier
 from queuelens.operators import cleaning, routing, volumes, workload
 from queuelens.operators.evaluation import classifier_scores
-from queuelens.operators.ownership import add_true_owner, only_valid
+from queuelens.operators.ownership import only_valid
 from queuelens.operators.quality import cleaning_counters
 from queuelens.operators.sampling import draw, leave_out
 from queuelens.plans.classification import training_tickets
 from queuelens.plans.desk import CLASSIFIER, CLEAN_STAGE, LABELLED_STAGE, Desk
 from queuelens.plans.labels import buy_labels
-from queuelens.policy import OWNERSHIP_SCENARIOS
+from queuelens.plans.teams import write_monthly_tables
+from queuelens.session import run_together
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources import files, schemas
-from queuelens.sources.reports import announce, run_together, write_matrix, write_report
+from queuelens.sources.reports import announce, write_matrix, write_report
 from queuelens.sources.scratch import materialise
 from queuelens.sources.stages import read_stage, write_stage
 
@@ -70,8 +71,7 @@ def distil_from_sample(
     clean = stored_clean_stage(desk)
     pool = leave_out(clean.select("ingest_seq", "ticket_id", "customer_message"), desk.gold)
     sample = materialise(desk.with_text(draw(pool, settings.training_size, settings.training_seed)))
-    known = desk.cached_labels.join(sample, "ticket_id", "left_semi")
-    bought = only_valid(buy_labels(desk, sample, known, model), desk.labels)
+    bought = only_valid(buy_labels(desk, sample, model), desk.labels)
     labelled = _write_labelled_stage(desk, clean, materialise(sample.join(bought, "ticket_id")))
     return labelled.select("ticket_id", "true_category", "label_source")
 
@@ -114,41 +114,44 @@ def _write_labelled_stage(desk: Desk, clean: DataFrame, training: DataFrame) ->
     scores = classifier_scores(classifier.predict(desk.gold))
     labelled, *_ = run_together(
         desk.spark,
-        [
-            partial(write_stage, label_tickets(clean, classifier, training), desk.output(LABELLED_STAGE)),
-            partial(classifier.save, desk.output(CLASSIFIER)),
-            partial(announce, scores, desk.report("classifier_accuracy"), "gold_set"),
-        ],
+        partial(write_stage, label_tickets(clean, classifier, training), desk.output(LABELLED_STAGE)),
+        partial(classifier.save, desk.output(CLASSIFIER)),
+        partial(announce, scores, desk.report("classifier_accuracy"), "gold_set"),
     )
     return labelled
 
 
 def _write_reports(desk: Desk, labelled: DataFrame) -> DataFrame:
     """Count the labelled stage in one pass, write all reports from those counts and return the counts."""
-    settings, roster, policy = desk.settings, desk.roster, (desk.categories, desk.channels)
-    counts = volumes.store_counts(add_true_owner(volumes.count_tickets(labelled, *_REPORT_DIMENSIONS), *policy))
+    settings, roster = desk.settings, desk.roster
+    counts = volumes.store_counts(desk.with_owner(volumes.count_tickets(labelled, *_REPORT_DIMENSIONS)))
 
-    def table(name: str, build, *order):
-        return lambda: write_report(build(), desk.report(name), *order)
+    def write_team_load() -> None:
+        write_report(workload.team_load(counts, roster), desk.report("team_load"), "team")
 
-    def shares(name: str, dimension: str):
-        return table(name, lambda: routing.queue_shares(counts, dimension, settings), F.desc("tickets"), dimension)
+    def write_recent_load() -> None:
+        recent = workload.recent_load(workload.recent_totals(counts, roster, settings))
+        write_report(recent, desk.report("recent_team_load"), "team")
 
-    def matrix(name: str, rows: str, columns: str):
-        return lambda: write_matrix(counts, desk.report(name), rows, columns)
+    def write_sensitivity() -> None:
+        loads = workload.ownership_sensitivity(counts, roster, desk.categories, desk.channels, settings)
+        write_report(loads, desk.report("findings/ownership_sensitivity"), "scenario", "team")
+
+    def write_headline() -> None:
+        announce(routing.headline_findings(counts, settings), desk.report("findings/headline"))
+
+    def write_shares(name: str, dimension: str) -> None:
+        write_report(routing.queue_shares(counts, dimension, settings), desk.report(name), F.desc("tickets"), dimension)
 
-    sensitivity = partial(workload.ownership_sensitivity, counts, roster, *policy, OWNERSHIP_SCENARIOS, settings)
     run_together(
         desk.spark,
-        [
-            table("team_load", lambda: workload.team_load(counts, roster), "team"),
-            table("recent_team_load", lambda: workload.recent_load(workload.recent_totals(counts, roster, settings)), "team"),
-            table("findings/ownership_sensitivity", sensitivity, "scenario", "team"),
-            lambda: announce(routing.headline_findings(counts, settings), desk.report("findings/headline")),
-            shares("queue_by_true_category", "true_category"),
-            shares("queue_by_resolver", "agent_team"),
-            matrix("tag_crosstab", "category", "true_category"),
-            *(matrix(f"monthly_by_{name}", "month", name) for name in volumes.MONTHLY_DIMENSIONS),
-        ],
+        write_team_load,
+        write_recent_load,
+        write_sensitivity,
+        write_headline,
+        partial(write_shares, "queue_by_true_category", "true_category"),
+        partial(write_shares, "queue_by_resolver", "agent_team"),
+        partial(write_matrix, counts, desk.report("tag_crosstab"), "category", "true_category"),
+        partial(write_monthly_tables, desk, counts),
     )
     return counts

@@ -1,11 +1,14 @@
-"""The only places where data is broadcast, collected or windowed as a whole, each with its bound."""
+"""Size checks: what may be broadcast, collected or handled by a single task."""
 
 from pyspark.sql import DataFrame, Row, Window, WindowSpec
 
 from queuelens.errors import InputError
 
-BROADCAST_BYTES = 16 * 1024 * 1024
-SINGLE_TASK_BYTES = 1024 * 1024
+_MEBIBYTE = 1024 * 1024
+
+BROADCAST_BYTES = 8 * _MEBIBYTE
+SINGLE_TASK_BYTES = _MEBIBYTE
+SMALLEST_SPLIT_BYTES = 4 * _MEBIBYTE
 COLLECT_ROWS = 10_000
 
 
@@ -19,16 +22,6 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
-def fan_out(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a small table over all cores before costly work per row; a larger one has enough partitions."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
-
-
-def gather_if_tiny(counts: DataFrame) -> DataFrame:
-    """Read a tiny stored aggregate in one task, which spares every report on it all of its shuffles."""
-    return counts.coalesce(1) if estimated_bytes(counts) <= SINGLE_TASK_BYTES else counts
-
-
 def collect_small(rows: DataFrame, what: str, limit: int = COLLECT_ROWS) -> list[Row]:
     """All rows of a policy table or a list of names; fails rather than fetch more than ``limit``."""
     found = rows.take(limit + 1)
@@ -37,6 +30,17 @@ def collect_small(rows: DataFrame, what: str, limit: int = COLLECT_ROWS) -> list
     return found
 
 
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row, spread a table by its unique ``key`` if it is too small to occupy all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+
+
+def gather_if_tiny(counts: DataFrame) -> DataFrame:
+    """Read a tiny stored aggregate in one task, which spares every report on it all of its shuffles."""
+    return counts.coalesce(1) if estimated_bytes(counts) <= SINGLE_TASK_BYTES else counts
+
+
 def whole_report() -> WindowSpec:
     """A window over all rows of an aggregate whose keys are teams, categories or calendar periods.
 

@@ -1,39 +1,52 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuelens.scaling.joins import join_lookup
 from queuelens.sources.scratch import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Map every node of the links ``(a, b)`` to a ``component``, named after one of its nodes.
+    """A stored table that maps every ``node`` of the links ``(a, b)`` to a ``component``, named after one of its nodes.
 
-    In each step every node merges into the lowest of itself and its neighbours under a fresh hash order.
-    That shrinks any graph by a constant factor on average, so even a long chain takes a logarithmic number
-    of steps. Every step is stored, which cuts the lineage and lets Spark split the joins on a hub node.
+    In each step every node merges into the lowest of itself and its neighbours. The first step goes by the nodes' own
+    order, which collapses at once any group whose members all link to its lowest one. Later steps go by a fresh hash
+    order, which shrinks any graph by a constant factor on average, so even a long chain takes a logarithmic number of
+    steps. Every step is stored to cut the lineage.
     """
     merges = []
     links = materialise(links)
     while not merges or not links.isEmpty():
-        merges.append(materialise(_merge_targets(links, seed=len(merges))))
-        merged = _rename(_rename(links, "a", merges[-1]), "b", merges[-1])
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        links = materialise(merged.where(F.col("a") != F.col("b")).select(*ends).distinct())
+        merges.append(materialise(_merge_targets(links, step=len(merges))))
+        links = materialise(_contract(links, merges[-1]))
 
     components = merges.pop()
     while merges:
-        components = _rename(merges.pop(), "component", components)
+        components = materialise(_rename(merges.pop(), "component", components, spread_by="node"))
     return components
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("target"))
+def _merge_targets(links: DataFrame, step: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(end, F.lit(step)) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("target"))
     return ends.groupBy("node").agg(F.min("target")["node"].alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct links that remain between different merged nodes."""
+    merged = links.withColumn("link", F.xxhash64("a", "b"))
+    for end in ("a", "b"):
+        merged = _rename(merged, end, merges, spread_by="link")
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return merged.where(F.col("a") != F.col("b")).select(*ends).distinct()
+
+
+def _rename(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
     """Replace each node in ``column`` by the one it merged into, if it did."""
     targets = merges.select(F.col("node").alias(column), F.col("component").alias("target"))
-    return rows.join(targets, column, "left").withColumn(column, F.coalesce("target", column)).drop("target")
+    joined = join_lookup(rows, targets, [column], spread_by)
+    return joined.withColumn(column, F.coalesce("target", column)).drop("target")

@@ -1,4 +1,8 @@
-"""Joins that spread a hot key over many tasks."""
+"""Joins that spread a hot key over many tasks.
+
+Rows are salted by a column ``spread_by`` that varies within a key. The other side's row for a key is then copied to
+just the salts that occur with that key: once or twice for an ordinary key, thousands of times for a hot one.
+"""
 
 from collections.abc import Sequence
 
@@ -7,30 +11,40 @@ from pyspark.sql import functions as F
 
 from queuelens.scaling.bounds import is_small
 
-_DIMENSION_COPIES = 64
 _SALTS = 4096
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a dimension: broadcast if its size allows, else copied across salts of ``spread_by``."""
-    if is_small(dimension):
-        return facts.join(F.broadcast(dimension), key, "left")
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_DIMENSION_COPIES - 1))))
-    salted = facts.withColumn("_salt", _salt(spread_by, _DIMENSION_COPIES))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a table with one row per key: broadcast if its size allows, else salted.
+
+    The salted join reads ``rows`` twice.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    salted = _add_salt(rows, spread_by)
+    wanted = salted.groupBy(*keys).agg(_salts()).join(lookup, list(keys))
+    return salted.join(_copy_to_salts(wanted), [*keys, "_salt"], "left").drop("_salt")
 
 
-def join_group_aggregate(rows: DataFrame, keys: Sequence[str], aggregate: Column, name: str, spread_by: str) -> DataFrame:
+def join_group_aggregate(
+    rows: DataFrame, keys: Sequence[str], aggregate: Column, name: str, spread_by: str
+) -> DataFrame:
     """Add each group's ``aggregate`` to its rows as ``name``, dropping groups where it, or a key, is null.
 
-    A window would do this by sorting each group in one task. Here a group is pre-aggregated and then copied
-    to just the salts of ``spread_by`` that its rows have: once or twice if it is small, widely if it is hot.
+    A window would do the same by sorting each group in one task.
     """
-    salted = rows.dropna(subset=list(keys)).withColumn("_salt", _salt(spread_by, _SALTS))
-    groups = salted.groupBy(*keys).agg(aggregate.alias(name), F.collect_set("_salt").alias("_salts"))
-    copies = groups.dropna(subset=name).select(*keys, name, F.explode("_salts").alias("_salt"))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    salted = _add_salt(rows.dropna(subset=list(keys)), spread_by)
+    groups = salted.groupBy(*keys).agg(aggregate.alias(name), _salts()).dropna(subset=name)
+    return salted.join(_copy_to_salts(groups), [*keys, "_salt"]).drop("_salt")
+
+
+def _add_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+
+
+def _salts() -> Column:
+    return F.collect_set("_salt").alias("_salts")
 
 
-def _salt(column: str, salts: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")
+def _copy_to_salts(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("_salt", F.explode("_salts")).drop("_salts")

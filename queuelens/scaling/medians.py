@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuelens.scaling.joins import join_lookup
+from queuelens.sources.scratch import materialise
+
 _SKETCH_ACCURACY = 100_000
 _MARGIN = 5 / _SKETCH_ACCURACY
 
@@ -16,9 +19,10 @@ def exact_medians(rows: DataFrame, key: str, value: str, name: str) -> DataFrame
     """
     values = rows.where(F.col(value).isNotNull()).select(F.struct(key).alias("group"), value)
     bracket = F.percentile_approx(value, [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY)
+    brackets = materialise(values.groupBy("group").agg(bracket.alias("bracket")))
     clamped = F.least(F.greatest(value, F.col("bracket")[0]), F.col("bracket")[1])
     tallies = (
-        values.join(values.groupBy("group").agg(bracket.alias("bracket")), "group")
+        join_lookup(values, brackets, ["group"], spread_by=value)
         .groupBy("group", clamped.alias("value"))
         .agg(F.count("*").alias("times"))
     )

@@ -23,7 +23,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     sizes = blocks.groupBy("_block").agg(F.count("*").alias("size"), F.min("_position").alias("start"))
     rows_before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
     shifts = sizes.select("_block", (rows_before - F.col("start")).alias("_shift"))
-    numbered = blocks.join(shifts, "_block").withColumn(name, F.col("_position") + F.col("_shift"))
+    numbered = blocks.join(F.broadcast(shifts), "_block").withColumn(name, F.col("_position") + F.col("_shift"))
     return numbered.drop("_block", "_position", "_shift")
 
 
@@ -41,13 +41,16 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     before = F.coalesce("_before", "_carried")
     return (
         blocks.withColumn("_before", within_block)
-        .join(carried, "_block")
+        .join(F.broadcast(carried), "_block")
         .withColumn("previous", F.when(before[key] == F.col(key), before))
         .drop("_block", "_position", "_before", "_carried")
     )
 
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into evenly sized ranges. Their bounds are sampled, so the outcome is stored to pin it."""
+    """Sort into evenly sized blocks. Their bounds are sampled, so the outcome is stored to pin it.
+
+    There is a block per shuffle partition at most, so a table with one row per block can be broadcast.
+    """
     placed = {"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     return materialise(rows.orderBy(*order).withColumns(placed))

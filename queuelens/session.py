@@ -1,8 +1,10 @@
-"""A Spark session configured for the jobs. They also run on any session the caller brings."""
+"""Making and using a Spark session. The jobs also run on any session that the caller brings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _CONFIG = {
@@ -20,6 +22,13 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results; a small job alone idles a cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Within the block, set those of the options that the session's owner has left open."""

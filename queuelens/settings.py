@@ -48,7 +48,8 @@ class Settings:
     broadcast_terms: int = 500_000
     label_budgets: tuple[int, ...] = (600, 1500)
 
-    # Routing audit.
+    # Routing audit. With `require_owner`, a ticket that no team owns is an error rather than left out.
+    require_owner: bool = False
     audited_queue: str = "Billing"
     audited_category: str = "Billing & Payments"
     suspected_resolver: str = "Logistics"

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuelens.scaling.bounds import collect_small, estimated_bytes
+from queuelens.scaling.joins import join_lookup
 from queuelens.scaling.ordering import number_rows
 from queuelens.session import unless_configured
 from queuelens.sources.schemas import SEQUENCE_COLUMNS, Schema, require_columns
@@ -138,9 +139,9 @@ def _records_from_lines(lines: DataFrame) -> DataFrame:
         .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
     )
     is_header = F.col("record_no") == 0
-    headers = records.where(is_header).select("file", _column_names(F.col("record")).alias("header"))
-    parsed = F.inline(F.array(_parsed(F.col("record"), F.col("record_no"))))
-    return records.where(~is_header).join(headers, "file").select("file", "header", parsed)
+    headers = materialise(records.where(is_header).select("file", _column_names(F.col("record")).alias("header")))
+    named = join_lookup(records.where(~is_header), headers, ["file"], spread_by="record_no")
+    return named.select("file", "header", F.inline(F.array(_parsed(F.col("record"), F.col("record_no")))))
 
 
 def _parsed(record: Column, record_no: Column) -> Column:

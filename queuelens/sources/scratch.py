@@ -4,13 +4,13 @@ import re
 import tempfile
 import threading
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.errors import InputError
 from queuelens.sources import files
 
+_SCRATCH_NAME = f"queuelens-scratch-{uuid.uuid4().hex}"
 _CREATING = threading.Lock()
 
 
@@ -33,8 +33,11 @@ def new_output_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own scratch folder, which is removed when it ends."""
+    folder = f"{shared_folder(spark)}/{_SCRATCH_NAME}"
     with _CREATING:
-        return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+        if not files.exists(spark, folder):
+            files.create_temporary_folder(spark, folder)
+    return f"{folder}/{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -47,10 +50,3 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/queuelens-scratch-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder

@@ -8,6 +8,8 @@ from queuelens.session import unless_configured
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources.schemas import Schema, ddl
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # State grows with the tickets, so it is kept off the heap and only its changes are checkpointed.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,7 +21,9 @@ _STATE_STORE = {
 _ANY_AGE = "36500d"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, schema: Schema, settings: Settings = DEFAULTS) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, schema: Schema, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The Parquet files of a table, oldest first, as they are added."""
     reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", _ANY_AGE)
     if settings.files_per_batch:
@@ -28,15 +32,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: Schema, s
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def run_stream(
-    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str, settings: Settings = DEFAULTS
-) -> None:
+def run_stream(stream: DataFrame, handle_batch: BatchHandler, checkpoint: str, settings: Settings = DEFAULTS) -> None:
     """Process what has arrived since the checkpoint and return, or keep polling if ``poll_seconds`` is set.
 
     After a stop, the batch in flight is handed over again with the same rows and number.
     """
-    trigger = {"processingTime": f"{settings.poll_seconds} seconds"} if settings.poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    if settings.poll_seconds:
+        writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     with unless_configured(stream.sparkSession, _STATE_STORE):
         query = writer.foreachBatch(handle_batch).start()
     try:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from queuelens.errors import InputError
 from queuelens.scaling.bounds import collect_small
 from queuelens.scaling.components import connected_components
-from queuelens.scaling.joins import join_dimension, join_group_aggregate
+from queuelens.scaling.joins import join_group_aggregate, join_lookup
 from queuelens.scaling.medians import exact_medians
 from queuelens.scaling.ordering import number_rows, with_previous
 from queuelens.sources.scratch import materialise
@@ -56,10 +56,10 @@ def test_a_group_aggregate_reaches_its_rows_without_gathering_them(table, rows):
     assert largest_share_of_a_task(joined.where("key = 'hot'")) < 0.25
 
 
-def test_a_dimension_is_broadcast_only_if_its_size_is_known_to_be_small(spark, table, rows):
+def test_a_lookup_is_broadcast_only_if_its_size_is_known_to_be_small(spark, table, rows):
     of_unknown_size = spark.createDataFrame([("hot", "busy"), ("7", "quiet")], "key string, name string")
-    salted = join_dimension(table, of_unknown_size, "key", spread_by="id")
-    broadcast = join_dimension(table, materialise(of_unknown_size), "key", spread_by="id")
+    salted = join_lookup(table, of_unknown_size, ["key"], spread_by="id")
+    broadcast = join_lookup(table, materialise(of_unknown_size), ["key"], spread_by="id")
 
     expected = {row_id: {"hot": "busy", "7": "quiet"}.get(key) for row_id, key, _ in rows}
     assert by_key(salted, "id", "name") == by_key(broadcast, "id", "name") == expected
