@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.notes import match_note
 from queuelens.policy import NoteRule
+from queuelens.scaling.bounds import is_small
 
 
 def draw(tickets: DataFrame, size: int, seed: int) -> DataFrame:
@@ -25,7 +26,7 @@ def all_rows_of_sample(rows: DataFrame, size: int, seed: int, without: DataFrame
     """
     pool = rows.select("ticket_id").distinct()
     picked = draw(pool if without is None else leave_out(pool, without), size, seed)
-    return rows.join(picked, "ticket_id", "left_semi")
+    return rows.join(F.broadcast(picked) if is_small(picked) else picked, "ticket_id", "left_semi")
 
 
 def add_sample_rank(sample: DataFrame, seed: int) -> DataFrame:

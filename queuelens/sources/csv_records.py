@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelens.scaling.bounds import collect_small, estimated_bytes
+from queuelens.scaling.bounds import collect_small, scan_tasks
 from queuelens.scaling.joins import join_lookup
 from queuelens.scaling.ordering import number_rows
 from queuelens.session import unless_configured
@@ -49,12 +49,10 @@ def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
     # Left alone, Spark lists every subfolder in a task of its own.
     with unless_configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         texts = spark.read.schema("value string").text(path, wholetext=True, recursiveFileLookup=True)
-    records = split_records(texts.where(~is_large).select(file, "value"), "value")
-    if estimated_bytes(texts) <= whole_file_bytes:
-        return records
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    if lines.isEmpty():
-        return records
+        records = split_records(texts.where(~is_large).select(file, "value"), "value")
+        if scan_tasks(texts.where(is_large)) == 0:
+            return records
+        lines = spark.read.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
     split = F.col("_metadata.file_block_start").alias("split")
     placed = lines.select(file, split, F.monotonically_increasing_id().alias("line"), "value")
     return records.unionByName(_records_from_lines(placed))
@@ -73,16 +71,14 @@ def has_wrong_field_count() -> Column:
 def read_csv_table(spark: SparkSession, path: str, schema: Schema, required: Iterable[str]) -> DataFrame:
     """Read a CSV file or folder strictly: declared columns get their types and other columns stay text.
 
-    A missing required column fails at once; a malformed record fails the job that reads it, naming the
-    file and record. A declared sequence column that the files lack is filled with the record order.
+    A missing required column fails at once, and any other declared one is null. A malformed record fails the job that
+    reads it, naming the file and record. A declared sequence column that the files lack is filled with the record order.
     """
     records = materialise(read_records(spark, path).drop("record"))
-    headers = [row.header for row in collect_small(records.select("header").distinct(), "CSV headers")]
+    headers = sorted(row[0] for row in collect_small(records.select(F.array_compact("header")).distinct(), "headers"))
     for header in headers:
         require_columns([*header, *SEQUENCE_COLUMNS], required, path)
-    found = dict.fromkeys(name for header in sorted(headers) for name in header if name)
-    names = [name for name in schema if name in found or name in required]
-    names += [name for name in found if name not in schema]
+    names = dict.fromkeys([*schema, *(name for header in headers for name in header)])
 
     whole = F.when(has_wrong_field_count(), _fail("not as many fields as the header")).otherwise(F.col("fields"))
     records = records.select("file", "record_no", "header", whole.alias("fields"))
