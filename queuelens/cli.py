@@ -18,20 +18,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     job = JOBS[options.job]
-    keywords = {"settings": Settings(**dict(options.set))}
+    keywords = {}
     if "output_dir" in inspect.signature(job).parameters:
         keywords["output_dir"] = options.output or parser.error(f"{options.job} stores results and needs --output")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("queuelens").setLevel(logging.INFO)
-    spark = build_session()
     try:
-        result = job(spark, options.data, **keywords)
+        settings = Settings(**dict(options.set))
+        result = job(build_session(), options.data, settings=settings, **keywords)
     except InputError as error:
         raise SystemExit(f"{options.job}: {error}") from None
     if options.save:
         result.write.parquet(options.save)
-        result = spark.read.parquet(options.save)
+        result = result.sparkSession.read.parquet(options.save)
     result.show(options.rows, truncate=60)
 
 

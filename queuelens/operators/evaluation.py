@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelens.functions.lookups import one_row_each
 from queuelens.functions.notes import match_note
 from queuelens.functions.numbers import percent, ratio, total_if, wilson_interval
 from queuelens.policy import INVALID, NoteRule
@@ -132,6 +131,7 @@ def note_cross_check(labelled: DataFrame, rules: Sequence[NoteRule]) -> DataFram
     """Per model label, how often the closing note agrees, and what the note most often says instead."""
     note_label = F.col("note_label")
     disagreement = F.when(note_label != F.col("label"), F.struct(-F.col("n"), note_label))
+    noted, agreeing = total_if(note_label.isNotNull(), "n"), total_if(note_label == F.col("label"), "n")
     return (
         _add_note_label(labelled, rules)
         .groupBy("label", "note_label")
@@ -139,8 +139,8 @@ def note_cross_check(labelled: DataFrame, rules: Sequence[NoteRule]) -> DataFram
         .groupBy("label")
         .agg(
             F.sum("n").alias("tickets"),
-            (noted := total_if(note_label.isNotNull(), "n")).alias("with_note_label"),
-            (agreeing := total_if(note_label == F.col("label"), "n")).alias("agreeing"),
+            noted.alias("with_note_label"),
+            agreeing.alias("agreeing"),
             percent(agreeing, noted).alias("agreement_pct"),
             F.min(disagreement)["note_label"].alias("top_other_label"),
         )

@@ -64,7 +64,7 @@ def product_ticket_share(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def lot_size_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count manufacturing lots and their orders, to judge whether lots are large enough to compare."""
+    """Count manufacturing lots and their orders, to see whether lots are large enough to compare."""
     return orders.lot_sizes(Desk(spark, data_dir, settings).orders)
 
 

@@ -1,4 +1,6 @@
-WITH pieces AS (SELECT ticket_id, ' ' || unnest(regexp_extract_all(text, '[^\t-\r\x85\pZ]+')) || ' ' AS piece FROM training),
+WITH pieces AS (
+    SELECT ticket_id, ' ' || unnest(regexp_extract_all(text, '[^\t-\r\x85\pZ]+')) || ' ' AS piece FROM training
+),
 counts AS (
     SELECT ticket_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
     FROM (

@@ -1,7 +1,8 @@
 WITH compared AS (
     SELECT label, note_label FROM kept JOIN valid_labels USING (ticket_id) LEFT JOIN matched_notes USING (agent_notes)
 )
-SELECT label, count(*) AS tickets, count(note_label) AS with_note_label, count(*) FILTER (note_label = label) AS agreeing,
+SELECT label, count(*) AS tickets, count(note_label) AS with_note_label,
+       count(*) FILTER (note_label = label) AS agreeing,
        100 * agreeing / nullif(with_note_label, 0) AS agreement_pct,
        (
            SELECT note_label FROM compared AS other

@@ -1,5 +1,7 @@
 WITH spans AS (
-    SELECT * REPLACE (coalesce(to_date, 'infinity') AS to_date) FROM agents WHERE from_date <= coalesce(to_date, 'infinity')
+    SELECT * REPLACE (coalesce(to_date, 'infinity') AS to_date)
+    FROM agents
+    WHERE from_date <= coalesce(to_date, 'infinity')
 ),
 shared AS (
     SELECT one.roster_seq AS first_seq, other.roster_seq AS second_seq, agent_id, one.team AS first_team,

@@ -95,7 +95,8 @@ prepared AS (
 -- DuckDB lower-cases letter by letter, so the dotted capital I and the final sigma are mapped beforehand.
 segmented_notes AS (
     SELECT note,
-           replace(lower(regexp_replace(replace(note, 'İ', 'i̇'), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '\n', chr(10)) AS text,
+           replace(lower(regexp_replace(replace(note, 'İ', 'i̇'), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')), '\n', chr(10))
+               AS text,
            regexp_extract_all(
                text,
                'issue:[\t-\r\x85\pZ]*([^|\n>]*?)(?:[\t-\r\x85\pZ]*(?:\||->|\.[\t-\r\x85\pZ]|\n|//)|$)', 1
@@ -144,7 +145,7 @@ decoded AS (
     FROM (SELECT DISTINCT call_id, prompt_version, usable, unnest(ticket_ids) AS ticket_id FROM calls)
     LEFT JOIN (
         SELECT call_id, entry ->> 'id' AS ticket_id, entry ->> 'category' AS category, place
-        FROM (SELECT call_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM calls WHERE usable)
+        FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM calls WHERE usable)
         QUALIFY row_number() OVER (PARTITION BY call_id, entry ->> 'id' ORDER BY place DESC) = 1
     ) USING (call_id, ticket_id)
     LEFT JOIN categories ON categories.label = category
@@ -176,7 +177,8 @@ export_lines AS (
     )
 ),
 export_records AS (
-    SELECT export_id, body.file_name, body.record_no, map(head.fields, list_resize(body.fields, len(head.fields))) AS cell,
+    SELECT export_id, body.file_name, body.record_no,
+           map(head.fields, list_resize(body.fields, len(head.fields))) AS cell,
            CASE WHEN len(body.fields) <> len(head.fields) THEN 'field_count'
                 WHEN cell['ticket_id'] IS NULL THEN 'missing_id'
                 WHEN list_bool_or([text IS DISTINCT FROM strftime(try_cast(text AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
@@ -187,7 +189,8 @@ export_records AS (
     WHERE head.record_no = 0 AND body.record_no > 0
 ),
 exported AS (
-    SELECT export_id, record_no, cell['ticket_id'] AS ticket_id, try_cast(cell['created_at'] AS TIMESTAMP) AS created_at,
+    SELECT export_id, record_no, cell['ticket_id'] AS ticket_id,
+           try_cast(cell['created_at'] AS TIMESTAMP) AS created_at,
            try_cast(cell['first_response_at'] AS TIMESTAMP) AS first_response_at,
            try_cast(cell['resolved_at'] AS TIMESTAMP) AS resolved_at, cell['source_system'] AS source_system,
            cell['channel'] AS channel, cell['category'] AS category, cell['assigned_team'] AS assigned_team,

@@ -1,5 +1,6 @@
 SELECT prompt_version, gold_set,
-       (row_number() OVER (PARTITION BY prompt_version, gold_set ORDER BY count(*) DESC, gold_label, llm))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY prompt_version, gold_set ORDER BY count(*) DESC, gold_label, llm))::INTEGER
+           AS place,
        gold_label, llm, count(*) AS mistakes
 FROM predictions
 WHERE llm <> gold_label

@@ -3,6 +3,18 @@
 from dataclasses import dataclass
 from datetime import date
 
+from queuelens.errors import InputError
+
+_AT_LEAST_ONE = (
+    "message_chars",
+    "tickets_per_request",
+    "max_attempts",
+    "concurrent_requests",
+    "requests_between_saves",
+    "trial_window_days",
+    "recent_months",
+)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -45,7 +57,7 @@ class Settings:
     loss_weight: float = 5.0
     max_iterations: int = 2000
     fit_tolerance: float = 0.008
-    broadcast_terms: int = 500_000
+    broadcast_terms: int = 2_000_000
     label_budgets: tuple[int, ...] = (600, 1500)
 
     # Routing audit. With `require_owner`, a ticket that no team owns is an error rather than left out.
@@ -81,5 +93,10 @@ class Settings:
     completion_token_price: float = 0.30
     rupees_per_dollar: float = 88.0
 
+    def __post_init__(self) -> None:
+        for name in _AT_LEAST_ONE:
+            if getattr(self, name) < 1:
+                raise InputError(f"The setting {name} must be at least 1.")
+
 
 DEFAULTS = Settings()

@@ -72,7 +72,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, required: Ite
     """Read a CSV file or folder strictly: declared columns get their types and other columns stay text.
 
     A missing required column fails at once, and any other declared one is null. A malformed record fails the job that
-    reads it, naming the file and record. A declared sequence column that the files lack is filled with the record order.
+    reads it, naming the file and record. A declared sequence column that the files lack gets the record order.
     """
     records = materialise(read_records(spark, path).drop("record"))
     headers = sorted(row[0] for row in collect_small(records.select(F.array_compact("header")).distinct(), "headers"))

@@ -106,5 +106,6 @@ def _hostile_exports(tickets: list[dict], rng: random.Random) -> list[dict]:
         record = {"ticket_id": f"NEW-{place % 15}", "created_at": "2026-08-01 02:30:00", "customer_message": message}
         writer.writerow(record | {"transfers": rng.choice(["2.0", "007", "", "2.00", "-1", " 1", "1234567890"])})
         text.write(rng.choice(["", "\n", "\r\n"]))
-    texts = [text.getvalue(), "", "ticket_id\n", "channel\nchat", "ticket_id,created_at\nA,2025-02-29 10:00:00\nB,\n,\n "]
+    scraps = ["", "ticket_id\n", "channel\nchat", "ticket_id,created_at\nA,2025-02-29 10:00:00\nB,\n,\n "]
+    texts = [text.getvalue(), *scraps]
     return [{"export_id": 900 + place, "file_name": "late.csv", "csv_text": text} for place, text in enumerate(texts)]

@@ -21,7 +21,8 @@ def terms_of(text: str) -> Counter:
 class PlainClassifier:
     def __init__(self, texts: list[str], labels: list[str]):
         df = Counter(term for text in texts for term in terms_of(text))
-        self.terms = [term for block in MIN_TEXTS for term in sorted(df) if term[0] == block and df[term] >= MIN_TEXTS[block]]
+        frequent = sorted(term for term in df if df[term] >= MIN_TEXTS[term[0]])
+        self.terms = [term for block in MIN_TEXTS for term in frequent if term[0] == block]
         self.idf = np.log((1 + len(texts)) / (1 + np.array([df[term] for term in self.terms]))) + 1
         self.labels = sorted(set(labels))
         self.matrix = self.features(texts)
@@ -40,11 +41,13 @@ class PlainClassifier:
         return matrix
 
     def predict(self, texts: list[str]) -> list[str]:
-        return [self.labels[best] for best in (self.features(texts) @ self.coefficients + self.intercepts).argmax(axis=1)]
+        scores = self.features(texts) @ self.coefficients + self.intercepts
+        return [self.labels[best] for best in scores.argmax(axis=1)]
 
     def objective(self, coefficients: np.ndarray, intercepts: np.ndarray) -> float:
         scores = self.matrix @ coefficients + intercepts
-        return LOSS_WEIGHT * (np.logaddexp.reduce(scores, axis=1) - scores[self.truth]).sum() + (coefficients**2).sum() / 2
+        cross_entropy = np.logaddexp.reduce(scores, axis=1) - scores[self.truth]
+        return LOSS_WEIGHT * cross_entropy.sum() + (coefficients**2).sum() / 2
 
     def _fit(self) -> tuple[np.ndarray, np.ndarray]:
         """Descend in the span of the centred training rows, where the optimum lies, until the gradient vanishes."""
@@ -56,7 +59,8 @@ class PlainClassifier:
         point = ahead = np.zeros((reduced.shape[1], len(self.labels)))
         while True:
             odds = np.exp(reduced @ ahead)
-            gradient = LOSS_WEIGHT * reduced.T @ (odds / odds.sum(axis=1, keepdims=True) - self.truth) + penalised * ahead
+            errors = odds / odds.sum(axis=1, keepdims=True) - self.truth
+            gradient = LOSS_WEIGHT * reduced.T @ errors + penalised * ahead
             if np.abs(gradient).max() < 1e-6:
                 coefficients = right.T @ ahead[:-1]
                 return coefficients, ahead[-1] - mean @ coefficients

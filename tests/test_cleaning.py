@@ -25,7 +25,8 @@ def test_cutoff_comes_before_keeping_the_first_copy(spark):
         ticket("first copy strayed", "2024-06-01", sku="first"),
         ticket("first copy strayed", "2025-06-01", sku="second"),
     ]
-    assert by_key(clean(spark, tickets[::-1]), "ticket_id", "sku") == {"at start": "first", "first copy strayed": "second"}
+    kept = clean(spark, tickets[::-1])
+    assert by_key(kept, "ticket_id", "sku") == {"at start": "first", "first copy strayed": "second"}
 
 
 def test_only_the_legacy_resolution_time_is_shifted(spark):
@@ -70,7 +71,12 @@ def test_the_first_listed_assignment_covering_the_ticket_wins(spark):
     teams = by_key(clean(spark, tickets, agents[::-1]), "ticket_id", "agent_team")
     gaps = roster.uncovered_tickets(frame(spark, "tickets", tickets), frame(spark, "agents", agents))
 
-    reasons = {"before any": "outside_assignments", "last day": "last_day", "stranger": "unknown_agent", "nobody": "no_agent"}
+    reasons = {
+        "before any": "outside_assignments",
+        "last day": "last_day",
+        "stranger": "unknown_agent",
+        "nobody": "no_agent",
+    }
     assert teams == {"overlap": "Billing", "after the move": "Logistics", **dict.fromkeys(reasons)}
     assert by_key(gaps, "ticket_id", "reason") == reasons
 

@@ -31,3 +31,5 @@ def test_wrong_arguments_are_explained(capsys, arguments, message):
 def test_bad_input_ends_with_a_message_rather_than_a_traceback(spark, tmp_path):
     with pytest.raises(SystemExit, match="team_load: .* holds neither tickets.parquet"):
         main(["team_load", "--data", str(tmp_path)])
+    with pytest.raises(SystemExit, match="recent_months must be at least 1"):
+        main(["team_load", "--data", str(tmp_path), "--set", "recent_months=0"])

@@ -4,6 +4,7 @@ import pytest
 
 from queuelens import Settings
 from queuelens.errors import InputError
+from queuelens.labelling.models import Reply
 from queuelens.plans import accuracy
 from tests.support import by_key, cached, read_report, ticket, write_tables
 
@@ -47,7 +48,25 @@ def test_an_evaluation_replaces_the_error_lists_and_extends_the_log(spark, tmp_p
     write_tables(tmp_path / "data", label_cache=[cached("B", "Other")])
     accuracy.evaluate_prompts(spark, data, tmp_path / "out")
 
-    assert read_report(reports / "label_errors/prompt_version=v3/gold_set=dev")[1:] == [["A", "a,\nb", "Other", "Connectivity"]]
+    errors = read_report(reports / "label_errors/prompt_version=v3/gold_set=dev")
+    assert errors[1:] == [["A", "a,\nb", "Other", "Connectivity"]]
     assert read_report(reports / "top_confusions")[1:] == [["v3", "dev", "1", "Other", "Connectivity", "1"]]
     log = spark.read.csv(str(reports / "evaluation_log"), header=True).orderBy("evaluated_at")
     assert [(row.uncached, row.llm_accuracy) for row in log.collect()] == [("1", "0.0"), ("0", "0.5")]
+
+
+def test_labels_bought_in_a_trial_count_in_later_evaluations(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        reviewed_labels=[reviewed("A", "dev", "Other"), reviewed("A", "dev", "Other")],
+        label_cache=[cached("A", "Connectivity")],
+        prompts=[{"prompt_version": "v4", "prompt_text": "{categories}"}],
+    )
+
+    # A made-up model that knows the one ticket.
+    def model(system_prompt: str, payload: str) -> Reply:
+        return Reply('{"labels": [{"id": "A", "category": "Other"}]}')
+
+    accuracy.trial_prompt(spark, data, tmp_path / "out", Settings(prompt_version="v4", pause_seconds=0), model)
+    scores = accuracy.evaluate_prompts(spark, data, tmp_path / "out")
+    assert by_key(scores, "prompt_version", "n", "llm_hits") == {"v3": (2, 0), "v4": (2, 2)}

@@ -1,13 +1,14 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from queuelens.functions.lookups import owner_of
 from queuelens.functions.notes import match_note, note_segments
 from queuelens.functions.numbers import one_decimal, percent, wilson_interval
 from queuelens.functions.replies import reply_entries
 from queuelens.functions.text import prepared_message
 from queuelens.labelling.runner import is_usable
+from queuelens.operators.ownership import add_true_owner
 from queuelens.policy import STANDARD_CATEGORIES, STANDARD_CHANNELS, NoteRule
 
 RULES = [NoteRule(9, "Delivery", "parcel"), NoteRule(2, "Billing", r"invoice|\bemi\b"), NoteRule(5, "Pairing", "pair")]
@@ -68,16 +69,19 @@ def test_only_a_wholly_well_formed_reply_is_usable_both_in_spark_and_in_the_task
     assert [is_usable(reply) for reply in expected] == [entries is not None for entries in expected.values()]
 
 
-def test_an_owner_falls_back_to_the_frontline_and_then_to_null(spark):
+def test_an_owner_falls_back_to_the_frontline_and_then_to_null_or_an_error(spark):
     cases = [("Returns & Refunds", None), ("Other", "social"), (None, "voice"), ("Other", "kiosk")]
-    tickets = spark.createDataFrame(cases, "topic string, channel string")
-    owners = tickets.select(owner_of("topic", STANDARD_CATEGORIES, STANDARD_CHANNELS))
-    assert [row[0] for row in owners.collect()] == ["Returns Desk", "Chat Frontline", "Voice Frontline", None]
+    tickets = spark.createDataFrame(cases, "true_category string, channel string")
+    owned = add_true_owner(tickets, STANDARD_CATEGORIES, STANDARD_CHANNELS)
+
+    assert [row.true_owner for row in owned.collect()] == ["Returns Desk", "Chat Frontline", "Voice Frontline", None]
+    with pytest.raises(PySparkException, match="No team owns Other tickets on the channel kiosk"):
+        add_true_owner(tickets, STANDARD_CATEGORIES, STANDARD_CHANNELS, required=True).collect()
 
 
 def test_percentages_get_one_decimal_as_in_numpy(spark):
     shares = spark.range(2001).select(one_decimal(percent("id", F.lit(2000))))
-    assert [row[0] for row in shares.collect()] == (np.arange(2001) / 2000 * 100).round(1).tolist()
+    assert [row[0] for row in shares.collect()] == np.around(np.arange(2001) / 2000 * 100, 1).tolist()
 
 
 def test_wilson_interval(spark):

@@ -49,7 +49,8 @@ def scripted_model(journal: Path, script=lambda ids, attempt: None):
 
 
 def run(spark, data, tmp_path, model, settings=IMPATIENT) -> dict:
-    return by_key(labels.label_with_cache(spark, data, tmp_path / "out", settings, model), "ticket_id", "label", "from_cache")
+    labelled = labels.label_with_cache(spark, data, tmp_path / "out", settings, model)
+    return by_key(labelled, "ticket_id", "label", "from_cache")
 
 
 def stored_ledger(tmp_path) -> dict:
@@ -79,11 +80,13 @@ def test_failures_are_retried_and_what_stays_unanswered_is_invalid_until_asked_a
             return json.dumps({"labels": [{"id": one, "category": label} for one, label in answers]})
 
     first = run(spark, data, tmp_path, scripted_model(tmp_path / "journal", script))
-    assert [first[one][0] for one in TICKET_IDS] == ["Billing", "INVALID", *["Other"] * 10, "Billing", *["INVALID"] * 14]
+    expected = ["Billing", "INVALID", *["Other"] * 10, "Billing", *["INVALID"] * 14]
+    assert [first[one][0] for one in TICKET_IDS] == expected
     assert len((tmp_path / "journal").read_text().splitlines()) == 3 + 1 + 6
     assert stored_ledger(tmp_path) == {"prompt_tokens": 150, "completion_tokens": 15, "calls": 103, "tickets": 25}
 
-    again = run(spark, data, tmp_path, scripted_model(tmp_path / "again"), replace(IMPATIENT, retry_invalid_labels=True))
+    retrying = replace(IMPATIENT, retry_invalid_labels=True)
+    again = run(spark, data, tmp_path, scripted_model(tmp_path / "again"), retrying)
     assert [again[one][0] for one in TICKET_IDS] == ["Billing", *["Other"] * 11, "Billing", *["Other"] * 14]
     assert stored_ledger(tmp_path)["tickets"] == 40
 
@@ -163,7 +166,8 @@ def test_the_hosted_model_is_asked_for_json_at_temperature_zero(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("key", "status", "error"), [("", 200, InputError), ("made-up", 401, InputError), ("made-up", 429, urllib.error.HTTPError)]
+    ("key", "status", "error"),
+    [("", 200, InputError), ("made-up", 401, InputError), ("made-up", 429, urllib.error.HTTPError)],
 )
 def test_a_missing_or_refused_key_is_fatal_but_a_rate_limit_is_not(monkeypatch, key, status, error):
     def open_url(request, timeout):

@@ -10,12 +10,18 @@ from queuelens.plans.catalog import JOBS
 from queuelens.sources.scratch import materialise, shared_folder
 from tests.support import physical_plan
 
+SINGLE_PASS_REPORTS = [
+    "team_load",
+    "ownership_sensitivity",
+    "hire_allocation",
+    "misroute_by_queue",
+    "daily_open_backlog",
+    "sla_breach_rates",
+]
+
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(
-    "name",
-    ["team_load", "ownership_sensitivity", "hire_allocation", "misroute_by_queue", "daily_open_backlog", "sla_breach_rates"],
-)
+@pytest.mark.parametrize("name", SINGLE_PASS_REPORTS)
 def test_a_report_scans_tickets_once_without_their_text_and_never_shuffles_them_by_agent(spark, small_desk, name):
     plan = physical_plan(JOBS[name](spark, small_desk))
 

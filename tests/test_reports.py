@@ -25,7 +25,8 @@ def test_load_divides_by_all_tickets_and_by_the_mean_headcount_of_months_with_ti
         assignment("idle", "Training"),
     ]
     load = workload.team_load(spark.createDataFrame(counts, LENS_COUNTS), frame(spark, "agents", roster))
-    assert by_key(load, "team", "avg_agents", "assigned_pct", "resolved_per_agent_month", "true_owner_per_agent_month") == {
+    measures = ["avg_agents", "assigned_pct", "resolved_per_agent_month", "true_owner_per_agent_month"]
+    assert by_key(load, "team", *measures) == {
         "Billing": (0.5, 75.0, 30.0, 10.0),
         "Logistics": (1.0, 0.0, 0.0, 15.0),
         "Partners": (None, 0.0, None, None),
@@ -48,7 +49,10 @@ def test_hires_and_moves_change_the_load(spark):
     totals = spark.createDataFrame(rows, RECENT_TOTALS)
 
     moved = staffing.staffing_scenarios(totals, STAFFING_SCENARIOS).where("scenario = 'move_chat_to_logistics'")
-    assert by_key(moved, "team", "load_before", "load_after") == {"Logistics": (50.5, 36.1), "Chat Frontline": (10.0, None)}
+    assert by_key(moved, "team", "load_before", "load_after") == {
+        "Logistics": (50.5, 36.1),
+        "Chat Frontline": (10.0, None),
+    }
     hires = staffing.allocate_hires(totals, 3).where("lens = 'resolved'")
     assert by_key(hires, "hire_no", "team", "load_before") == {
         1: ("Chat Frontline", 30.0),

@@ -4,6 +4,7 @@ import pytest
 
 from queuelens.plans.catalog import JOBS
 from queuelens.plans.statements import all_statements
+from queuelens.scaling import bounds
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 STATEMENTS = all_statements()
@@ -18,3 +19,13 @@ def test_job_matches_its_statement_on_awkward_tables(spark, awkward_desk, name):
     assert_same_rows(result.toArrow(), expected)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "name",
+    ["team_load", "duplicate_ticket_groups", "refund_to_order_ratio", "repeat_contacts", "label_requests"],
+)
+def test_job_gives_the_same_result_when_no_table_is_small(spark, awkward_desk, monkeypatch, name):
+    monkeypatch.setattr(bounds, "BROADCAST_BYTES", 0)
+    assert_same_rows(JOBS[name](spark, awkward_desk).toArrow(), run_sql(STATEMENTS[name], awkward_desk))

@@ -10,6 +10,7 @@ from tests.plain_classifier import PlainClassifier
 from tests.support import Stopped, agreement, assert_same_rows, by_key, read_report, run_sql, stop_at, write_tables
 
 STATEMENTS = all_statements()
+LONG_REPORTS = ("team_load", "recent_team_load", "queue_by_true_category", "queue_by_resolver", "ownership_sensitivity")
 
 
 def assert_labelled_by(labelled: dict, bought: dict[str, str], plain: PlainClassifier, texts: dict[str, str]) -> None:
@@ -29,12 +30,14 @@ def test_training_tickets_keep_their_label_and_the_rest_are_predicted(
     assert set(stage.columns) == {*clean.columns, "true_category", "label_source"}
     labelled = by_key(stage, "ticket_id", "true_category", "label_source")
     assert_labelled_by(labelled, training_labels, plain_classifier, prepared_texts)
-    assert [line[0] for line in read_report(trained_output / "reports/classifier_accuracy")] == ["gold_set", "dev", "test"]
+    accuracy = read_report(trained_output / "reports/classifier_accuracy")
+    assert [line[0] for line in accuracy] == ["gold_set", "dev", "test"]
 
 
 def test_distilling_buys_labels_for_the_sample_only(spark, awkward_desk, prepared_texts, tmp_path):
     sample = f"SELECT ticket_id FROM ({STATEMENTS['training_sample']}) WHERE sample_rank <= 300"
-    answers = run_sql(f"FROM ({STATEMENTS['label_with_cache']}) WHERE ticket_id IN ({sample})", awkward_desk).to_pylist()
+    labelled_sample = f"FROM ({STATEMENTS['label_with_cache']}) WHERE ticket_id IN ({sample})"
+    answers = run_sql(labelled_sample, awkward_desk).to_pylist()
     taxonomy = run_sql("FROM categories", awkward_desk)["label"].to_pylist()
     bought = {row["ticket_id"]: row["label"] for row in answers if row["label"] in taxonomy}
     plain = PlainClassifier([prepared_texts[one] for one in bought], list(bought.values()))
@@ -70,7 +73,7 @@ def test_a_stopped_run_is_repeated_cleanly_and_reports_on_its_own_labels(spark,
 
     assert_same_rows(load, expected("team_load"))
     assert_same_rows(triage.analyse_workload(spark, awkward_desk, out).toArrow(), expected("analyse_workload"))
-    for name in ("team_load", "recent_team_load", "queue_by_true_category", "queue_by_resolver", "ownership_sensitivity"):
+    for name in LONG_REPORTS:
         (file,) = (out / "reports").glob(f"**/{name}/*.csv")
         assert_same_rows(run_sql(f"FROM '{file}'", relabelled), expected(name))
     shares = [int(line[1]) for line in read_report(out / "reports/queue_by_true_category")[1:]]
