@@ -1,12 +1,13 @@
 """Clients for the labelling model. Any picklable ``(system_prompt, payload) -> Reply`` will do.
 
-A client raises ``InputError`` if no retry can help, which stops the job. Any other exception counts as a
-failed attempt and is retried.
+A client raises ``PermissionError`` if it has no access to the model, which stops the job rather than cache every ticket
+as unanswered. Any other exception counts as a failed attempt and is retried.
 """
 
 import json
 import os
 import re
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Sequence
@@ -14,7 +15,6 @@ from dataclasses import dataclass, field
 from http import HTTPStatus
 from typing import NamedTuple
 
-from queuelens.errors import InputError
 from queuelens.policy import NoteRule
 
 _CHARACTERS_PER_TOKEN = 4
@@ -74,7 +74,8 @@ class HostedModel:
                 answer = json.load(response)
         except urllib.error.HTTPError as error:
             if error.code in _SETUP_ERRORS:
-                raise InputError(f"{self.url} answered {error.code}; check the key and model name.") from None
+                raise PermissionError(f"{self.url} answered {error.code}; check the key and model name.") from None
+            time.sleep(_seconds_asked_to_wait(error))
             raise
         usage = answer.get("usage") or {}
         text = answer["choices"][0]["message"]["content"]
@@ -83,7 +84,7 @@ class HostedModel:
     def _request(self, system_prompt: str, payload: str) -> urllib.request.Request:
         key = os.environ.get(self.key_variable)
         if not key:
-            raise InputError(f"Set {self.key_variable} on the executors to label uncached tickets.")
+            raise PermissionError(f"Set {self.key_variable} on the executors to label uncached tickets.")
         body = {
             "model": self.name,
             "messages": [{"role": "system", "content": system_prompt}, {"role": "user", "content": payload}],
@@ -94,3 +95,8 @@ class HostedModel:
         }
         headers = {"Authorization": f"Bearer {key}", "Content-Type": "application/json", "User-Agent": "queuelens"}
         return urllib.request.Request(self.url, json.dumps(body).encode(), headers)
+
+
+def _seconds_asked_to_wait(error: urllib.error.HTTPError) -> int:
+    retry_after = error.headers.get("Retry-After", "")
+    return int(retry_after) if retry_after.isdecimal() else 0

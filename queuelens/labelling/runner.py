@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from queuelens.errors import InputError
 from queuelens.labelling.models import Model
 from queuelens.labelling.requests import build_requests
 from queuelens.labelling.store import LabelStore
@@ -96,7 +95,7 @@ def make_attempts(model: Model, system_prompt: str, payload: str, settings: Sett
 def _call(model: Model, system_prompt: str, payload: str) -> dict:
     try:
         reply = model(system_prompt, payload)
-    except InputError:
+    except PermissionError:
         raise
     except Exception as error:
         return {"failure": f"{type(error).__name__}: {error}"}

@@ -9,8 +9,10 @@ from queuelens.functions.clock import hours_between, midnight, minutes, minutes_
 from queuelens.functions.lookups import sla_target
 from queuelens.operators.roster import attach_roster
 from queuelens.policy import Channel
+from queuelens.scaling.bounds import is_small
 from queuelens.scaling.ordering import keep_first
 from queuelens.settings import DEFAULTS, Settings
+from queuelens.sources.scratch import materialise
 
 
 def in_period(settings: Settings = DEFAULTS) -> Column:
@@ -75,6 +77,12 @@ def enrich(
 
 
 def new_tickets(records: DataFrame, stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first exported copy of each ticket that is not among the ``stored`` ones."""
-    first_copies = keep_tickets(records, settings, arrival=("export_id", "record_no"))
-    return first_copies.join(stored.select("ticket_id"), "ticket_id", "left_anti")
+    """The first exported copy of each ticket that is not among the ``stored`` ones.
+
+    If the exported ids are few enough to broadcast, the far more numerous stored ones are scanned but not shuffled.
+    """
+    first_copies = materialise(keep_tickets(records, settings, arrival=("export_id", "record_no")))
+    exported_ids, stored_ids = first_copies.select("ticket_id"), stored.select("ticket_id")
+    if is_small(exported_ids):
+        stored_ids = stored_ids.join(F.broadcast(exported_ids), "ticket_id", "left_semi")
+    return first_copies.join(stored_ids, "ticket_id", "left_anti")

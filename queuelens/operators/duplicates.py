@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.clock import minutes
+from queuelens.operators.cleaning import keep_tickets
 from queuelens.scaling.components import connected_components
 from queuelens.scaling.joins import join_group_aggregate, join_lookup
 from queuelens.settings import DEFAULTS, Settings
@@ -42,13 +43,14 @@ def count_per_rule(suspects: DataFrame) -> DataFrame:
     return counts.unpivot([], list(RULES), "rule", "suspects")
 
 
-def duplicate_groups(kept: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per ticket that a chain of resends and shifted copies connects to another, with its group.
+def duplicate_groups(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per kept ticket that a chain of resends and shifted copies connects to another, with its group.
 
     A ticket is linked only to the smallest of the tickets it matches in each way. That connects the same
     tickets as linking all pairs would, with at most three links per ticket.
     """
-    tickets = materialise(_with_message_digest(kept).select("ticket_id", "message_digest", *_CONTACT))
+    kept = keep_tickets(_with_message_digest(raw), settings)
+    tickets = materialise(kept.select("ticket_id", "message_digest", *_CONTACT))
     resent = _repeats(tickets, _MESSAGE, "ticket_id").select("ticket_id", "match")
     copied = _shifted_pairs(tickets, F.min("ticket_id"), "ticket_id", settings).select("ticket_id", "match")
     links = resent.union(copied).toDF("a", "b")

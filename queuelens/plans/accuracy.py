@@ -90,7 +90,8 @@ def trial_prompt(
     desk = Desk(spark, data_dir, settings, output_dir)
     _require_gold(desk)
     messages = desk.with_text(desk.gold).groupBy("ticket_id").agg(F.min("text").alias("text"))
-    labels = buy_labels(desk, messages.withColumn("ingest_seq", F.lit(0)), model)
+    known = desk.label_cache.join(messages, "ticket_id", "left_semi")
+    labels = buy_labels(desk, messages.withColumn("ingest_seq", F.lit(0)), known, model)
     cache = labels.withColumn("prompt_version", F.lit(settings.prompt_version))
     return evaluation.prompt_scores(evaluation.prompt_predictions(desk.gold, cache), desk.labels)
 

@@ -42,7 +42,7 @@ def duplicate_audit(
 
 def duplicate_ticket_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gather tickets that were resent or copied between systems into one group per contact."""
-    return duplicates.duplicate_groups(Desk(spark, data_dir, settings).kept, settings)
+    return duplicates.duplicate_groups(Desk(spark, data_dir, settings).tickets, settings)
 
 
 def roster_match_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -63,7 +63,7 @@ def label_with_cache(
     Without a model, the note rules answer offline. ``from_cache`` tells whether the input's cache had the label.
     """
     desk = Desk(spark, data_dir, settings, output_dir)
-    labels = buy_labels(desk, desk.with_text(desk.kept), model)
+    labels = buy_labels(desk, desk.with_text(desk.kept), desk.label_cache, model)
     given = labels_of_version(desk.label_cache, settings.prompt_version).select("ticket_id", F.lit(True).alias("hit"))
     labelled = desk.kept.select("ticket_id").join(labels, "ticket_id").join(given, "ticket_id", "left")
     return labelled.select("ticket_id", "label", F.isnotnull("hit").alias("from_cache"))
@@ -117,14 +117,14 @@ def label_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return calls.labelling_cost(calls.usage_ledger(desk.prompts, usage), desk.dated, settings)
 
 
-def buy_labels(desk: Desk, messages: DataFrame, model: Model | None) -> DataFrame:
+def buy_labels(desk: Desk, messages: DataFrame, known: DataFrame, model: Model | None) -> DataFrame:
     """Get a label for each of the prepared messages into the store, and return the prompt version's stored labels.
 
-    The input's cached labels are saved first, so the store alone is enough for later runs.
+    The cache entries ``known`` are saved first, so the store alone is enough for later runs.
     """
     system_prompt = _system_prompt(desk)
     model, settings = _choose_model(desk, model)
-    desk.store.upsert(desk.label_cache.where(F.col("prompt_version") == settings.prompt_version))
+    desk.store.upsert(known.where(F.col("prompt_version") == settings.prompt_version))
     label_misses(messages, model, system_prompt, desk.store, settings)
     desk.store.write_ledger(desk.prompts)
     return desk.store.cached(settings.prompt_version)

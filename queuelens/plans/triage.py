@@ -71,7 +71,8 @@ def distil_from_sample(
     clean = stored_clean_stage(desk)
     pool = leave_out(clean.select("ingest_seq", "ticket_id", "customer_message"), desk.gold)
     sample = materialise(desk.with_text(draw(pool, settings.training_size, settings.training_seed)))
-    bought = only_valid(buy_labels(desk, sample, model), desk.labels)
+    known = desk.label_cache.join(sample, "ticket_id", "left_semi")
+    bought = only_valid(buy_labels(desk, sample, known, model), desk.labels)
     labelled = _write_labelled_stage(desk, clean, materialise(sample.join(bought, "ticket_id")))
     return labelled.select("ticket_id", "true_category", "label_source")
 

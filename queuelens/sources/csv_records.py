@@ -150,7 +150,7 @@ def _fields(record: Column) -> Column:
 
 
 def _column_names(header: Column) -> Column:
-    return _fields(F.ltrim(header, F.lit(_BYTE_ORDER_MARK)))
+    return _fields(F.replace(header, F.lit(_BYTE_ORDER_MARK)))
 
 
 def _unquote(raw: Column) -> Column:

@@ -1,6 +1,5 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import threading
 import uuid
@@ -8,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.errors import InputError
+from queuelens.session import is_local
 from queuelens.sources import files
 
 _SCRATCH_NAME = f"queuelens-scratch-{uuid.uuid4().hex}"
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="queuelens-"))
     return context.getCheckpointDir()

@@ -79,8 +79,13 @@ class Tables:
 
     @cached_property
     def prompts(self) -> DataFrame:
-        """Each prompt version's text and its usage before the logged calls."""
-        return self.read("prompts", schemas.PROMPTS)
+        """Each prompt version's text and earlier usage: the table, or else the files ``prompts/<version>.txt``."""
+        text_files = f"{self.data_dir}/prompts/*.txt"
+        if self.locate("prompts") or not files.matching(self.spark, text_files):
+            return self.read("prompts", schemas.PROMPTS)
+        version = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+        texts = self.spark.read.text(text_files, wholetext=True)
+        return texts.select(version, "value", F.lit(None).cast("string")).toDF(*schemas.PROMPTS)
 
     @cached_property
     def model_calls(self) -> DataFrame:

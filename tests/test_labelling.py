@@ -2,16 +2,17 @@
 
 import io
 import json
-import urllib.error
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import PythonException
 
 from queuelens import Settings
 from queuelens.errors import InputError
-from queuelens.labelling import runner
+from queuelens.labelling import models, runner
 from queuelens.labelling.models import HostedModel, Reply
 from queuelens.labelling.store import LabelStore
 from queuelens.plans import labels
@@ -94,7 +95,7 @@ def test_failures_are_retried_and_what_stays_unanswered_is_invalid_until_asked_a
 def test_stopped_runs_resume_without_sending_anything_twice(spark, data, tmp_path):
     def key_expires(ids, attempt):
         if "T22" in ids and attempt == 1:
-            raise InputError("the key has expired")
+            raise PermissionError("the key has expired")
 
     model = scripted_model(tmp_path / "journal", key_expires)
     one_by_one = replace(IMPATIENT, requests_between_saves=1)
@@ -111,7 +112,7 @@ def test_stopped_runs_resume_without_sending_anything_twice(spark, data, tmp_pat
 
 def test_waits_grow_with_each_failed_attempt_and_a_pause_follows_the_request(monkeypatch):
     waits, replies = [], iter([Reply(None), Reply("no"), Reply('{"labels": []}')])
-    monkeypatch.setattr(runner.time, "sleep", waits.append)
+    monkeypatch.setattr(runner, "time", SimpleNamespace(sleep=waits.append))
     attempts = list(runner.make_attempts(lambda prompt, payload: next(replies), "prompt", "[]", Settings()))
     assert [attempt["attempt"] for attempt in attempts] == [1, 2, 3]
     assert waits == [15, 30, 2]
@@ -142,6 +143,14 @@ def test_an_unknown_prompt_or_unnamed_hosted_model_fails_clearly(spark, data):
         labels.label_with_hosted_model(spark, data)
 
 
+def test_prompts_may_be_text_files_named_after_their_version(spark, tmp_path):
+    (tmp_path / "prompts").mkdir()
+    (tmp_path / "prompts/v3.txt").write_text("Sort into:\n{categories}\n")
+    (request,) = labels.label_requests(spark, write_tables(tmp_path, tickets=[ticket("T")])).collect()
+    assert request.system_prompt.startswith("Sort into:\n- Delivery & Shipping\n")
+    assert json.loads(request.payload) == [{"id": "T", "text": ""}]
+
+
 def test_the_hosted_model_is_asked_for_json_at_temperature_zero(monkeypatch):
     sent = []
 
@@ -166,13 +175,16 @@ def test_the_hosted_model_is_asked_for_json_at_temperature_zero(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("key", "status", "error"),
-    [("", 200, InputError), ("made-up", 401, InputError), ("made-up", 429, urllib.error.HTTPError)],
+    ("key", "status", "error", "waits"),
+    [("", 200, PermissionError, []), ("made-up", 401, PermissionError, []), ("made-up", 429, HTTPError, [7])],
 )
-def test_a_missing_or_refused_key_is_fatal_but_a_rate_limit_is_not(monkeypatch, key, status, error):
+def test_a_missing_or_refused_key_is_fatal_but_a_rate_limit_is_waited_out(monkeypatch, key, status, error, waits):
     def open_url(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, status, "refused", None, None)
+        raise HTTPError(request.full_url, status, "refused", {"Retry-After": "7"}, None)
 
+    waited = []
+    monkeypatch.setattr(models, "time", SimpleNamespace(sleep=waited.append))
     monkeypatch.setenv("QUEUELENS_API_KEY", key)
     with pytest.raises(error):
         HostedModel("https://model.invalid/chat", "small", open_url=open_url)("prompt", "[]")
+    assert waited == waits

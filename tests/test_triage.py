@@ -47,9 +47,8 @@ def test_distilling_buys_labels_for_the_sample_only(spark, awkward_desk, prepare
     assert_labelled_by(by_key(result, "ticket_id", "true_category", "label_source"), bought, plain, prepared_texts)
     asked = spark.read.parquet(str(tmp_path / "model_calls")).select(F.explode("ticket_ids")).collect()
     assert sorted(row[0] for row in asked) == sorted(row["ticket_id"] for row in answers if not row["from_cache"])
-    given = run_sql("FROM label_cache WHERE prompt_version = 'v3'", awkward_desk).to_pylist()
     stored = by_key(spark.read.parquet(str(tmp_path / "label_cache")), "ticket_id", "label")
-    assert stored == {row["ticket_id"]: row["label"] for row in (*given, *answers)}
+    assert stored == {row["ticket_id"]: row["label"] for row in answers}
 
 
 def test_a_stopped_run_is_repeated_cleanly_and_reports_on_its_own_labels(spark, awkward_desk, tmp_path):
