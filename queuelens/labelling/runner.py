@@ -1,10 +1,8 @@
 """Sending cache misses to the model from the executors, in waves that are saved as they finish."""
 
-import json
 import logging
-import time
 from collections.abc import Iterator
-from datetime import datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from queuelens.errors import InputError
+from queuelens.labelling.attempts import NO_ACCESS, send_in_turn
 from queuelens.labelling.models import Model
 from queuelens.labelling.requests import build_requests
 from queuelens.labelling.store import LabelStore
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 _ATTEMPT_COLUMNS = ("attempt", "sent_at", "ticket_ids", "reply_text", "failure", "token_usage")
 _ATTEMPT = {"request_no": "bigint", **{name: schemas.MODEL_CALLS[name] for name in _ATTEMPT_COLUMNS}}
+_ATTEMPTS_PER_BATCH = 1000
 
 
 def label_misses(
@@ -32,82 +33,55 @@ def label_misses(
 ) -> None:
     """Ask the model about the prepared messages that the store has no label for, and save its answers.
 
-    Each of ``concurrent_requests`` tasks sends ``requests_between_saves`` requests per wave. A stop, or a
-    lost executor, therefore repeats at most the requests of the wave in flight.
+    Each of ``concurrent_requests`` tasks sends ``requests_between_saves`` requests per wave. A stop, or a lost
+    executor, therefore repeats at most the requests of the wave in flight.
     """
-    version = settings.prompt_version
-    last_request, last_call = store.calls().agg(F.max("request_id"), F.max("call_id")).fillna(0).first()
+    last_request, last_call = store.last_ids()
     if last_call:
         # An earlier run may have stopped between logging a wave and caching its labels.
         store.upsert(latest_answers(store.calls(), store.labels))
 
-    settled = store.cached(version)
-    if settings.retry_invalid_labels:
-        settled = only_valid(settled, store.labels)
-    requests = build_requests(messages.join(settled, "ticket_id", "left_anti"), settings.tickets_per_request)
     wave_size = settings.concurrent_requests * settings.requests_between_saves
-    in_waves = requests.withColumn("wave", F.floor((F.col("request_no") - 1) / wave_size))
-    requests = materialise(in_waves.hint("rebalance", "wave"), "wave")
+    requests = _requests_by_wave(_misses(messages, store, settings), settings.tickets_per_request, wave_size)
     request_count = requests.count()
-
     ids = {
         "call_id": last_call + (F.col("request_no") - 1) * settings.max_attempts + F.col("attempt"),
         "request_id": last_request + F.col("request_no"),
-        "prompt_version": F.lit(version),
+        "prompt_version": F.lit(settings.prompt_version),
     }
     for wave, sent_before in enumerate(range(0, request_count, wave_size)):
-        attempts = send_requests(requests.where(F.col("wave") == wave), model, system_prompt, settings)
-        calls = attempts.withColumns(ids).select(*schemas.MODEL_CALLS)
-        store.add(latest_answers(store.log_calls(calls, last_request + sent_before + 1), store.labels))
+        attempts = _send(requests.where(F.col("wave") == wave), model, system_prompt, settings)
+        calls = store.log_calls(attempts.withColumns(ids), first_request_id=last_request + sent_before + 1)
+        store.add(latest_answers(calls, store.labels))
+        if refusal := calls.where(F.col("failure").startswith(NO_ACCESS)).select("failure").first():
+            raise InputError(refusal.failure)
         log.info("Saved the answers to %d of %d requests", min(sent_before + wave_size, request_count), request_count)
 
 
-def send_requests(requests: DataFrame, model: Model, system_prompt: str, settings: Settings) -> DataFrame:
-    """One row per attempt. Evaluating the result makes paid calls, so write it exactly once."""
+def _misses(messages: DataFrame, store: LabelStore, settings: Settings) -> DataFrame:
+    cached = store.cached(settings.prompt_version)
+    settled = only_valid(cached, store.labels) if settings.retry_invalid_labels else cached
+    return messages.join(settled, "ticket_id", "left_anti")
+
+
+def _requests_by_wave(misses: DataFrame, tickets_per_request: int, wave_size: int) -> DataFrame:
+    """Stored with a folder per wave, so that a wave reads only its own requests."""
+    wave = F.floor((F.col("request_no") - 1) / wave_size)
+    requests = build_requests(misses, tickets_per_request).withColumn("wave", wave)
+    return materialise(requests.hint("rebalance", "wave"), "wave")
+
+
+def _send(requests: DataFrame, model: Model, system_prompt: str, settings: Settings) -> DataFrame:
+    """One row per attempt. Evaluating the result makes paid calls, so it must be written exactly once."""
     schema = StructType.fromDDL(schemas.ddl(_ATTEMPT))
     arrow_schema = to_arrow_schema(schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                request | attempt
-                for request in batch.to_pylist()
-                for attempt in make_attempts(model, system_prompt, request["payload"], settings)
-            ]
+        waiting = (request for batch in batches for request in batch.to_pylist())
+        attempts = send_in_turn(waiting, model, system_prompt, settings)
+        while rows := list(islice(attempts, _ATTEMPTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     lanes = settings.concurrent_requests
     in_lanes = requests.repartitionById(lanes, (F.col("request_no") % lanes).cast("int"))
     return in_lanes.select("request_no", "ticket_ids", "payload").mapInArrow(send, schema)
-
-
-def make_attempts(model: Model, system_prompt: str, payload: str, settings: Settings) -> Iterator[dict]:
-    """Yield a log entry per call until a reply is usable, waiting longer after each failure; then pause."""
-    for attempt in range(1, settings.max_attempts + 1):
-        entry = {"attempt": attempt, "sent_at": datetime.now(), **_call(model, system_prompt, payload)}
-        yield entry
-        if is_usable(entry.get("reply_text")):
-            break
-        time.sleep(settings.backoff_seconds * attempt)
-    time.sleep(settings.pause_seconds)
-
-
-def _call(model: Model, system_prompt: str, payload: str) -> dict:
-    try:
-        reply = model(system_prompt, payload)
-    except PermissionError:
-        raise
-    except Exception as error:
-        return {"failure": f"{type(error).__name__}: {error}"}
-    return {"reply_text": reply.text, "token_usage": (reply.prompt_tokens, reply.completion_tokens)}
-
-
-def is_usable(reply_text: str | None) -> bool:
-    """The test of ``functions.replies.reply_entries``, made in the task to decide on a retry."""
-    try:
-        entries = json.loads(reply_text)["labels"]
-    except (TypeError, ValueError, KeyError):
-        return False
-    return isinstance(entries, list) and all(
-        isinstance(entry, dict) and {"id", "category"} <= entry.keys() for entry in entries
-    )

@@ -72,9 +72,15 @@ class LabelStore:
         """Every call that a labelling run on this store has made."""
         return read_or_empty(self._spark, self._calls, schemas.MODEL_CALLS)
 
+    def last_ids(self) -> tuple[int, int]:
+        """The highest request id and call id in the log, or zeros if it is empty."""
+        if not files.exists(self._spark, self._calls):
+            return 0, 0
+        return self.calls().agg(F.max("request_id"), F.max("call_id")).fillna(0).first()
+
     def log_calls(self, calls: DataFrame, first_request_id: int) -> DataFrame:
         """Store a wave of calls and return them as read back, so that no later step repeats them."""
-        return write_table(calls, f"{self._calls}/wave={first_request_id}")
+        return write_table(calls.select(*schemas.MODEL_CALLS), f"{self._calls}/wave={first_request_id}")
 
     def import_usage(self, calls: DataFrame) -> None:
         """Save the usage of calls that were made elsewhere, skipping call ids imported before."""

@@ -39,7 +39,7 @@ class Tables:
         return next((path for path in candidates if files.exists(self.spark, path)), None)
 
     def read(self, name: str, schema: Schema, required: Iterable[str] | None = None) -> DataFrame:
-        """A table's declared columns. Parquet is opened without a job to look up its schema."""
+        """A table's declared columns. Parquet is opened without looking at its schema; what it lacks is null."""
         path = self._path(name)
         if path.endswith(".csv"):
             return read_csv_table(self.spark, path, schema, required or schema)
@@ -52,6 +52,11 @@ class Tables:
             return self.read(name, schema, required)
         return check_schema(self.spark.read.parquet(path), schema, required or schema, path)
 
+    def reopen_policy(self) -> None:
+        """Have the roster, categories and channels read afresh at their next use, since they may have changed."""
+        for name in ("roster", "categories", "labels", "channels"):
+            vars(self).pop(name, None)
+
     @cached_property
     def tickets(self) -> DataFrame:
         """The raw helpdesk export, with its strays and repeats."""

@@ -20,7 +20,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", config)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", config)
     yield session
     session.stop()
 

@@ -7,7 +7,7 @@ from queuelens.functions.notes import match_note, note_segments
 from queuelens.functions.numbers import one_decimal, percent, wilson_interval
 from queuelens.functions.replies import reply_entries
 from queuelens.functions.text import prepared_message
-from queuelens.labelling.runner import is_usable
+from queuelens.labelling.attempts import is_usable
 from queuelens.operators.ownership import add_true_owner
 from queuelens.policy import STANDARD_CATEGORIES, STANDARD_CHANNELS, NoteRule
 

@@ -2,17 +2,17 @@
 
 import io
 import json
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
-from pyspark.errors import PythonException
 
 from queuelens import Settings
 from queuelens.errors import InputError
-from queuelens.labelling import models, runner
+from queuelens.labelling import attempts, models, runner
 from queuelens.labelling.models import HostedModel, Reply
 from queuelens.labelling.store import LabelStore
 from queuelens.plans import labels
@@ -98,23 +98,35 @@ def test_stopped_runs_resume_without_sending_anything_twice(spark, data, tmp_pat
             raise PermissionError("the key has expired")
 
     model = scripted_model(tmp_path / "journal", key_expires)
-    one_by_one = replace(IMPATIENT, requests_between_saves=1)
     with stop_at(runner, "latest_answers"), pytest.raises(Stopped):
-        run(spark, data, tmp_path, model, one_by_one)
-    with pytest.raises(PythonException, match="the key has expired"):
-        run(spark, data, tmp_path, model, one_by_one)
+        run(spark, data, tmp_path, model, replace(IMPATIENT, requests_between_saves=1))
+    with pytest.raises(InputError, match="the key has expired"):
+        run(spark, data, tmp_path, model)
 
-    finished = run(spark, data, tmp_path, model, one_by_one)
+    finished = run(spark, data, tmp_path, model)
     assert {finished[one] for one in MISSES} == {("Other", False)}
-    assert (tmp_path / "journal").read_text().split() == MISSES + MISSES[20:]
-    assert stored_ledger(tmp_path)["calls"] == 103
+    assert sorted((tmp_path / "journal").read_text().split()) == sorted(MISSES + MISSES[20:])
+    assert stored_ledger(tmp_path) == {"prompt_tokens": 150, "completion_tokens": 15, "calls": 103, "tickets": 25}
+
+
+def test_a_lost_worker_repeats_only_its_wave(spark, data, tmp_path):
+    def worker_dies(ids, attempt):
+        if "T12" in ids and attempt == 1:
+            os._exit(1)
+
+    model = scripted_model(tmp_path / "journal", worker_dies)
+    finished = run(spark, data, tmp_path, model, replace(IMPATIENT, requests_between_saves=1))
+
+    assert {finished[one] for one in MISSES} == {("Other", False)}
+    assert (tmp_path / "journal").read_text().split() == MISSES[:20] + MISSES[10:]
+    assert stored_ledger(tmp_path)["tickets"] == 25
 
 
 def test_waits_grow_with_each_failed_attempt_and_a_pause_follows_the_request(monkeypatch):
     waits, replies = [], iter([Reply(None), Reply("no"), Reply('{"labels": []}')])
-    monkeypatch.setattr(runner, "time", SimpleNamespace(sleep=waits.append))
-    attempts = list(runner.make_attempts(lambda prompt, payload: next(replies), "prompt", "[]", Settings()))
-    assert [attempt["attempt"] for attempt in attempts] == [1, 2, 3]
+    monkeypatch.setattr(attempts, "time", SimpleNamespace(sleep=waits.append))
+    entries = attempts.send_in_turn([{"payload": "[]"}], lambda prompt, payload: next(replies), "prompt", Settings())
+    assert [entry["attempt"] for entry in entries] == [1, 2, 3]
     assert waits == [15, 30, 2]
 
 
