@@ -1,5 +1,6 @@
 """Making and using a Spark session. The jobs also run on any session that the caller brings."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ _CONFIG = {
     # Recording the Python call site of every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CONFIGURING = threading.RLock()
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,11 +42,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
 @contextmanager
 def unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Within the block, set those of the options that the session's owner has left open."""
-    open_keys = [key for key in options if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, options[key])
-    try:
-        yield
-    finally:
+    with _CONFIGURING:
+        open_keys = [key for key in options if spark.conf.get(key, None) is None]
         for key in open_keys:
-            spark.conf.unset(key)
+            spark.conf.set(key, options[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)

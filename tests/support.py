@@ -4,6 +4,8 @@ import contextlib
 import csv
 import io
 import itertools
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -47,6 +49,16 @@ def stop_at(owner: object, name: str):
     return mock.patch.object(owner, name, side_effect=Stopped)
 
 
+def run_ahead(request, job: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: run ``job(name)`` for all selected tests that use it, several at a time.
+
+    On tiny tables Spark mostly plans, on one core, so this is much quicker than running each job in its own test.
+    """
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(job, name) for name in (test.callspec.params["name"] for test in users)}
+
+
 def ticket(ticket_id: str, created_at: str | None = "2025-03-10 10:00", **fields) -> dict:
     """A raw ticket row that arrives after all rows made before it. Times are given as text."""
     row = {"ingest_seq": next(_SEQUENCE), "ticket_id": ticket_id, "created_at": created_at, "channel": "chat"}

@@ -5,18 +5,27 @@ import pytest
 from queuelens.plans.catalog import JOBS
 from queuelens.plans.statements import all_statements
 from queuelens.scaling import bounds
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, run_ahead, run_sql
 
 STATEMENTS = all_statements()
 
 
+@pytest.fixture(scope="module")
+def job_results(request, spark, awkward_desk):
+    def run(name: str):
+        result = JOBS[name](spark, awkward_desk)
+        return result, result.toArrow()
+
+    return run_ahead(request, run)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement_on_awkward_tables(spark, awkward_desk, name):
-    result = JOBS[name](spark, awkward_desk)
+def test_job_matches_its_statement_on_awkward_tables(job_results, awkward_desk, name):
+    result, rows = job_results[name].result()
     expected = run_sql(STATEMENTS[name], awkward_desk)
 
     assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
+    assert_same_rows(rows, expected)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
 
