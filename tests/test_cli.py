@@ -1,8 +1,10 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from queuelens.cli import main, parse_setting
+from queuelens.plans.catalog import JOBS
 
 
 def test_settings_take_the_type_of_their_default():
@@ -33,3 +35,8 @@ def test_bad_input_ends_with_a_message_rather_than_a_traceback(spark, tmp_path):
         main(["team_load", "--data", str(tmp_path)])
     with pytest.raises(SystemExit, match="recent_months must be at least 1"):
         main(["team_load", "--data", str(tmp_path), "--set", "recent_months=0"])
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in guide] == []
