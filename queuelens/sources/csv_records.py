@@ -13,9 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuelens.scaling.bounds import collect_small, scan_tasks
+from queuelens.scaling.bounds import collect_small, is_small, scan_tasks
 from queuelens.scaling.joins import join_lookup
-from queuelens.scaling.ordering import number_rows
 from queuelens.session import unless_configured
 from queuelens.sources.schemas import SEQUENCE_COLUMNS, Schema, require_columns
 from queuelens.sources.scratch import materialise
@@ -80,14 +79,25 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, required: Ite
         require_columns([*header, *SEQUENCE_COLUMNS], required, path)
     names = dict.fromkeys([*schema, *(name for header in headers for name in header)])
 
+    small = is_small(records)
     whole = F.when(has_wrong_field_count(), _fail("not as many fields as the header")).otherwise(F.col("fields"))
-    records = records.select("file", "record_no", "header", whole.alias("fields"))
+    records = records.withColumn("fields", whole)
     columns = {name: _typed_field(name, schema.get(name, "string")) for name in names}
     for name in SEQUENCE_COLUMNS:
         if name in schema and not all(name in header for header in headers):
-            records = number_rows(records, ["file", "record_no"], name)
-            columns[name] = F.col(name) + 1
-    return records.select(*(column.alias(name) for name, column in columns.items()))
+            records = _with_records_before(records)
+            columns[name] = F.col("records_before") + F.col("record_no")
+    table = records.select(*(column.alias(name) for name, column in columns.items()))
+    # Stored again, a small table such as the roster has a true size and can be broadcast.
+    return materialise(table) if small else table
+
+
+def _with_records_before(records: DataFrame) -> DataFrame:
+    """Add how many records the files with an earlier path hold. The running sum has one row per file."""
+    sizes = records.groupBy("file").agg(F.count("*").alias("size"))
+    before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
+    offsets = materialise(sizes.select("file", before.alias("records_before")))
+    return join_lookup(records, offsets, ["file"], spread_by="record_no")
 
 
 def _typed_field(name: str, data_type: str) -> Column:
