@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.scaling.joins import join_lookup
-from queuelens.sources.scratch import materialise
+from queuelens.sources.scratch import materialise, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,11 +19,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialise(links)
     while not merges or not links.isEmpty():
         merges.append(materialise(_merge_targets(links, step=len(merges))))
-        links = materialise(_contract(links, merges[-1]))
+        spent, links = links, materialise(_contract(links, merges[-1]))
+        release(spent)
+    release(links)
 
     components = merges.pop()
-    while merges:
-        components = materialise(_rename(merges.pop(), "component", components, spread_by="node"))
+    for earlier in reversed(merges):
+        spent, components = components, materialise(_rename(earlier, "component", components, spread_by="node"))
+        release(spent, earlier)
     return components
 
 

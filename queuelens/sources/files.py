@@ -29,6 +29,12 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(target)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this application named and made."""
+    file_system, target = _locate(spark, path)
+    file_system.delete(target, True)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

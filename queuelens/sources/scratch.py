@@ -1,9 +1,13 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from queuelens.errors import InputError
@@ -12,22 +16,22 @@ from queuelens.sources import files
 
 _SCRATCH_NAME = f"queuelens-scratch-{uuid.uuid4().hex}"
 _CREATING = threading.Lock()
+_TABLE_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE_PATHS: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder. A local session without one uses the folder Spark keeps for its own files."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="queuelens-"))
-    return context.getCheckpointDir()
+    return f"file://{SparkFiles.getRootDirectory()}"
 
 
 def new_output_folder(spark: SparkSession) -> str:
-    """A fresh place for the lasting output of a job whose caller named none."""
+    """A fresh place for the output of a job whose caller named none."""
     return f"{shared_folder(spark)}/queuelens-output-{uuid.uuid4().hex}"
 
 
@@ -37,7 +41,9 @@ def scratch_path(spark: SparkSession) -> str:
     with _CREATING:
         if not files.exists(spark, folder):
             files.create_temporary_folder(spark, folder)
-    return f"{folder}/{uuid.uuid4().hex}"
+    path = f"{folder}/{uuid.uuid4().hex}"
+    _SCOPE_PATHS.get([]).append(path)
+    return path
 
 
 def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -49,4 +55,26 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _TABLE_PATHS[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove spent tables that ``materialise`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _TABLE_PATHS.pop(table, None):
+            files.remove_own_folder(table.sparkSession, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every scratch table that this thread made within it."""
+    made: list[str] = []
+    outer = _SCOPE_PATHS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE_PATHS.reset(outer)
+        for path in made:
+            files.remove_own_folder(spark, path)
