@@ -17,11 +17,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def scan_tasks(scan: DataFrame) -> int:
-    """The number of tasks that reading these files would take, 0 if a filter has ruled out all of them."""
-    return scan.rdd.getNumPartitions()
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether the table is small enough to broadcast. A table of unknown size is not."""
     return estimated_bytes(rows) <= BROADCAST_BYTES

@@ -1,60 +1,43 @@
-"""Reading multi-line CSV (RFC 4180) by header name, with each record's place in its file.
+"""Reading ticket exports (CSV, RFC 4180) by header name, with each record's place in its file.
 
-Spark's CSV source binds columns by position across a whole folder, cannot tell a short record from one
-with empty fields, does not number records, and reads a multi-line file in a single task. The exports need
-all four, so they are read as text and cut up with column expressions.
+Spark's CSV source binds columns by position across a whole folder, does not number records and does not keep
+their raw text. The quarantine needs all three, so exports are read as text and cut up with column expressions.
 
 A *record table* has the columns ``record_no`` (from 1 after the header, empty lines not counted),
 ``header`` (the column names), ``record`` (the raw text) and ``fields`` (unquoted, null if empty).
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.scaling.bounds import collect_small, is_small, scan_tasks
-from queuelens.scaling.joins import join_lookup
 from queuelens.session import unless_configured
-from queuelens.sources.schemas import SEQUENCE_COLUMNS, Schema, require_columns
-from queuelens.sources.scratch import materialise
-
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# A quote opens only at the start of a field; anywhere else it is text, like the inch mark in `5" speaker`.
 # Possessive throughout, so that a field of any length needs no backtracking stack.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
-_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
-_BYTE_ORDER_MARK = "\ufeff"
+_QUOTED = r'(?:"[^"]*+")*+'
+_FIELD_IN_FILE = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?!\r?\n|\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+_FIELD = rf"({_QUOTED}[^,]*+),"
+_BYTE_ORDER_MARK = "\\A\ufeff"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def split_records(files: DataFrame, text: str) -> DataFrame:
     """The record table of files held whole in the column ``text``; other columns are carried along."""
     carried = [name for name in files.columns if name != text]
-    split = files.select(*carried, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+    content = F.regexp_replace(text, _BYTE_ORDER_MARK, "")
+    split = files.select(*carried, F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"))
     records = F.transform("records", lambda record, place: _parsed(record, place.cast("bigint")))
-    named = split.withColumn("header", _column_names(F.get("records", 0)))
+    named = split.withColumn("header", _fields(F.get("records", 0)))
     return named.select(*carried, "header", F.inline(records)).where(F.col("record_no") > 0)
 
 
-def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The record table of a file or folder, with each record's ``file``.
-
-    Files of up to ``whole_file_bytes`` are split where they are read, without a shuffle. Larger ones are
-    read in parallel splits.
-    """
-    file = F.col("_metadata.file_path").alias("file")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The record table of a file or folder, with each record's ``file``. Files are split where they are read."""
     # Left alone, Spark lists every subfolder in a task of its own.
     with unless_configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         texts = spark.read.schema("value string").text(path, wholetext=True, recursiveFileLookup=True)
-        records = split_records(texts.where(~is_large).select(file, "value"), "value")
-        if scan_tasks(texts.where(is_large)) == 0:
-            return records
-        lines = spark.read.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    split = F.col("_metadata.file_block_start").alias("split")
-    placed = lines.select(file, split, F.monotonically_increasing_id().alias("line"), "value")
-    return records.unionByName(_records_from_lines(placed))
+    return split_records(texts.select(F.col("_metadata.file_path").alias("file"), "value"), "value")
 
 
 def field(name: str) -> Column:
@@ -67,89 +50,6 @@ def has_wrong_field_count() -> Column:
     return F.size("fields") != F.size("header")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: Schema, required: Iterable[str]) -> DataFrame:
-    """Read a CSV file or folder strictly: declared columns get their types and other columns stay text.
-
-    A missing required column fails at once, and any other declared one is null. A malformed record fails the job that
-    reads it, naming the file and record. A declared sequence column that the files lack gets the record order.
-    """
-    records = materialise(read_records(spark, path).drop("record"))
-    headers = sorted(row[0] for row in collect_small(records.select(F.array_compact("header")).distinct(), "headers"))
-    for header in headers:
-        require_columns([*header, *SEQUENCE_COLUMNS], required, path)
-    names = dict.fromkeys([*schema, *(name for header in headers for name in header)])
-
-    small = is_small(records)
-    whole = F.when(has_wrong_field_count(), _fail("not as many fields as the header")).otherwise(F.col("fields"))
-    records = records.withColumn("fields", whole)
-    columns = {name: _typed_field(name, schema.get(name, "string")) for name in names}
-    for name in SEQUENCE_COLUMNS:
-        if name in schema and not all(name in header for header in headers):
-            records = _with_records_before(records)
-            columns[name] = F.col("records_before") + F.col("record_no")
-    table = records.select(*(column.alias(name) for name, column in columns.items()))
-    # Stored again, a small table such as the roster has a true size and can be broadcast.
-    return materialise(table) if small else table
-
-
-def _with_records_before(records: DataFrame) -> DataFrame:
-    """Add how many records the files with an earlier path hold. The running sum has one row per file."""
-    sizes = records.groupBy("file").agg(F.count("*").alias("size"))
-    before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
-    offsets = materialise(sizes.select("file", before.alias("records_before")))
-    return join_lookup(records, offsets, ["file"], spread_by="record_no")
-
-
-def _typed_field(name: str, data_type: str) -> Column:
-    text = field(name)
-    if data_type == "string":
-        return text
-    # Spreadsheets and pandas write the whole numbers of a column with blanks as 2.0.
-    value = (F.regexp_replace(text, r"\.0$", "") if data_type.endswith("int") else text).try_cast(data_type)
-    return F.coalesce(value, F.when(text.isNotNull(), _fail(f"{name} is not a valid {data_type}")))
-
-
-def _fail(problem: str) -> Column:
-    return F.raise_error(F.format_string("%s, record %d: %s", "file", "record_no", F.lit(problem)))
-
-
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Reassemble records from lines that were read in independent splits.
-
-    A line starts a record if the file holds an even number of quotes before it. Each split counts its
-    quotes and its record starts under either parity; running totals over the splits then settle both.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    in_split = Window.partitionBy("file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumns({"quotes": quotes, "filled": ~F.col("value").isin("", "\r")})
-    lines = materialise(lines.withColumn("parity", (F.sum("quotes").over(in_split) - F.col("quotes")) % 2))
-
-    in_file = Window.partitionBy("file").orderBy("split")
-    starts = F.array(*(F.count_if(F.col("filled") & (F.col("parity") == parity)) for parity in (0, 1)))
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.sum("quotes").alias("quotes"), starts.alias("starts"))
-        .withColumn("entry_parity", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2)
-        .withColumn("starts", F.get("starts", F.col("entry_parity").cast("int")))
-        .withColumn("starts_before", F.sum("starts").over(in_file) - F.col("starts"))
-        .select("file", "split", "entry_parity", "starts_before")
-    )
-
-    continues = F.col("parity") != F.col("entry_parity")
-    joined_lines = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"], "\n")
-    records = materialise(
-        lines.join(splits, ["file", "split"])
-        .where(F.col("filled") | continues)
-        .withColumn("record_no", F.col("starts_before") + F.count_if(~continues).over(in_split) - 1)
-        .groupBy("file", "record_no")
-        .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
-    )
-    is_header = F.col("record_no") == 0
-    headers = materialise(records.where(is_header).select("file", _column_names(F.col("record")).alias("header")))
-    named = join_lookup(records.where(~is_header), headers, ["file"], spread_by="record_no")
-    return named.select("file", "header", F.inline(F.array(_parsed(F.col("record"), F.col("record_no")))))
-
-
 def _parsed(record: Column, record_no: Column) -> Column:
     """Always unpacked by a generator, so that later filters reuse the fields rather than split again."""
     return F.struct(record_no.alias("record_no"), record.alias("record"), _fields(record).alias("fields"))
@@ -159,10 +59,6 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1), _unquote)
 
 
-def _column_names(header: Column) -> Column:
-    return _fields(F.replace(header, F.lit(_BYTE_ORDER_MARK)))
-
-
 def _unquote(raw: Column) -> Column:
     inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw.isin("", '""'), None).when(raw.startswith('"') & raw.endswith('"'), inner).otherwise(raw)

@@ -10,7 +10,7 @@ from queuelens.errors import InputError
 from queuelens.policy import GOLD_SETS, STANDARD_CATEGORIES, STANDARD_CHANNELS, Category, Channel, NoteRule
 from queuelens.scaling.bounds import collect_small
 from queuelens.sources import files, schemas
-from queuelens.sources.csv_records import read_csv_table
+from queuelens.sources.csv_tables import read_csv_table
 from queuelens.sources.schemas import Schema, check_schema, ddl
 
 
@@ -39,17 +39,15 @@ class Tables:
         return next((path for path in candidates if files.exists(self.spark, path)), None)
 
     def read(self, name: str, schema: Schema, required: Iterable[str] | None = None) -> DataFrame:
-        """A table's declared columns. Parquet is opened without looking at its schema; what it lacks is null."""
-        path = self._path(name)
-        if path.endswith(".csv"):
-            return read_csv_table(self.spark, path, schema, required or schema)
-        return self.spark.read.schema(ddl(schema)).parquet(path)
+        """Those of a table's declared columns that it has; it must have the ``required`` ones, by default all."""
+        table = self.read_checked(name, schema, required)
+        return table.select(*(column for column in schema if column in table.columns))
 
     def read_checked(self, name: str, schema: Schema, required: Iterable[str] | None = None) -> DataFrame:
         """All of a table's columns, unknown ones included, after checking the declared ones."""
         path = self._path(name)
         if path.endswith(".csv"):
-            return self.read(name, schema, required)
+            return read_csv_table(self.spark, path, schema, required or schema)
         return check_schema(self.spark.read.parquet(path), schema, required or schema, path)
 
     def reopen_policy(self) -> None:
