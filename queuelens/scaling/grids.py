@@ -11,12 +11,19 @@ def fill_grid(
 ) -> DataFrame:
     """Give every ``series`` a row for every observed value of ``axis``, with missing counts as 0.
 
-    ``cells`` is an aggregate with one row per key. The axis is a calendar or a list of tags, so it fits
-    in an array, and the aggregate is read once. Each value of ``within`` is a grid of its own.
+    ``cells`` is an aggregate with one row per key, and is read once. The axis is dealt by hash into a strip per shuffle
+    partition, and a task fills one strip. Each value of ``within`` is a grid of its own.
     """
-    points = F.map_from_entries(F.collect_list(F.struct(axis, F.struct(*counts))))
-    lines = cells.groupBy(*within, series).agg(points.alias("points"))
-    observed = F.collect_list(F.map_keys("points")).over(Window.partitionBy(*within))
+    strips = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_strip = F.pmod(F.xxhash64(axis), F.lit(strips)).cast("int")
+    # A series' first cell announces it in every strip.
+    is_first = F.row_number().over(Window.partitionBy(*within, series).orderBy(axis)) == 1
+    reached = F.when(is_first, F.sequence(F.lit(0), F.lit(strips - 1))).otherwise(F.array(own_strip))
+    dealt = cells.withColumn("strip", reached).withColumn("strip", F.explode("strip"))
+
+    points = F.collect_list(F.when(F.col("strip") == own_strip, F.struct(axis, F.struct(*counts))))
+    lines = dealt.groupBy(*within, series, "strip").agg(F.map_from_entries(points).alias("points"))
+    observed = F.collect_set(F.map_keys("points")).over(Window.partitionBy(*within, "strip"))
     grid = lines.withColumn("observed", F.array_distinct(F.flatten(observed)))
     point = F.try_element_at("points", F.col(axis))
     return grid.withColumn(axis, F.explode("observed")).select(

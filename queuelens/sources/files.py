@@ -29,6 +29,14 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(target)
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder another extension."""
+    file_system, target = _locate(spark, folder)
+    for path in (status.getPath() for status in file_system.listStatus(target)):
+        if path.getName().endswith(old):
+            file_system.rename(path, _locate(spark, path.toString().removesuffix(old) + new)[1])
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that this application named and made."""
     file_system, target = _locate(spark, path)

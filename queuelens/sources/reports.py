@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuelens.scaling.bounds import collect_small
+from queuelens.scaling.bounds import collect_small, is_small
+from queuelens.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +35,30 @@ def announce(report: DataFrame, path: str, *order: Column | str) -> None:
 def write_matrix(counts: DataFrame, path: str, rows: str, columns: str) -> None:
     """Write ticket counts wide: a line per observed value of ``rows`` and a column per one of ``columns``.
 
-    The header is written as a line of data, since observed values may differ only in case and Spark
-    would take such column names for duplicates.
+    Lines are put together as text on the executors, so there may be any number of values, however alike. A large matrix
+    is written as several files that continue each other in name order.
     """
-    cells = counts.dropna(subset=[rows, columns])
-    names = sorted(row[0] for row in collect_small(cells.select(columns).distinct(), f"values of {columns}"))
-    placed = cells.withColumn("_place", F.array_position(F.lit(names).cast("array<string>"), F.col(columns)))
-    sums = (F.expr(f"string(sum(if(_place = {place}, tickets, 0)))") for place in range(1, len(names) + 1))
-    body = placed.groupBy(rows).agg(*sums, F.lit(True).alias("_is_body"))
-    header = counts.sparkSession.range(1, numPartitions=1).select(*map(F.lit, [rows, *names, False]))
-    lines = body.union(header).coalesce(1).sortWithinPartitions("_is_body", rows).drop("_is_body")
-    lines.write.csv(path, mode="overwrite", **{**CSV_OPTIONS, "header": False})
+    cells = counts.dropna(subset=[rows, columns]).groupBy(rows, columns).sum("tickets").toDF("row", "name", "tickets")
+    # This window holds the header line, and nothing more.
+    header_order = Window.orderBy("name")
+    placed = {"place": F.row_number().over(header_order), "width": F.count("*").over(Window.partitionBy())}
+    names = cells.select("name").distinct()
+    filled = cells.join(names.withColumns(placed), "name").groupBy("row", "width")
+    filled = filled.agg(F.sort_array(F.collect_list(F.struct("place", "tickets"))).alias("cells"))
+
+    def after_zeros(cell: Column, index: Column) -> Column:
+        gap = cell["place"] - F.coalesce(F.get("cells", index - 1)["place"], F.lit(0)) - 1
+        return F.concat(F.repeat(F.lit(",0"), gap), F.lit(","), cell["tickets"].cast("string"))
+
+    last_zeros = F.repeat(F.lit(",0"), (F.col("width") - F.element_at("cells", -1)["place"]).cast("int"))
+    line = F.concat(_quoted(F.col("row")), F.array_join(F.transform("cells", after_zeros), ""), last_zeros)
+    titles = F.concat_ws(",", F.lit(rows), F.transform(F.sort_array(F.collect_list("name")), _quoted))
+    lines = filled.select("row", line.alias("line")).union(names.select(F.lit(None), titles))
+    ordered = lines.coalesce(1).sortWithinPartitions("row") if is_small(counts) else lines.orderBy("row")
+    ordered.select("line").write.mode("overwrite").text(path)
+    files.change_extension(counts.sparkSession, path, ".txt", ".csv")
+
+
+def _quoted(value: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(r'[,"\r\n]'), in_quotes).otherwise(value)

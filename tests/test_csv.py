@@ -6,13 +6,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from queuelens.errors import InputError
-from queuelens.plans.ingest import ingest_roster
+from queuelens.plans.ingest import export_quarantine, ingest_roster, ingest_ticket_exports
+from queuelens.plans.queues import tag_crosstab
+from queuelens.plans.teams import monthly_volume_tables
 from queuelens.plans.triage import clean_tickets
 from queuelens.sources import schemas
-from queuelens.sources.csv_records import WHOLE_FILE_BYTES, field, read_records
+from queuelens.sources.csv_records import field, read_records
+from queuelens.sources.csv_tables import read_csv_table
 from queuelens.sources.reports import write_matrix, write_report
 from tests.awkward_desk import HOSTILE_TEXTS
-from tests.support import at, by_key, read_report
+from tests.support import at, by_key, cached, read_report, ticket, write_tables
 
 ROSTER_CSV = """\ufeffteam,agent_id,tier,site,shift,to_date,from_date
 Billing,A,01," Lakeside, east ",night,2025-03-31,2025-01-01
@@ -23,8 +26,7 @@ Billing,B,1,,,,
 """
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 100], ids=["whole files", "split files"])
-def test_records_survive_a_trip_through_csv(spark, spark_config, tmp_path, whole_file_bytes):
+def test_records_survive_a_trip_through_csv(spark, spark_config, tmp_path):
     spark_config({"spark.sql.files.maxPartitionBytes": 1500})
     rng, expected = random.Random(8), {}
     for name, line_end, count in [("unix", "\n", 150), ("windows", "\r\n", 150), ("tiny", "\n", 1)]:
@@ -38,9 +40,32 @@ def test_records_survive_a_trip_through_csv(spark, spark_config, tmp_path, whole
                 file.write(rng.choice(["", "", line_end]))
                 expected[f"{name} {record_no}"] = (record_no, a or None, b or None)
 
-    records = read_records(spark, str(tmp_path), whole_file_bytes)
+    records = read_records(spark, str(tmp_path))
     named = records.withColumns({name: field(name) for name in ("id", "a", "b")})
     assert by_key(named, "id", "record_no", "a", "b") == expected
+    table = read_csv_table(spark, str(tmp_path), {"ingest_seq": "bigint"}, ["id", "a", "b"])
+    before = {"tiny": 0, "unix": 1, "windows": 151}
+    assert by_key(table, "id", "ingest_seq", "a", "b") == {
+        key: (before[key.split()[0]] + record_no, a, b) for key, (record_no, a, b) in expected.items()
+    }
+
+
+@pytest.mark.parametrize("count", [100, 20_000], ids=["small", "over 16 MiB"])
+def test_a_stray_quote_is_text_in_files_of_any_size(spark, tmp_path, count):
+    lines = (f'{number},my 5" speaker' if number % 50 == 3 else f"{number},{'x' * 900}" for number in range(count))
+    (tmp_path / "inches.csv").write_text("\n".join(["id,text", *lines]))
+    table = read_csv_table(spark, str(tmp_path), {"text": "string"}, ["text"])
+    for texts in (table, read_records(spark, str(tmp_path)).select(field("text").alias("text"))):
+        assert dict(texts.groupBy("text").count().collect()) == {'my 5" speaker': count / 50, "x" * 900: count * 0.98}
+
+
+def test_each_exported_record_is_either_loaded_or_quarantined(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    text = 'ticket_id,customer_message\nA,my 5" speaker\nB,"two\nlines"\nC,7",and 9"\n,no id\nE,"never closed\nF,last'
+    data = write_tables(tmp_path, ticket_exports=[{"export_id": 1, "file_name": "f", "csv_text": text}])
+    loaded = by_key(ingest_ticket_exports(spark, data), "record_no", "customer_message")
+    assert loaded == {1: 'my 5" speaker', 2: "two\nlines", 5: '"never closed', 6: "last"}
+    assert by_key(export_quarantine(spark, data), "record_no", "reason") == {3: "field_count", 4: "missing_id"}
 
 
 def test_a_huge_field_is_read_whole(spark, tmp_path):
@@ -107,3 +132,22 @@ def test_a_matrix_has_a_column_per_value_however_alike_the_values_are(spark, tmp
         ["2025-01", "2", "0", "2"],
         ["2025-02", "0", "4", "0"],
     ]
+
+
+def test_wide_reports_take_any_number_of_tags(spark, tmp_path):
+    tags = [f'tag "{number:05}",' for number in range(10_050)]
+    tickets = [ticket(tag, f"2025-0{1 + place % 2}-10", category=tag) for place, tag in enumerate(tags)]
+    data = write_tables(tmp_path, tickets=tickets, label_cache=[cached(tag, "Other") for tag in tags[2:]], agents=[])
+
+    volumes = monthly_volume_tables(spark, data, tmp_path / "out").where("dimension = 'category'")
+    crosstab = tag_crosstab(spark, data, tmp_path / "out")
+
+    assert read_report(tmp_path / "out/reports/monthly_by_category") == [
+        ["month", *tags],
+        ["2025-01", *"10" * 5025],
+        ["2025-02", *"01" * 5025],
+    ]
+    lines = read_report(tmp_path / "out/reports/tag_crosstab")
+    assert lines[2:] == [[tags[1], *"001"], *([tag, *"100"] for tag in tags[2:])]
+    assert dict(volumes.groupBy("tickets").count().collect()) == {0: len(tags), 1: len(tags)}
+    assert dict(crosstab.groupBy("tickets").count().collect()) == {0: 2 * len(tags), 1: len(tags)}
