@@ -9,7 +9,7 @@ _AT_LEAST_ONE = (
     "message_chars",
     "tickets_per_request",
     "max_attempts",
-    "concurrent_requests",
+    "max_unanswered_requests",
     "requests_between_saves",
     "trial_window_days",
     "recent_months",
@@ -30,13 +30,19 @@ class Settings:
     message_chars: int = 600
     tickets_per_request: int = 10
     max_attempts: int = 6
-    pause_seconds: float = 2.0
     backoff_seconds: int = 15
-    concurrent_requests: int = 1
-    requests_between_saves: int = 20
     retry_invalid_labels: bool = False
 
-    # The hosted model's chat-completions endpoint. Without one, an offline keyword model answers.
+    # The rate limit: each of `concurrent_requests` tasks pauses after every request. 0 tasks means one if there is
+    # a pause, else one per core. Answers are saved at about these intervals, whichever is shorter for a task, and
+    # the run stops once so many requests in a row have got no reply.
+    pause_seconds: float = 2.0
+    concurrent_requests: int = 0
+    seconds_between_saves: int = 120
+    requests_between_saves: int = 10_000
+    max_unanswered_requests: int = 3
+
+    # The hosted model's chat-completions endpoint, used when a job is given no other model.
     model_url: str = ""
     model_name: str = ""
 
@@ -47,6 +53,9 @@ class Settings:
     dev_seed: int = 42
     held_out_size: int = 50
     held_out_seed: int = 7
+
+    # Trying a prompt. The held-out set is for the final check only.
+    gold_set: str = "dev"
     top_mistakes: int = 8
 
     # Classifier. The fit minimises loss_weight * summed cross-entropy + half the squared coefficients and
@@ -56,8 +65,8 @@ class Settings:
     min_fragment_tickets: int = 3
     loss_weight: float = 5.0
     max_iterations: int = 2000
-    fit_tolerance: float = 0.008
-    broadcast_terms: int = 2_000_000
+    fit_tolerance: float = 0.0001
+    broadcast_terms: int = 500_000
     label_budgets: tuple[int, ...] = (600, 1500)
 
     # Routing audit. With `require_owner`, a ticket that no team owns is an error rather than left out.
