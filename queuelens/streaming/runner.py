@@ -1,12 +1,17 @@
 """Reading a table as a stream, and running a stream from its checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from queuelens.errors import InputError
 from queuelens.session import unless_configured
 from queuelens.settings import DEFAULTS, Settings
-from queuelens.sources.schemas import Schema, ddl
+from queuelens.sources import files
+from queuelens.sources.schemas import Schema, check_schema, ddl
+from queuelens.sources.scratch import scratch_scope
+from queuelens.streaming.arrivals import OUT_OF_ORDER
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -22,9 +27,19 @@ _ANY_AGE = "36500d"
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, schema: Schema, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: Schema,
+    settings: Settings = DEFAULTS,
+    required: Iterable[str] | None = None,
 ) -> DataFrame:
-    """The Parquet files of a table, oldest first, as they are added."""
+    """The Parquet files of a table, oldest first, as they are added. Its folder may still be empty."""
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise InputError(f"A stream follows Parquet files, but there is no {path}")
+    if spark.read.schema(ddl(schema)).parquet(path).inputFiles():
+        check_schema(spark.read.parquet(path), schema, required or schema, path)
     reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", _ANY_AGE)
     if settings.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
@@ -35,16 +50,29 @@ def read_stream(
 def run_stream(stream: DataFrame, handle_batch: BatchHandler, checkpoint: str, settings: Settings = DEFAULTS) -> None:
     """Process what has arrived since the checkpoint and return, or keep polling if ``poll_seconds`` is set.
 
-    After a stop, the batch in flight is handed over again with the same rows and number.
+    After a stop, the batch in flight is handed over again with the same rows and number. Scratch tables last as long
+    as the batch that made them.
     """
+
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle_batch(rows, batch)
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if settings.poll_seconds:
         writer = writer.trigger(processingTime=f"{settings.poll_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
     with unless_configured(stream.sparkSession, _STATE_STORE):
-        query = writer.foreachBatch(handle_batch).start()
+        query = writer.foreachBatch(handle_and_tidy).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException as error:
+        if OUT_OF_ORDER not in str(error):
+            raise
+        raise InputError(
+            f"A ticket {OUT_OF_ORDER}. Files are read by modification time, which must follow ingest_seq. "
+            "Start again in a new output folder with files_per_batch=0, which reads all present files at once."
+        ) from error
     finally:
         query.stop()
