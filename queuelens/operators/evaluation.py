@@ -9,15 +9,18 @@ from queuelens.functions.notes import match_note
 from queuelens.functions.numbers import percent, ratio, total_if, wilson_interval
 from queuelens.policy import INVALID, NoteRule
 from queuelens.scaling.bounds import collect_small
+from queuelens.scaling.joins import join_lookup
 
 
 def prompt_predictions(gold: DataFrame, cache: DataFrame) -> DataFrame:
     """Each gold row under each cached prompt version, with the model's label ``llm`` and ``uncached``."""
     versions = [row[0] for row in collect_small(cache.select("prompt_version").distinct(), "prompt versions")]
-    asked = gold.withColumn("prompt_version", F.explode(F.lit(versions).cast("array<string>")))
-    answered = asked.join(cache, ["ticket_id", "prompt_version"], "left")
-    prediction = {"llm": F.coalesce("label", F.lit(INVALID)), "uncached": F.isnull("label")}
-    return answered.withColumns(prediction).drop("label")
+    entries = F.collect_set(F.struct("prompt_version", "label"))
+    by_ticket = cache.groupBy("ticket_id").agg(F.map_from_entries(entries).alias("labels"))
+    answered = join_lookup(gold, by_ticket, ["ticket_id"])
+    asked = answered.withColumn("prompt_version", F.explode(F.lit(versions).cast("array<string>")))
+    label = F.try_element_at("labels", F.col("prompt_version"))
+    return asked.withColumns({"llm": F.coalesce(label, F.lit(INVALID)), "uncached": label.isNull()}).drop("labels")
 
 
 def prompt_scores(predictions: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -40,16 +43,17 @@ def mistakes(predictions: DataFrame) -> DataFrame:
     return wrong.select("prompt_version", "gold_set", "ticket_id", "customer_message", "gold_label", "llm")
 
 
-def top_confusions(wrong: DataFrame, top: int) -> DataFrame:
-    """The ``top`` most common kinds of mistake per prompt version and gold set, ties by label."""
+def ranked_confusions(wrong: DataFrame) -> DataFrame:
+    """Every kind of mistake per prompt version and gold set with its ``place`` by frequency, ties by label."""
     ranking = Window.partitionBy("prompt_version", "gold_set").orderBy(F.desc("mistakes"), "gold_label", "llm")
-    return (
-        wrong.groupBy("prompt_version", "gold_set", "gold_label", "llm")
-        .agg(F.count("*").alias("mistakes"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= top)
-        .select("prompt_version", "gold_set", "place", "gold_label", "llm", "mistakes")
-    )
+    kinds = wrong.groupBy("prompt_version", "gold_set", "gold_label", "llm").agg(F.count("*").alias("mistakes"))
+    place = F.row_number().over(ranking).alias("place")
+    return kinds.select("prompt_version", "gold_set", place, "gold_label", "llm", "mistakes")
+
+
+def top_confusions(wrong: DataFrame, top: int) -> DataFrame:
+    """The ``top`` most common kinds of mistake per prompt version and gold set."""
+    return ranked_confusions(wrong).where(F.col("place") <= top)
 
 
 def accuracy_intervals(gold: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -10,17 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.scaling.bounds import is_small
+from queuelens.sources.scratch import materialise
 
 _SALTS = 4096
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | None = None) -> DataFrame:
     """Left-join a table with one row per key: broadcast if its size allows, else salted.
 
-    The salted join reads ``rows`` twice.
+    The salted join reads ``rows`` twice. Without ``spread_by``, for rows that may be exact copies, it first numbers and
+    stores them.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
+    if spread_by is None:
+        numbered = materialise(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        return join_lookup(numbered, lookup, keys, "_copy").drop("_copy")
     salted = _add_salt(rows, spread_by)
     wanted = salted.groupBy(*keys).agg(_salts()).join(lookup, list(keys))
     return salted.join(_copy_to_salts(wanted), [*keys, "_salt"], "left").drop("_salt")
