@@ -14,15 +14,20 @@ NO_ACCESS = "No access to the model"
 def send_in_turn(requests: Iterable[dict], model: Model, system_prompt: str, settings: Settings) -> Iterator[dict]:
     """Yield a log entry per call, pausing after each request.
 
-    If access is refused, the last entry says so and names no tickets. The task still succeeds, so the answers that it
-    has already paid for are kept.
+    If access is refused, or request after request gets no reply, the last entry says so and names no tickets. The task
+    still succeeds, so the answers that it has already paid for are kept.
     """
+    unanswered = 0
     for request in requests:
         try:
+            unanswered += 1
             for attempt in _attempts(model, system_prompt, request["payload"], settings):
+                unanswered = unanswered if "failure" in attempt else 0
                 yield request | attempt
+            if unanswered >= settings.max_unanswered_requests:
+                raise PermissionError(f"{unanswered} requests in a row failed, the last with {attempt['failure']}")
         except PermissionError as error:
-            refusal = {"attempt": settings.max_attempts, "sent_at": datetime.now(), "failure": f"{NO_ACCESS}: {error}"}
+            refusal = {"attempt": 0, "sent_at": datetime.now(), "failure": f"{NO_ACCESS}: {error}"}
             yield request | refusal | {"ticket_ids": []}
             return
         time.sleep(settings.pause_seconds)

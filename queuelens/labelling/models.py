@@ -1,7 +1,8 @@
 """Clients for the labelling model. Any picklable ``(system_prompt, payload) -> Reply`` will do.
 
 A client raises ``PermissionError`` if it has no access to the model, which stops the job rather than cache every ticket
-as unanswered. Any other exception counts as a failed attempt and is retried.
+as unanswered. Any other exception counts as a failed attempt and is retried, and stops the job only if it ends every
+attempt of several requests in a row.
 """
 
 import json

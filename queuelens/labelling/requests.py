@@ -1,7 +1,8 @@
 """What still has to be sent to the language model, and the requests that carry it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,20 @@ def build_requests(messages: DataFrame, tickets_per_request: int) -> DataFrame:
     return batches.select("request_no", F.col("items.id").alias("ticket_ids"), F.to_json("items").alias("payload"))
 
 
+def batch_in_place(messages: DataFrame, tickets_per_request: int) -> DataFrame:
+    """Like ``build_requests`` without a shuffle: unnumbered, and in order of arrival only within each partition."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = [*range(0, len(batch), tickets_per_request), len(batch)]
+            items = pa.StructArray.from_arrays(batch.columns, ["id", "text"])
+            yield pa.record_batch({"items": pa.ListArray.from_arrays(offsets, items)})
+
+    in_order = messages.sortWithinPartitions("ingest_seq", "ticket_id").select("ticket_id", "text")
+    batches = in_order.mapInArrow(cut, "items array<struct<id:string,text:string>>")
+    return batches.select(F.col("items.id").alias("ticket_ids"), F.to_json("items").alias("payload"))
+
+
 def backlog(tickets: DataFrame, cache: DataFrame, versions: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """Per prompt version and month: tickets with a valid cached label, with an invalid one and with none."""
     states = F.sort_array(F.collect_list(F.struct("prompt_version", F.col("label").isin(*labels))))

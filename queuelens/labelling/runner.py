@@ -1,8 +1,9 @@
 """Sending cache misses to the model from the executors, in waves that are saved as they finish."""
 
 import logging
-from collections.abc import Iterator
-from itertools import islice
+import time
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,21 +12,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from queuelens.errors import InputError
+from queuelens.functions.lookups import look_up
 from queuelens.labelling.attempts import NO_ACCESS, send_in_turn
 from queuelens.labelling.models import Model
-from queuelens.labelling.requests import build_requests
+from queuelens.labelling.requests import batch_in_place
 from queuelens.labelling.store import LabelStore
 from queuelens.operators.calls import latest_answers
 from queuelens.operators.ownership import only_valid
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources import schemas
-from queuelens.sources.scratch import materialise
+from queuelens.sources.scratch import materialise, release
 
 log = logging.getLogger(__name__)
 
 _ATTEMPT_COLUMNS = ("attempt", "sent_at", "ticket_ids", "reply_text", "failure", "token_usage")
 _ATTEMPT = {"request_no": "bigint", **{name: schemas.MODEL_CALLS[name] for name in _ATTEMPT_COLUMNS}}
 _ATTEMPTS_PER_BATCH = 1000
+_FIRST_WAVE_PER_LANE = 20
 
 
 def label_misses(
@@ -33,45 +36,80 @@ def label_misses(
 ) -> None:
     """Ask the model about the prepared messages that the store has no label for, and save its answers.
 
-    Each of ``concurrent_requests`` tasks sends ``requests_between_saves`` requests per wave. A stop, or a lost
-    executor, therefore repeats at most the requests of the wave in flight.
+    A short first wave times the model, and later ones are sized to last ``seconds_between_saves``. A stop, or a lost
+    executor, repeats at most the requests of the wave in flight.
     """
-    last_request, last_call = store.last_ids()
-    if last_call:
-        # An earlier run may have stopped between logging a wave and caching its labels.
-        store.upsert(latest_answers(store.calls(), store.labels))
-
-    wave_size = settings.concurrent_requests * settings.requests_between_saves
-    requests = _requests_by_wave(_misses(messages, store, settings), settings.tickets_per_request, wave_size)
-    request_count = requests.count()
+    last_request = last_call = 0
+    if (calls := store.last_wave()) is not None:
+        # An earlier run may have stopped between logging its last wave and caching the labels.
+        store.upsert(_answers(calls, store, settings)[0])
+        last_request, last_call = calls.agg(F.max("request_id"), F.max("call_id")).first()
     ids = {
-        "call_id": last_call + (F.col("request_no") - 1) * settings.max_attempts + F.col("attempt"),
+        "call_id": last_call + (F.col("request_no") - 1) * (settings.max_attempts + 1) + F.col("attempt") + 1,
         "request_id": last_request + F.col("request_no"),
         "prompt_version": F.lit(settings.prompt_version),
     }
-    for wave, sent_before in enumerate(range(0, request_count, wave_size)):
-        attempts = _send(requests.where(F.col("wave") == wave), model, system_prompt, settings)
-        calls = store.log_calls(attempts.withColumns(ids), first_request_id=last_request + sent_before + 1)
-        store.add(latest_answers(calls, store.labels))
-        if refusal := calls.where(F.col("failure").startswith(NO_ACCESS)).select("failure").first():
-            raise InputError(refusal.failure)
-        log.info("Saved the answers to %d of %d requests", min(sent_before + wave_size, request_count), request_count)
-
-
-def _misses(messages: DataFrame, store: LabelStore, settings: Settings) -> DataFrame:
-    cached = store.cached(settings.prompt_version)
-    settled = only_valid(cached, store.labels) if settings.retry_invalid_labels else cached
-    return messages.join(settled, "ticket_id", "left_anti")
-
 
-def _requests_by_wave(misses: DataFrame, tickets_per_request: int, wave_size: int) -> DataFrame:
-    """Stored with a folder per wave, so that a wave reads only its own requests."""
-    wave = F.floor((F.col("request_no") - 1) / wave_size)
-    requests = build_requests(misses, tickets_per_request).withColumn("wave", wave)
-    return materialise(requests.hint("rebalance", "wave"), "wave")
+    misses = cache_misses(messages, store.cached(settings.prompt_version), store.labels, settings)
+    queue = _Queue(batch_in_place(misses, settings.tickets_per_request))
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    lanes = settings.concurrent_requests or (1 if settings.pause_seconds else cores)
+    sent, per_lane = 0, _FIRST_WAVE_PER_LANE
+    while sent < queue.size:
+        started = time.monotonic()
+        count = min(lanes * min(per_lane, settings.requests_between_saves), queue.size - sent)
+        attempts = _send(queue.between(sent, sent + count), min(lanes, count), model, system_prompt, settings)
+        calls = store.log_calls(attempts.withColumns(ids), first_request_id=last_request + sent + 1)
+        answers, refusal = _answers(calls, store, settings)
+        store.add(answers)
+        if refusal:
+            raise InputError(refusal)
+        sent += count
+        per_lane = max(1, int(settings.seconds_between_saves * count / lanes / (time.monotonic() - started)))
+        log.info("Saved the answers to %d of %d requests", sent, queue.size)
+    release(queue.table)
+
+
+def cache_misses(messages: DataFrame, cached: DataFrame, labels: Sequence[str], settings: Settings) -> DataFrame:
+    """The messages that would be sent, given the prompt version's ``cached`` labels."""
+    settled = only_valid(cached, labels) if settings.retry_invalid_labels else cached
+    return messages.join(settled, "ticket_id", "left_anti")
 
 
-def _send(requests: DataFrame, model: Model, system_prompt: str, settings: Settings) -> DataFrame:
+class _Queue:
+    """Requests stored with a folder per partition and numbered through them, so that a wave reads only its own."""
+
+    def __init__(self, requests: DataFrame):
+        placed = {"part": F.spark_partition_id().cast("string"), "place": F.monotonically_increasing_id()}
+        self.table = materialise(requests.withColumns(placed), "part")
+        self._parts = sorted(self.table.groupBy("part").agg(F.min("place"), F.count("*")).collect())
+        *self._starts, self.size = accumulate((count for _, _, count in self._parts), initial=0)
+
+    def between(self, after: int, last: int) -> DataFrame:
+        shifts = {
+            part: start + 1 - first_place
+            for (part, first_place, count), start in zip(self._parts, self._starts)
+            if after < start + count and start < last
+        }
+        requests = self.table.where(F.col("part").isin(*shifts))
+        numbered = requests.withColumn("request_no", F.col("place") + look_up("part", shifts, "bigint"))
+        return numbered.where(F.col("request_no").between(after + 1, last))
+
+
+def _answers(calls: DataFrame, store: LabelStore, settings: Settings) -> tuple[DataFrame, str | None]:
+    """A wave's labels, and why the run must stop, if it must. Tickets without a reply then stay unlabelled."""
+    refusal, failure, replies, requests = calls.agg(
+        F.max(F.when(F.col("failure").startswith(NO_ACCESS), F.col("failure"))),
+        F.max("failure"),
+        F.count_if(F.isnull("failure")),
+        F.count_if(F.col("attempt") == 1),
+    ).first()
+    if not refusal and not replies and requests >= settings.max_unanswered_requests:
+        refusal = f"{NO_ACCESS}: {requests} requests in a row failed, one with {failure}"
+    return latest_answers(calls.where(F.isnull("failure")) if refusal else calls, store.labels), refusal
+
+
+def _send(requests: DataFrame, lanes: int, model: Model, system_prompt: str, settings: Settings) -> DataFrame:
     """One row per attempt. Evaluating the result makes paid calls, so it must be written exactly once."""
     schema = StructType.fromDDL(schemas.ddl(_ATTEMPT))
     arrow_schema = to_arrow_schema(schema)
@@ -82,6 +120,5 @@ def _send(requests: DataFrame, model: Model, system_prompt: str, settings: Setti
         while rows := list(islice(attempts, _ATTEMPTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    lanes = settings.concurrent_requests
     in_lanes = requests.repartitionById(lanes, (F.col("request_no") % lanes).cast("int"))
     return in_lanes.select("request_no", "ticket_ids", "payload").mapInArrow(send, schema)

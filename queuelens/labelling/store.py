@@ -72,11 +72,11 @@ class LabelStore:
         """Every call that a labelling run on this store has made."""
         return read_or_empty(self._spark, self._calls, schemas.MODEL_CALLS)
 
-    def last_ids(self) -> tuple[int, int]:
-        """The highest request id and call id in the log, or zeros if it is empty."""
-        if not files.exists(self._spark, self._calls):
-            return 0, 0
-        return self.calls().agg(F.max("request_id"), F.max("call_id")).fillna(0).first()
+    def last_wave(self) -> DataFrame | None:
+        """The calls of the latest wave that was logged in full, if any was."""
+        markers = files.matching(self._spark, f"{self._calls}/wave=*/_SUCCESS")
+        waves = [int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers]
+        return read_or_empty(self._spark, f"{self._calls}/wave={max(waves)}", schemas.MODEL_CALLS) if waves else None
 
     def log_calls(self, calls: DataFrame, first_request_id: int) -> DataFrame:
         """Store a wave of calls and return them as read back, so that no later step repeats them."""

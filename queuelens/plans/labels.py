@@ -1,26 +1,19 @@
 """Jobs that buy labels from a language model, and that keep its cache and its bill in order."""
 
-import logging
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.errors import InputError
 from queuelens.functions.text import one_line
-from queuelens.labelling.models import HostedModel, KeywordModel, Model
+from queuelens.labelling.models import HostedModel, Model
 from queuelens.labelling.requests import backlog, build_requests, fill_prompt
-from queuelens.labelling.runner import label_misses
+from queuelens.labelling.runner import cache_misses, label_misses
 from queuelens.operators import calls
 from queuelens.operators.ownership import labels_of_version
 from queuelens.operators.sampling import add_sample_rank
 from queuelens.plans.desk import Desk
 from queuelens.settings import DEFAULTS, Settings
 
-log = logging.getLogger(__name__)
-
-_OFFLINE_REQUESTS_BETWEEN_SAVES = 10_000
-
 
 def prepare_messages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the text that the model and the classifier see of each ticket, and whether it was shortened."""
@@ -60,13 +53,12 @@ def label_with_cache(
 ) -> DataFrame:
     """Label every ticket through ``model``, paying only for cache misses and resuming after a stop.
 
-    Without a model, the note rules answer offline. ``from_cache`` tells whether the input's cache had the label.
+    ``from_cache`` tells whether the input's cache had the label.
     """
     desk = Desk(spark, data_dir, settings, output_dir)
     labels = buy_labels(desk, desk.with_text(desk.kept), desk.label_cache, model)
-    given = labels_of_version(desk.label_cache, settings.prompt_version).select("ticket_id", F.lit(True).alias("hit"))
-    labelled = desk.kept.select("ticket_id").join(labels, "ticket_id").join(given, "ticket_id", "left")
-    return labelled.select("ticket_id", "label", F.isnotnull("hit").alias("from_cache"))
+    labelled = desk.kept.select("ticket_id").join(labels, "ticket_id")
+    return mark_cache_hits(labelled, desk.label_cache, settings.prompt_version)
 
 
 def label_with_hosted_model(
@@ -120,32 +112,28 @@ def label_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def buy_labels(desk: Desk, messages: DataFrame, known: DataFrame, model: Model | None) -> DataFrame:
     """Get a label for each of the prepared messages into the store, and return the prompt version's stored labels.
 
-    The cache entries ``known`` are saved first, so the store alone is enough for later runs.
+    The cache entries ``known`` are saved first, so the store alone is enough for later runs. The model is the caller's,
+    else the hosted one in the settings. If there is none and a label is missing, nothing is saved.
     """
-    system_prompt = _system_prompt(desk)
-    model, settings = _choose_model(desk, model)
-    desk.store.upsert(known.where(F.col("prompt_version") == settings.prompt_version))
-    label_misses(messages, model, system_prompt, desk.store, settings)
-    desk.store.write_ledger(desk.prompts)
-    return desk.store.cached(settings.prompt_version)
-
-
-def _choose_model(desk: Desk, supplied: Model | None) -> tuple[Model, Settings]:
-    """The caller's model, else the hosted one in the settings, else the offline one, which needs no rate limits."""
-    settings = desk.settings
-    if supplied is not None:
-        return supplied, settings
-    if settings.model_url:
-        return HostedModel(settings.model_url, settings.model_name), settings
-    log.warning("No model is set, so the note rules label uncached tickets in %s", desk.output_dir)
-    unthrottled = replace(
-        settings,
-        pause_seconds=0,
-        backoff_seconds=0,
-        concurrent_requests=desk.spark.sparkContext.defaultParallelism,
-        requests_between_saves=_OFFLINE_REQUESTS_BETWEEN_SAVES,
-    )
-    return KeywordModel(desk.note_rules), unthrottled
+    settings, store, system_prompt = desk.settings, desk.store, _system_prompt(desk)
+    known = known.where(F.col("prompt_version") == settings.prompt_version)
+    if model is None and settings.model_url:
+        model = HostedModel(settings.model_url, settings.model_name)
+    if model is None:
+        at_hand = labels_of_version(store.merged_with(known), settings.prompt_version)
+        if not cache_misses(messages, at_hand, desk.labels, settings).isEmpty():
+            raise InputError("Some tickets have no cached label; pass a model, or set model_url and model_name.")
+    store.upsert(known)
+    if model is not None:
+        label_misses(messages, model, system_prompt, store, settings)
+    store.write_ledger(desk.prompts)
+    return store.cached(settings.prompt_version)
+
+
+def mark_cache_hits(labelled: DataFrame, cache: DataFrame, prompt_version: str) -> DataFrame:
+    """Add ``from_cache`` to one row per ticket: whether ``cache`` has its label under this version."""
+    given = labels_of_version(cache, prompt_version).select("ticket_id", F.lit(True).alias("from_cache"))
+    return labelled.join(given, "ticket_id", "left").fillna({"from_cache": False})
 
 
 def _system_prompt(desk: Desk) -> str:

@@ -18,7 +18,7 @@ from queuelens.labelling.store import LabelStore
 from queuelens.plans import labels
 from tests.support import Stopped, assert_same_rows, by_key, cached, stop_at, ticket, write_tables
 
-IMPATIENT = Settings(pause_seconds=0, backoff_seconds=0)
+IMPATIENT = Settings(pause_seconds=0, backoff_seconds=0, concurrent_requests=1)
 TICKET_IDS = [f"T{number:02}" for number in range(27)]
 MISSES = TICKET_IDS[2:]
 
@@ -122,6 +122,36 @@ def test_a_lost_worker_repeats_only_its_wave(spark, data, tmp_path):
     assert stored_ledger(tmp_path)["tickets"] == 25
 
 
+def test_without_a_model_nothing_is_saved_unless_no_label_is_missing(spark, data, tmp_path):
+    with pytest.raises(InputError, match="pass a model"):
+        run(spark, data, tmp_path, None)
+    assert not (tmp_path / "out").exists()
+
+    write_tables(Path(data), label_cache=[cached(one, "Other") for one in MISSES])
+    assert {hit for _, hit in run(spark, data, tmp_path, None).values()} == {True}
+
+
+@pytest.mark.parametrize("lanes", [1, 25])
+def test_a_run_stops_when_request_after_request_is_refused_and_caches_none_of_them(spark, data, tmp_path, lanes):
+    def bad_request(ids, attempt):
+        raise ValueError("HTTP 400")
+
+    settings = replace(IMPATIENT, tickets_per_request=1, concurrent_requests=lanes)
+    with pytest.raises(InputError, match="requests in a row failed.*HTTP 400"):
+        run(spark, data, tmp_path, scripted_model(tmp_path / "journal", bad_request), settings)
+
+    assert len({*(tmp_path / "journal").read_text().split()}) == max(3, lanes)
+    finished = run(spark, data, tmp_path, scripted_model(tmp_path / "again"))
+    assert {finished[one] for one in MISSES} == {("Other", False)}
+
+
+def test_waves_grow_for_a_quick_model(spark, data, tmp_path):
+    write_tables(Path(data), tickets=[ticket(f"U{n}", customer_message=f"about U{n}") for n in range(1500)])
+    finished = run(spark, data, tmp_path, scripted_model(tmp_path / "journal"))
+    assert sum(label == ("Other", False) for label in finished.values()) == 1525
+    assert len(list((tmp_path / "out/model_calls").iterdir())) == 2
+
+
 def test_waits_grow_with_each_failed_attempt_and_a_pause_follows_the_request(monkeypatch):
     waits, replies = [], iter([Reply(None), Reply("no"), Reply('{"labels": []}')])
     monkeypatch.setattr(attempts, "time", SimpleNamespace(sleep=waits.append))
