@@ -77,12 +77,16 @@ def enrich(
 
 
 def new_tickets(records: DataFrame, stored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first exported copy of each ticket that is not among the ``stored`` ones.
+    """The first exported copy of each ticket that is not among the ``stored`` ones."""
+    return not_stored(materialise(keep_tickets(records, settings, arrival=("export_id", "record_no"))), stored)
 
-    If the exported ids are few enough to broadcast, the far more numerous stored ones are scanned but not shuffled.
+
+def not_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``arrived`` tickets that are not among the ``stored`` ones.
+
+    If the arrived ids are few enough to broadcast, the far more numerous stored ones are scanned but not shuffled.
     """
-    first_copies = materialise(keep_tickets(records, settings, arrival=("export_id", "record_no")))
-    exported_ids, stored_ids = first_copies.select("ticket_id"), stored.select("ticket_id")
-    if is_small(exported_ids):
-        stored_ids = stored_ids.join(F.broadcast(exported_ids), "ticket_id", "left_semi")
-    return first_copies.join(stored_ids, "ticket_id", "left_anti")
+    arrived_ids, stored_ids = arrived.select("ticket_id"), stored.select("ticket_id")
+    if is_small(arrived_ids):
+        stored_ids = stored_ids.join(F.broadcast(arrived_ids), "ticket_id", "left_semi")
+    return arrived.join(stored_ids, "ticket_id", "left_anti")

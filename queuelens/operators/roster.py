@@ -107,17 +107,30 @@ def add_headcount(teams: DataFrame, roster: DataFrame) -> DataFrame:
     return staffed.agg((agent_months / months).alias("agents")).withColumn("months", months).drop("period")
 
 
-def _agents_on_duty(teams: DataFrame, roster: DataFrame) -> DataFrame:
-    """A row per team, ``month`` of its period and assignment that touches that month at all."""
-    spans = roster.select(
-        F.col("team").alias("_team"),
-        "agent_id",
-        month_of("from_date").alias("_first"),
-        month_of("to_date").alias("_last"),
+def add_shift_cover(shifts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add each team and shift's mean agents in its ``period``, its fewest on any day and its days without any."""
+    first_day = F.to_date(F.concat("month", F.lit("-01")))
+    every_day = F.explode(F.sequence(first_day, F.last_day(first_day)))
+    days = _agents_on_duty(shifts, roster, "shift").withColumn("day", every_day)
+    start = F.col("day").cast("timestamp_ntz")
+    covering = F.when(start.between(F.col("from_date"), F.coalesce("to_date", start)), F.col("agent_id"))
+    daily = days.groupBy(*shifts.columns, "day").agg(
+        F.count_distinct("agent_id").alias("that_month"), F.count_distinct(covering).alias("that_day")
+    )
+    return daily.groupBy(*shifts.columns).agg(
+        F.avg(F.when(F.dayofmonth("day") == 1, F.col("that_month"))).alias("avg_agents"),
+        F.min("that_day").alias("min_agents"),
+        F.count_if(F.col("that_day") == 0).alias("uncovered_days"),
     )
-    on_duty = F.col("month").between(F.col("_first"), F.coalesce("_last", "month"))
-    monthly = teams.withColumn("month", F.explode("period"))
-    return monthly.join(spans, (F.col("team") == F.col("_team")) & on_duty, "left")
+
+
+def _agents_on_duty(teams: DataFrame, roster: DataFrame, *also_by: str) -> DataFrame:
+    """A row per team, ``month`` of its period and assignment that touches that month at all."""
+    keys = (F.col(name).alias(f"_{name}") for name in ("team", *also_by))
+    spans = roster.select(*keys, "agent_id", "from_date", "to_date")
+    alike = [F.col("team") == F.col("_team"), *(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in also_by)]
+    on_duty = F.col("month").between(month_of("from_date"), F.coalesce(month_of("to_date"), "month"))
+    return teams.withColumn("month", F.explode("period")).join(spans, [*alike, on_duty], "left")
 
 
 def _with_assignments(tickets: DataFrame, roster: DataFrame) -> DataFrame:

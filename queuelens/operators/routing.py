@@ -48,6 +48,15 @@ def misroutes(counts: DataFrame) -> DataFrame:
     ).where(queue.isNotNull())
 
 
+def suggestions_against_bot(routed: DataFrame) -> DataFrame:
+    """Per month and queue, how often the bot's team and the suggested one were the team that resolved the ticket."""
+    bot, model = (F.col(team).eqNullSafe(F.col("agent_team")) for team in ("assigned_team", "suggested_team"))
+    outcomes = {"bot_right": bot, "model_right": model, "gained": model & ~bot, "lost": bot & ~model}
+    return routed.groupBy("month", "assigned_team").agg(
+        F.count("*").alias("tickets"), *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items())
+    )
+
+
 def price_transfers(counts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the mean and the cost of each row's transfers; both are null where none are known."""
     return counts.withColumns(

@@ -1,6 +1,7 @@
 """Jobs that build the hand-checked answer key and measure the labellers against it."""
 
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from queuelens.operators import evaluation
 from queuelens.operators.gold import check_sheets, gold_tickets
 from queuelens.operators.sampling import review_sheet
 from queuelens.plans.desk import Desk
-from queuelens.plans.labels import buy_labels
+from queuelens.plans.labels import buy_labels, mark_cache_hits
 from queuelens.scaling.bounds import fan_out
+from queuelens.scaling.joins import join_lookup
 from queuelens.session import run_together
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources import files
@@ -64,19 +66,7 @@ def evaluate_prompts(
     """Score each prompt version's cached labels on each gold set, write its errors and log the run."""
     desk = Desk(spark, data_dir, settings, output_dir)
     _require_gold(desk)
-    predictions = materialise(_predictions(desk).drop("channel", "agent_notes"))
-    scores, wrong = evaluation.prompt_scores(predictions, desk.labels), evaluation.mistakes(predictions)
-    confusions = evaluation.top_confusions(wrong, settings.top_mistakes)
-    error_lists = wrong.write.partitionBy("prompt_version", "gold_set").option("partitionOverwriteMode", "static")
-    log_entries = scores.withColumn("evaluated_at", F.current_timestamp())
-    order = ("prompt_version", "gold_set")
-    run_together(
-        spark,
-        partial(error_lists.csv, desk.report("label_errors"), mode="overwrite", **CSV_OPTIONS),
-        partial(announce, confusions, desk.report("top_confusions"), *order, "place"),
-        partial(write_report, log_entries, desk.report("evaluation_log"), *order, mode="append"),
-    )
-    return scores
+    return _report_on(desk, materialise(_predictions(desk).drop("channel", "agent_notes")), desk.report("label_errors"))
 
 
 def trial_prompt(
@@ -86,14 +76,30 @@ def trial_prompt(
     settings: Settings = DEFAULTS,
     model: Model | None = None,
 ) -> DataFrame:
-    """Try one prompt version cheaply: have the model label just the gold tickets it has not seen, and score it."""
+    """Try one prompt version cheaply: label just one gold set's uncached tickets, and score it beside the bot.
+
+    The set is ``gold_set``; no other is paid for or shown. Its errors are written and the run is logged.
+    """
     desk = Desk(spark, data_dir, settings, output_dir)
-    _require_gold(desk)
-    messages = desk.with_text(desk.gold).groupBy("ticket_id").agg(F.min("text").alias("text"))
-    known = desk.label_cache.join(messages, "ticket_id", "left_semi")
-    labels = buy_labels(desk, messages.withColumn("ingest_seq", F.lit(0)), known, model)
-    cache = labels.withColumn("prompt_version", F.lit(settings.prompt_version))
-    return evaluation.prompt_scores(evaluation.prompt_predictions(desk.gold, cache), desk.labels)
+    return evaluation.prompt_scores(_try_prompt(desk, model), desk.labels)
+
+
+def tune_prompt_on_dev(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model: Model | None = None,
+) -> DataFrame:
+    """Run ``trial_prompt`` and show every gold row with its label and how common its kind of mistake is."""
+    desk = Desk(spark, data_dir, settings, output_dir)
+    predictions = _try_prompt(desk, model)
+    # Both have at most a row per pair of labels.
+    kinds = evaluation.ranked_confusions(evaluation.mistakes(predictions)).select("gold_label", "llm", "place")
+    scores = evaluation.prompt_scores(predictions, desk.labels).select("gold_set", "llm_accuracy", "bot_accuracy")
+    ranked = predictions.join(F.broadcast(kinds), ["gold_label", "llm"], "left").join(F.broadcast(scores), "gold_set")
+    rank = F.col("place").alias("mistake_rank")
+    return ranked.select("ticket_id", "gold_label", "llm", "from_cache", rank, "llm_accuracy", "bot_accuracy")
 
 
 def label_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -140,6 +146,38 @@ def _require_gold(desk: Desk) -> None:
         raise InputError("No hand-checked row has a valid gold_label; fill in a review sheet first.")
 
 
+def _try_prompt(desk: Desk, model: Model | None) -> DataFrame:
+    """Label, report on and return the chosen set's gold rows. A ticket is asked about once, by its smallest text."""
+    version, gold_set = desk.settings.prompt_version, desk.settings.gold_set
+    gold = desk.gold.where(F.col("gold_set") == gold_set).drop("channel", "agent_notes")
+    if gold.isEmpty():
+        raise InputError(f"No row of the {gold_set} set has a valid gold_label; fill in its review sheet first.")
+    messages = materialise(desk.with_text(gold).groupBy("ticket_id").agg(F.min("text").alias("text")))
+    known = desk.label_cache.join(messages, "ticket_id", "left_semi")
+    labels = buy_labels(desk, messages.withColumn("ingest_seq", F.lit(0)), known, model)
+    answers = materialise(mark_cache_hits(labels.join(messages, "ticket_id", "left_semi"), known, version))
+    answered = join_lookup(gold, answers, ["ticket_id"]).withColumnRenamed("label", "llm")
+    predictions = materialise(answered.withColumns({"prompt_version": F.lit(version), "uncached": F.lit(False)}))
+    _report_on(desk, predictions, desk.report("trial_errors/" + quote(f"{version}-{gold_set}", safe="")))
+    return predictions
+
+
+def _report_on(desk: Desk, predictions: DataFrame, errors_path: str) -> DataFrame:
+    """Replace the error lists and the most common mistakes, add the scores to the run log and return them."""
+    scores, wrong = evaluation.prompt_scores(predictions, desk.labels), evaluation.mistakes(predictions)
+    confusions = evaluation.top_confusions(wrong, desk.settings.top_mistakes)
+    order = ("prompt_version", "gold_set")
+    error_lists = wrong.write.partitionBy(*order).option("partitionOverwriteMode", "static")
+    log_entries = scores.withColumn("evaluated_at", F.current_timestamp())
+    run_together(
+        desk.spark,
+        partial(error_lists.csv, errors_path, mode="overwrite", **CSV_OPTIONS),
+        partial(announce, confusions, desk.report("top_confusions"), *order, "place"),
+        partial(write_report, log_entries, desk.report("evaluation_log"), *order, mode="append"),
+    )
+    return scores
+
+
 def _predictions(desk: Desk) -> DataFrame:
     return evaluation.prompt_predictions(desk.gold, desk.all_labels)
 

@@ -5,9 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from queuelens.plans import accuracy, audits, classification, customers, ingest, labels, live, queues, teams, triage
-
-MODULES = (triage, ingest, audits, teams, queues, customers, labels, accuracy, classification, live)
+from queuelens.plans import (
+    accuracy,
+    audits,
+    classification,
+    customers,
+    dry_runs,
+    ingest,
+    labels,
+    live,
+    queues,
+    teams,
+    triage,
+)
+
+MODULES = (triage, ingest, audits, teams, queues, customers, labels, accuracy, classification, live, dry_runs)
 
 
 def jobs_of(module) -> dict[str, Callable[..., DataFrame]]:

@@ -117,6 +117,20 @@ matched_notes AS (
     QUALIFY row_number() OVER (PARTITION BY note ORDER BY segment_no, rule_order) = 1
 ),
 gold AS (SELECT * FROM reviewed_labels WHERE gold_label IN (SELECT label FROM categories)),
+dev_answers AS (
+    SELECT ticket_id, arg_min(label, rule_order) AS answer
+    FROM (
+        SELECT ticket_id,
+               min(regexp_replace(replace(replace(coalesce(customer_message, ''), '\n', ' '), chr(10), ' '),
+                                  '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')[:600]) AS text
+        FROM gold
+        WHERE gold_set = 'dev'
+        GROUP BY ticket_id
+    )
+    JOIN note_rules ON regexp_matches(lower(text), note_pattern)
+    GROUP BY ticket_id
+    HAVING answer IN (SELECT label FROM categories)
+),
 predictions AS (
     SELECT gold.*, prompt_version, coalesce(label, 'INVALID') AS llm, label IS NULL AS uncached
     FROM gold

@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from queuelens.operators import roster, staffing, volumes, workload
+from queuelens.operators import cleaning, roster, staffing, volumes, workload
 from queuelens.plans.desk import Desk
 from queuelens.policy import CHARTED_TEAMS
 from queuelens.session import run_together
 from queuelens.settings import DEFAULTS, Settings
-from queuelens.sources.reports import write_matrix
+from queuelens.sources.reports import write_matrix, write_report
 
 
 def team_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,6 +29,20 @@ def recent_team_load(spark: SparkSession, data_dir: str, settings: Settings = DE
     return workload.recent_load(_recent_totals(Desk(spark, data_dir, settings)))
 
 
+def comparable_team_findings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write and return the comparable teams' load over the whole and the recent period, naming their months."""
+    desk = Desk(spark, data_dir, settings, output_dir)
+    return write_comparable_loads(desk, volumes.store_counts(desk.counts("month", *workload.LENSES.values())))
+
+
+def shift_cover(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check each team's shifts before moving agents: the thinnest day, recent load and missed first responses."""
+    desk = Desk(spark, data_dir, settings)
+    return workload.shift_cover(cleaning.enrich(desk.kept, desk.roster, desk.channels, settings), desk.roster, settings)
+
+
 def ownership_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test how recent load changes if order changes are frontline work rather than logistics work."""
     desk = Desk(spark, data_dir, settings)
@@ -83,6 +97,13 @@ def daily_open_backlog(spark: SparkSession, data_dir: str, settings: Settings =
     return volumes.daily_backlog(Desk(spark, data_dir, settings).timed)
 
 
+def write_comparable_loads(desk: Desk, counts: DataFrame) -> DataFrame:
+    """Write the findings' load tables, one below the other, and return them."""
+    loads = workload.comparable_loads(counts, desk.roster, desk.settings)
+    write_report(loads, desk.report("findings/comparable_teams"), "period", "team")
+    return loads
+
+
 def write_monthly_tables(desk: Desk, counts: DataFrame) -> None:
     """Write one wide table per dimension, with a line per month and a column per value."""
 

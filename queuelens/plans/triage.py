@@ -15,13 +15,14 @@ from queuelens.operators.sampling import draw, leave_out
 from queuelens.plans.classification import training_tickets
 from queuelens.plans.desk import CLASSIFIER, CLEAN_STAGE, LABELLED_STAGE, Desk
 from queuelens.plans.labels import buy_labels
-from queuelens.plans.teams import write_monthly_tables
+from queuelens.plans.teams import write_comparable_loads, write_monthly_tables
 from queuelens.session import run_together
 from queuelens.settings import DEFAULTS, Settings
 from queuelens.sources import files, schemas
 from queuelens.sources.reports import announce, write_matrix, write_report
 from queuelens.sources.scratch import materialise
 from queuelens.sources.stages import read_stage, write_stage
+from queuelens.sources.tables import empty_table
 
 _REPORT_DIMENSIONS = ("month", "channel", "category", "true_category", "assigned_team", "agent_team")
 
@@ -36,7 +37,26 @@ def triage_end_to_end(
     desk = Desk(spark, data_dir, settings, output_dir)
     clean = write_clean_stage(desk)
     labelled = _write_labelled_stage(desk, clean, training_tickets(desk, clean))
-    return workload.team_load(_write_reports(desk, labelled), desk.roster)
+    return workload.team_load(write_reports(desk, labelled), desk.roster)
+
+
+def cold_start_triage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model: Model | None = None,
+) -> DataFrame:
+    """Start without any labels and reach team load: clean, buy labels for a sample, train, classify and report.
+
+    The input's label cache is not read. Labels that an earlier run saved in the output folder are not bought again.
+    """
+    desk = Desk(spark, data_dir, settings, output_dir)
+    clean = write_clean_stage(desk)
+    training = _labelled_sample(desk, clean, empty_table(spark, schemas.LABEL_CACHE), model)
+    load = workload.team_load(write_reports(desk, _write_labelled_stage(desk, clean, training)), desk.roster)
+    sizes = {"cached_labels": desk.store.cached(settings.prompt_version).count(), "trained_on": training.count()}
+    return load.withColumns({name: F.lit(size).cast("bigint") for name, size in sizes.items()})
 
 
 def clean_tickets(
@@ -69,11 +89,7 @@ def distil_from_sample(
     """
     desk = Desk(spark, data_dir, settings, output_dir)
     clean = stored_clean_stage(desk)
-    pool = leave_out(clean.select("ingest_seq", "ticket_id", "customer_message"), desk.gold)
-    sample = materialise(desk.with_text(draw(pool, settings.training_size, settings.training_seed)))
-    known = desk.label_cache.join(sample, "ticket_id", "left_semi")
-    bought = only_valid(buy_labels(desk, sample, known, model), desk.labels)
-    labelled = _write_labelled_stage(desk, clean, materialise(sample.join(bought, "ticket_id")))
+    labelled = _write_labelled_stage(desk, clean, _labelled_sample(desk, clean, desk.label_cache, model))
     return labelled.select("ticket_id", "true_category", "label_source")
 
 
@@ -91,7 +107,7 @@ def analyse_workload(
     else:
         tickets = desk.tickets_with(*_REPORT_DIMENSIONS)
         labelled = write_stage(tickets.select("ticket_id", "transfers", *_REPORT_DIMENSIONS), path)
-    return routing.headline_findings(_write_reports(desk, labelled), settings)
+    return routing.headline_findings(write_reports(desk, labelled), settings)
 
 
 def write_clean_stage(desk: Desk) -> DataFrame:
@@ -110,19 +126,7 @@ def stored_clean_stage(desk: Desk) -> DataFrame:
     return read_stage(desk.spark, path) if files.is_complete(desk.spark, path) else write_clean_stage(desk)
 
 
-def _write_labelled_stage(desk: Desk, clean: DataFrame, training: DataFrame) -> DataFrame:
-    classifier = train_classifier(training, desk.settings)
-    scores = classifier_scores(classifier.predict(desk.gold))
-    labelled, *_ = run_together(
-        desk.spark,
-        partial(write_stage, label_tickets(clean, classifier, training), desk.output(LABELLED_STAGE)),
-        partial(classifier.save, desk.output(CLASSIFIER)),
-        partial(announce, scores, desk.report("classifier_accuracy"), "gold_set"),
-    )
-    return labelled
-
-
-def _write_reports(desk: Desk, labelled: DataFrame) -> DataFrame:
+def write_reports(desk: Desk, labelled: DataFrame) -> DataFrame:
     """Count the labelled stage in one pass, write all reports from those counts and return the counts."""
     settings, roster = desk.settings, desk.roster
     counts = volumes.store_counts(desk.with_owner(volumes.count_tickets(labelled, *_REPORT_DIMENSIONS)))
@@ -153,6 +157,26 @@ def _write_reports(desk: Desk, labelled: DataFrame) -> DataFrame:
         partial(write_shares, "queue_by_true_category", "true_category"),
         partial(write_shares, "queue_by_resolver", "agent_team"),
         partial(write_matrix, counts, desk.report("tag_crosstab"), "category", "true_category"),
+        partial(write_comparable_loads, desk, counts),
         partial(write_monthly_tables, desk, counts),
     )
     return counts
+
+
+def _labelled_sample(desk: Desk, clean: DataFrame, known: DataFrame, model: Model | None) -> DataFrame:
+    pool = leave_out(clean.select("ingest_seq", "ticket_id", "customer_message"), desk.gold)
+    sample = materialise(desk.with_text(draw(pool, desk.settings.training_size, desk.settings.training_seed)))
+    bought = buy_labels(desk, sample, known.join(sample, "ticket_id", "left_semi"), model)
+    return materialise(sample.join(only_valid(bought, desk.labels), "ticket_id"))
+
+
+def _write_labelled_stage(desk: Desk, clean: DataFrame, training: DataFrame) -> DataFrame:
+    classifier = train_classifier(training, desk.settings)
+    scores = classifier_scores(classifier.predict(desk.gold))
+    labelled, *_ = run_together(
+        desk.spark,
+        partial(write_stage, label_tickets(clean, classifier, training), desk.output(LABELLED_STAGE)),
+        partial(classifier.save, desk.output(CLASSIFIER)),
+        partial(announce, scores, desk.report("classifier_accuracy"), "gold_set"),
+    )
+    return labelled

@@ -9,6 +9,10 @@ LOSS_WEIGHT = 5
 MIN_TEXTS = {"word": 2, "char": 3}
 
 
+def prepared(message: str | None) -> str:
+    return (message or "").replace("\\n", "\n").replace("\n", " ").strip()[:600]
+
+
 def terms_of(text: str) -> Counter:
     words = re.findall(r"\w\w+", text.lower())
     padded = [f" {piece} " for piece in text.lower().split()]
@@ -52,7 +56,9 @@ class PlainClassifier:
     def _fit(self) -> tuple[np.ndarray, np.ndarray]:
         """Descend in the span of the centred training rows, where the optimum lies, until the gradient vanishes."""
         mean = self.matrix.mean(axis=0)
-        left, singular, right = np.linalg.svd(self.matrix - mean, full_matrices=False)
+        centred = self.matrix - mean
+        squares, left = np.linalg.eigh(centred @ centred.T)
+        left, singular = left[:, squares > 1e-9], np.sqrt(squares[squares > 1e-9])
         reduced = np.column_stack([left * singular, np.ones(len(left))])
         penalised = np.append(np.ones(len(singular)), 0)[:, None]
         step = 1 / (LOSS_WEIGHT / 2 * (reduced**2).sum(axis=0)[:, None] + penalised)
@@ -62,7 +68,7 @@ class PlainClassifier:
             errors = odds / odds.sum(axis=1, keepdims=True) - self.truth
             gradient = LOSS_WEIGHT * reduced.T @ errors + penalised * ahead
             if np.abs(gradient).max() < 1e-6:
-                coefficients = right.T @ ahead[:-1]
+                coefficients = centred.T @ (left / singular @ ahead[:-1])
                 return coefficients, ahead[-1] - mean @ coefficients
             point, before = ahead - step * gradient, point
             ahead = point + 0.85 * (point - before)

@@ -126,9 +126,8 @@ def read_report(path: Path | str) -> list[list[str]]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of an input folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

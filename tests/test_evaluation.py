@@ -1,12 +1,16 @@
 import shutil
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from queuelens import Settings
 from queuelens.errors import InputError
 from queuelens.labelling.models import Reply
+from queuelens.operators.evaluation import prompt_predictions
 from queuelens.plans import accuracy
-from tests.support import by_key, cached, read_report, ticket, write_tables
+from queuelens.scaling import bounds
+from tests.support import by_key, cached, frame, read_report, ticket, write_tables
 
 
 def reviewed(ticket_id: str, gold_set: str, gold_label: str | None) -> dict:
@@ -70,3 +74,40 @@ def test_labels_bought_in_a_trial_count_in_later_evaluations(spark, tmp_path):
     accuracy.trial_prompt(spark, data, tmp_path / "out", Settings(prompt_version="v4", pause_seconds=0), model)
     scores = accuracy.evaluate_prompts(spark, data, tmp_path / "out")
     assert by_key(scores, "prompt_version", "n", "llm_hits") == {"v3": (2, 0), "v4": (2, 2)}
+
+
+def test_tuning_touches_one_set_and_ranks_its_mistakes(spark, tmp_path):
+    gold = [reviewed(one, "dev", "Other") for one in "AABC"] + [reviewed("H", "test", "Other")]
+    gold[3]["bot_tag"] = "Other"
+    prompts = [{"prompt_version": "v4", "prompt_text": "{categories}"}]
+    cache = [cached("B", "Connectivity", "v4")]
+    data = write_tables(tmp_path, reviewed_labels=gold, label_cache=cache, prompts=prompts)
+    out, settings = tmp_path / "out", Settings(prompt_version="v4", pause_seconds=0)
+
+    # A made-up model that knows one ticket.
+    def model(system_prompt: str, payload: str) -> Reply:
+        return Reply('{"labels": [{"id": "C", "category": "Other"}]}')
+
+    for supplied in (model, None):
+        assert sorted(accuracy.tune_prompt_on_dev(spark, data, out, settings, supplied).collect()) == [
+            *[("A", "Other", "INVALID", False, 1, 0.25, 0.25)] * 2,
+            ("B", "Other", "Connectivity", True, 2, 0.25, 0.25),
+            ("C", "Other", "Other", False, None, 0.25, 0.25),
+        ]
+    assert [row.ticket_ids for row in spark.read.parquet(str(out / "model_calls")).collect()] == [["A", "C"]]
+    assert len(read_report(out / "reports/trial_errors/v4-dev/prompt_version=v4/gold_set=dev")) == 1 + 3
+    log = spark.read.csv(str(out / "reports/evaluation_log"), header=True).collect()
+    assert [(row.gold_set, row.n) for row in log] == [("dev", "4")] * 2
+    with pytest.raises(InputError, match="No row of the final set"):
+        accuracy.trial_prompt(spark, data, out, Settings(gold_set="final"), model)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_copies_of_one_gold_row_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(bounds, "BROADCAST_BYTES", 0)
+    gold = frame(spark, "reviewed_labels", [reviewed("hot", "dev", "Other")] * 4000)
+    cache = frame(spark, "label_cache", [cached("hot", "Other"), cached("cold", "Other", "v1")])
+    predictions = prompt_predictions(gold, cache).withColumn("task", F.spark_partition_id()).collect()
+    labels = Counter((row.prompt_version, row.llm) for row in predictions)
+    assert labels == {("v3", "Other"): 4000, ("v1", "INVALID"): 4000}
+    assert max(Counter(row.task for row in predictions).values()) < len(predictions) / 5

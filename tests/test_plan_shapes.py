@@ -7,7 +7,9 @@ import pytest
 
 from queuelens.errors import InputError
 from queuelens.plans.catalog import JOBS
-from queuelens.sources.scratch import materialise, shared_folder
+from queuelens.sources import files
+from queuelens.sources.scratch import materialise, release, scratch_scope, shared_folder
+from queuelens.sources.stages import write_table
 from tests.support import physical_plan
 
 SINGLE_PASS_REPORTS = [
@@ -39,3 +41,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_spent_scratch_tables_are_removed(spark, tmp_path):
+    def exists(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    theirs = write_table(spark.range(3), str(tmp_path))
+    kept, spent = materialise(theirs), materialise(theirs)
+    with scratch_scope(spark):
+        scoped = materialise(spark.range(3))
+    release(theirs, spent, kept.select("id"))
+    assert [exists(table) for table in (theirs, kept, spent, scoped)] == [True, True, False, False]

@@ -1,15 +1,21 @@
+import re
+import shutil
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from queuelens import Settings
 from queuelens.errors import InputError
-from queuelens.plans import triage
-from queuelens.plans.statements import all_statements
-from tests.plain_classifier import PlainClassifier
+from queuelens.labelling.models import KeywordModel
+from queuelens.plans import ingest, triage
+from queuelens.plans.statements import all_statements, with_shared_views
+from queuelens.sources.tables import Tables
+from tests.plain_classifier import PlainClassifier, prepared
 from tests.support import Stopped, agreement, assert_same_rows, by_key, read_report, run_sql, stop_at, write_tables
 
 STATEMENTS = all_statements()
+SMALL_BUDGET = Settings(training_size=300, pause_seconds=0)
 LONG_REPORTS = ("team_load", "recent_team_load", "queue_by_true_category", "queue_by_resolver", "ownership_sensitivity")
 
 
@@ -42,7 +48,8 @@ def test_distilling_buys_labels_for_the_sample_only(spark, awkward_desk, prepare
     bought = {row["ticket_id"]: row["label"] for row in answers if row["label"] in taxonomy}
     plain = PlainClassifier([prepared_texts[one] for one in bought], list(bought.values()))
 
-    result = triage.distil_from_sample(spark, awkward_desk, tmp_path, Settings(training_size=300))
+    model = KeywordModel(Tables(spark, awkward_desk).note_rules)
+    result = triage.distil_from_sample(spark, awkward_desk, tmp_path, SMALL_BUDGET, model)
 
     assert_labelled_by(by_key(result, "ticket_id", "true_category", "label_source"), bought, plain, prepared_texts)
     asked = spark.read.parquet(str(tmp_path / "model_calls")).select(F.explode("ticket_ids")).collect()
@@ -61,11 +68,7 @@ def test_a_stopped_run_is_repeated_cleanly_and_reports_on_its_own_labels(spark,
 
     load = triage.triage_end_to_end(spark, awkward_desk, out).toArrow()
 
-    # With the written categories as its label cache, the SQL must give every report.
-    stage = spark.read.parquet(str(out / "labelled_tickets"))
-    inputs = {name: run_sql(f"FROM {name}", awkward_desk) for name in ("tickets", "agents", "categories", "channels")}
-    cache = stage.selectExpr("ticket_id", "'v3' AS prompt_version", "true_category AS label").toArrow()
-    relabelled = write_tables(tmp_path / "relabelled", label_cache=cache, **inputs)
+    relabelled = with_stage_as_cache(spark, awkward_desk, out)
 
     def expected(name: str) -> pa.Table:
         return run_sql(STATEMENTS[name], relabelled)
@@ -83,6 +86,61 @@ def test_a_stopped_run_is_repeated_cleanly_and_reports_on_its_own_labels(spark,
         assert cells_of(out / f"reports/monthly_by_{dimension}") == [row[1:] for row in monthly if row[0] == dimension]
 
 
+def test_a_cold_start_ignores_the_cache_and_a_second_run_needs_no_model(spark, awkward_desk, prepared_texts, tmp_path):
+    tables, out = Tables(spark, awkward_desk), tmp_path / "out"
+    sample = run_sql(f"FROM ({STATEMENTS['training_sample']}) WHERE sample_rank <= 300", awkward_desk)["ticket_id"]
+    answers = {
+        one: rule.label
+        for rule in reversed(tables.note_rules)
+        for one in sample.to_pylist()
+        if re.search(rule.note_pattern, prepared_texts[one].lower())
+    }
+    bought = {one: label for one, label in answers.items() if label in tables.labels}
+
+    load = triage.cold_start_triage(spark, awkward_desk, out, SMALL_BUDGET, KeywordModel(tables.note_rules)).toArrow()
+
+    labelled = by_key(spark.read.parquet(str(out / "labelled_tickets")), "ticket_id", "true_category", "label_source")
+    plain = PlainClassifier([prepared_texts[one] for one in bought], list(bought.values()))
+    assert_labelled_by(labelled, bought, plain, prepared_texts)
+    sizes = f"{len(sample)}::BIGINT AS cached_labels, {len(bought)}::BIGINT AS trained_on"
+    relabelled = with_stage_as_cache(spark, awkward_desk, out)
+    assert_same_rows(load, run_sql(f"SELECT *, {sizes} FROM ({STATEMENTS['team_load']})", relabelled))
+    assert_same_rows(triage.cold_start_triage(spark, awkward_desk, out, SMALL_BUDGET).toArrow(), load)
+
+
+def test_a_refresh_classifies_only_new_tickets_and_survives_a_stop(
+    spark, awkward_desk, trained_output, plain_classifier, tmp_path
+):
+    out = shutil.copytree(trained_output, tmp_path / "out")
+    before = by_key(spark.read.parquet(str(out / "labelled_tickets")), "ticket_id", "true_category", "label_source")
+    untrainable = Settings(prompt_version="has no labels")
+    with stop_at(ingest, "saved_classifier"), pytest.raises(Stopped):
+        ingest.refresh_triage(spark, awkward_desk, out, untrainable)
+    with stop_at(ingest, "write_reports"), pytest.raises(Stopped):
+        ingest.refresh_triage(spark, awkward_desk, out, untrainable)
+
+    result = ingest.refresh_triage(spark, awkward_desk, out, untrainable)
+
+    after = by_key(result, "ticket_id", "true_category", "label_source")
+    new = run_sql(with_shared_views("FROM newly_exported"), awkward_desk).to_pylist()
+    texts = {row["ticket_id"]: prepared(row["customer_message"]) for row in new}
+    assert {one: after.pop(one) for one in before} == before
+    assert_labelled_by(after, {}, plain_classifier, texts)
+    columns = ["ticket_id", "export_id", "month", "assigned_team", "agent_team"]
+    merged = run_sql(STATEMENTS["merge_ticket_exports"], awkward_desk)
+    assert_same_rows(result.select(*columns).toArrow(), merged.select(columns))
+    owned = dict(result.dropna(subset="true_owner").groupBy("true_owner").count().collect())
+    assert {line[0]: int(line[3]) for line in read_report(out / "reports/team_load")[1:] if line[3] != "0"} == owned
+
+
+def with_stage_as_cache(spark, data: str, out) -> str:
+    """Tables whose label cache is the written stage, from which the SQL must give every report."""
+    stage = spark.read.parquet(str(out / "labelled_tickets"))
+    inputs = {name: run_sql(f"FROM {name}", data) for name in ("tickets", "agents", "categories", "channels")}
+    cache = stage.selectExpr("ticket_id", "'v3' AS prompt_version", "true_category AS label").toArrow()
+    return write_tables(out.parent / "relabelled", label_cache=cache, **inputs)
+
+
 def cells_of(matrix_report) -> list[tuple]:
     header, *lines = read_report(matrix_report)
     return [(line[0], name, int(cell)) for line in lines for name, cell in zip(header[1:], line[1:])]
