@@ -105,7 +105,8 @@ def in_training_order(
 
     Documents that the mix does not take are gone. Any further columns are kept, and an empty table gives no rows.
     """
-    uses = materialise(positions.groupBy(null_safe_key("id", "source").alias("key")).agg(F.collect_list("position").alias("at")))
+    uses = positions.groupBy(null_safe_key("id", "source").alias("key"))
+    uses = materialise(uses.agg(F.collect_list("position").alias("at")))
     rows = docs.select(whole_row(docs), null_safe_key(id_column, source_column).alias("key"))
     used = join_lookup(rows, uses, ["key"], "key").select("row", "key", F.explode("at").alias("position"))
     return used.orderBy("position", "key").select("row.*")

@@ -161,8 +161,9 @@ def tune_probing(
     """The cheapest probing that reaches ``recall`` on a sample of the queries, against brute force over all rows."""
     directory = index.directory
     sample = bounded_sample(queries, "id", sample_queries, seed).toArrow().sort_by("id").combine_chunks()
-    truth = F.broadcast(_brute_force(index, sample, k, exclude_self))
-    wanted = index.postings.join(truth, "id").select("query_id", "lists").toArrow().combine_chunks()
+    truth = _brute_force(index, sample, k, exclude_self)
+    wanted = index.postings.join(F.broadcast(truth), "id").select("query_id", "lists").toArrow().combine_chunks()
+    release(truth)
     width = _NARROWEST_WALK
     if not len(wanted):
         return Probing(width, 1.0, 1.0)
