@@ -42,7 +42,7 @@ def test_training_tickets_keep_their_label_and_the_rest_are_predicted(
 
 def test_distilling_buys_labels_for_the_sample_only(spark, awkward_desk, prepared_texts, tmp_path):
     sample = f"SELECT ticket_id FROM ({STATEMENTS['training_sample']}) WHERE sample_rank <= 300"
-    labelled_sample = f"FROM ({STATEMENTS['label_with_cache']}) WHERE ticket_id IN ({sample})"
+    labelled_sample = f"FROM ({STATEMENTS['label_with_cache_dry_run']}) WHERE ticket_id IN ({sample})"
     answers = run_sql(labelled_sample, awkward_desk).to_pylist()
     taxonomy = run_sql("FROM categories", awkward_desk)["label"].to_pylist()
     bought = {row["ticket_id"]: row["label"] for row in answers if row["label"] in taxonomy}
