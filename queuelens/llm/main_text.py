@@ -36,11 +36,16 @@ def extract_main_text(
 def line_lengths(lines: list[Line]) -> np.ndarray:
     """The characters that each line adds to the distribution.
 
-    Where the page marks its article, lines outside it add none. Elsewhere, lines that are mostly links add none.
+    Where the page marks its article or main content, lines outside add none. Several marked elements that together hold
+    little text are teasers and don't count. Outside an article, lines that are mostly links add none.
     """
-    if any(line.marked for line in lines):
-        return np.array([len(line.text) * line.marked for line in lines], int)
-    return np.array([len(line.text) * (2 * line.linked <= len(line.text)) for line in lines], int)
+    lengths, linked, article, content = np.array([(len(line.text), *line[1:]) for line in lines], int).reshape(-1, 4).T
+    prose = lengths * (2 * linked <= lengths)
+    for marks, counted in ((article, lengths), (content, prose)):
+        inside = counted * (marks > 0)
+        if inside.any() and (np.ptp(marks[marks > 0]) == 0 or 3 * inside.sum() >= prose.sum()):
+            return inside
+    return prose
 
 
 def dense_spans(lengths: np.ndarray, window: int, surge: int) -> list[tuple[int, int]]:

@@ -17,12 +17,14 @@ _CONTAINERS = frozenset("article center div header main section table td".split(
 _ENDED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 _FRAME = frozenset("html body main".split())
 
-# Words by which class names, ids and ARIA roles commonly mark what surrounds an article.
+# Words by which class names, ids and ARIA roles commonly mark what surrounds an article, and what holds it.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
+    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words that turn such a name into a remark about the layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
 _TOKEN = re.compile(
@@ -36,15 +38,19 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
 class Line(NamedTuple):
-    """A block of text, how many of its characters are links, and whether the page marks it as part of its article."""
+    """A block of text, how many of its characters are links, and the marked elements that it lies in.
+
+    ``article`` numbers the page's outermost articles from 1, ``content`` those named as main content; 0 is outside.
+    """
 
     text: str = ""
     linked: int = 0
-    marked: bool = False
+    article: int = 0
+    content: int = 0
 
 
 def strip_markup(page: str) -> list[Line]:
-    """A line per block of text, and an empty line for each container tag outside the article.
+    """A line per block of text, and an empty line for each container tag outside an article.
 
     Scripts, styles, hidden elements and marked furniture lose their text. Missing and stray end tags are tolerated.
     """
@@ -66,8 +72,9 @@ class _Reader:
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.stack: list[tuple[str, str]] = []
-        self.names, self.roles = Counter(), Counter()
+        self.stack: list[tuple[str, str, str]] = []
+        self.last_holder = None
+        self.names, self.roles, self.entered = Counter(), Counter(), Counter()
 
     def add(self, text: str) -> None:
         if text and not self.roles["furniture"]:
@@ -77,13 +84,17 @@ class _Reader:
 
     def open(self, name: str, attributes: str) -> None:
         if name in _ENDED_BY_SIBLING:
-            nearby = (other for other, _ in self.stack[:-9:-1] if other not in _INLINE)
+            nearby = (other for other, *_ in self.stack[:-9:-1] if other not in _INLINE)
             if next(nearby, None) == name:
                 self.close(name)
         self.end_line(name)
+        # Whatever wraps the main element, such as a page-wide form, is no furniture.
+        while name == "main" and self.roles["furniture"]:
+            self.close(self.stack[-1][0])
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             role = self.role_of(name, attributes)
-            self.stack.append((name, role))
+            self.stack.append((name, role, attributes))
+            self.entered[role] += not self.roles[role]
             self.names[name] += 1
             self.roles[role] += 1
 
@@ -91,7 +102,7 @@ class _Reader:
         self.end_line(name)
         still_open = self.names[name] - 1
         while self.names[name] > still_open >= 0:
-            ended, role = self.stack.pop()
+            ended, role, _ = self.stack.pop()
             self.names[ended] -= 1
             self.roles[role] -= 1
 
@@ -99,25 +110,32 @@ class _Reader:
         if tag in _INLINE:
             return
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append(Line(text, self.linked, self.roles["article"] > 0))
+            holder = self.stack[-1] if self.stack and self.stack[-1][0] in _CONTAINERS else None
+            # Like containers that follow each other and hold their text directly stand for paragraphs.
+            if holder and holder == self.last_holder and self.lines[-2:] == [Line(), Line()]:
+                del self.lines[-2:]
+            marks = (self.entered[role] if self.roles[role] else 0 for role in ("article", "content"))
+            self.lines.append(Line(text, self.linked, *marks))
+            self.last_holder = holder
         self.parts, self.linked = [], 0
         if tag in _CONTAINERS and not self.roles["article"] and not self.roles["furniture"]:
             self.lines.append(Line())
 
     def role_of(self, name: str, attributes: str) -> str:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        if name in _FURNITURE or (name == "header" and not self.names["article"]):
-            return "furniture"
-        if values and name not in _FRAME and _marks_furniture(values):
+        words = _naming_words(values) if values and name not in _FRAME else set()
+        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        heads_page = "header" in (name, *words) and not (self.roles["article"] or self.roles["content"])
+        if name in _FURNITURE or words & _FURNITURE_WORDS or heads_page or (hidden and name not in _FRAME):
             return "furniture"
-        if name in ("article", "main") or values.get("role") == "main":
+        if name == "article":
             return "article"
+        if name == "main" or (name in _CONTAINERS and words & _CONTENT_WORDS):
+            return "content"
         return "link" if name == "a" and "href" in values else "plain"
 
 
-def _marks_furniture(values: dict[str, str]) -> bool:
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
+def _naming_words(values: dict[str, str]) -> set[str]:
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     spelt = ({word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)} for label in labels)
-    return any(words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS for words in spelt)
+    return {word for words in spelt if not words & _LAYOUT_WORDS for word in words}

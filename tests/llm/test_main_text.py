@@ -27,6 +27,14 @@ PAGES = {
         f"Flood\n{LONG}\nShort.\nSee the map too. {LONG}",
     ),
     "two surges": (f"<div><p>{LONG}</p></div><div>Sale</div><div><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
+    "containers as paragraphs": (
+        f"<div><div class=x>Oh.</div><div class=x>{LONG}</div><div class=x>Ah.</div></div><div class=x>Legal</div>",
+        f"Oh.\n{LONG}\nAh.",
+    ),
+    "named content": (f'<div id="header">{LONG}</div><div class="postBody"><p>Hi.</p></div><div>{LONG}</div>', "Hi."),
+    "article within main": (f"<main><article><p>Hi.</p></article><div><p>{LONG}</p></div></main>", "Hi."),
+    "page-wide form": ('<form><p>Log in</p><div class="with-nav sidebar-wrap"><main>Hi.</main></div></form>', "Hi."),
+    "teasers": (f"<div><p>{LONG}</p></div><div><article>Also</article><article>More</article></div>", LONG),
     "short article": (f'<div class="banner">{LONG}</div><article><p>Hi.</p></article>', "Hi."),
     "inline markup": ("<P title='a > b'>un<I>believ</I>able \n\t 1 < 2 &lt;b&gt; 😀</P>", "unbelievable 1 < 2 <b> 😀"),
     "implied ends": ('<main><p class="notice">Closed<p>Open<ul><li hidden>No<li>Yes</ul></div></main>', "Open\nYes"),
