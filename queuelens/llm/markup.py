@@ -110,7 +110,7 @@ class _Reader:
         if tag in _INLINE:
             return
         if text := " ".join("".join(self.parts).split()):
-            holder = self.stack[-1] if self.stack and self.stack[-1][0] in _CONTAINERS else None
+            holder = (len(self.stack), self.stack[-1]) if self.stack and self.stack[-1][0] in _CONTAINERS else None
             # Like containers that follow each other and hold their text directly stand for paragraphs.
             if holder and holder == self.last_holder and self.lines[-2:] == [Line(), Line()]:
                 del self.lines[-2:]
