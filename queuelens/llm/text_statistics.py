@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from queuelens.llm.texts import hash_ngrams, hash_parts, hash_words, slices
+from queuelens.llm.texts import fold_hashes, hash_ngrams, hash_parts, hash_words, row_offsets, slices
 
 STATISTICS = (
     "words",
@@ -26,6 +26,8 @@ STATISTICS = (
     "repeated_line_share",
 )
 _CLASSES = _UPPER, _LETTER, _DIGIT, _SPACE, _STOP, _SYMBOL = range(6)
+# Any long text repeats most of its words, so a word counts as repeated only within a stretch of this many.
+_STRETCH_WORDS = 100
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -44,7 +46,9 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     characters = _count_classes(texts)
     visible = characters.sum(axis=0) - characters[_SPACE]
     hashes, rows = hash_words(texts)
-    words, distinct_words, top_word = _tally(hashes, rows, count)
+    words, _, top_word = _tally(hashes, rows, count)
+    stretches = (np.arange(len(rows)) - row_offsets(rows, count)[rows]) // _STRETCH_WORDS
+    _, distinct_words, _ = _tally(fold_hashes(np.stack([hashes, stretches.astype(np.uint64)])), rows, count)
     trigrams, distinct_trigrams, _ = _tally(*hash_ngrams(hashes, rows, 3), count)
     lines, distinct_lines, _ = _tally(*hash_parts(pc.split_pattern(texts, "\n")), count)
     doubled = np.bincount(rows[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])], minlength=count)

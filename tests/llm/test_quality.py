@@ -60,6 +60,14 @@ def test_with_nothing_to_tell_apart_every_text_gets_the_prior(spark, marks, scor
     assert by_key(quality.score_quality(docs, ensemble), "doc_id", "score") == pytest.approx({0: score, 1: score})
 
 
+def test_good_texts_joined_into_a_very_long_one_are_still_good(spark, medium_desk):
+    docs, labels = (spark.read.parquet(f"{medium_desk}/{name}.parquet") for name in ("documents", "labels"))
+    good = docs.join(labels.where("quality = 1"), "doc_id").orderBy("doc_id").collect()
+    lines = {line[:30]: line for row in good for line in row.text.split("\n")}
+    long_text = spark.createDataFrame([(0, "\n".join(lines.values()))], DOCS)
+    assert quality.score_quality(long_text, quality.fit_quality_rules(docs, labels)).first().score > 0.5
+
+
 def test_the_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, medium_desk, tmp_path):
     truth = by_key(spark.read.parquet(f"{medium_desk}/labels.parquet"), "doc_id", "quality")
     held_out = [doc for doc in truth if zlib.crc32(str(doc).encode()) % 5 == 0]
