@@ -35,6 +35,8 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 class Line(NamedTuple):
@@ -78,7 +80,7 @@ class _Reader:
 
     def add(self, text: str) -> None:
         if text and not self.roles["furniture"]:
-            self.parts.append(html.unescape(text))
+            self.parts.append(html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
             if self.roles["link"]:
                 self.linked += len(" ".join(self.parts[-1].split()))
 

@@ -54,7 +54,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out of training."""
+    """Every document's quality score and prediction, and whether its label was held out of training."""
     docs = read_table(spark, sf_dir, "documents", "doc_id")
     scored = quality.score_quality(docs, quality_rules(spark, docs, sf_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")

@@ -44,6 +44,7 @@ PAGES = {
     "empty": ("", ""),
     "null": (None, ""),
     "very long": ("<article>" + "<p><b>word<br>" * 30_000, "\n".join(["word"] * 30_000)),
+    "endless number": (f"<p>a&#{'9' * 5000};&#xD800;b</p>", "a��b"),
     "hostile": ("<a " * 50_000, ""),
 }
 
