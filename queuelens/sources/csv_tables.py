@@ -12,7 +12,7 @@ from queuelens.scaling.joins import join_lookup
 from queuelens.sources.schemas import SEQUENCE_COLUMNS, Schema, require_columns
 from queuelens.sources.scratch import materialise
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FILE = "_metadata.file_path"
 
 
