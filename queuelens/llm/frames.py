@@ -33,11 +33,11 @@ def bounded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame
 def with_offset(
     rows: DataFrame, within: Sequence[str], amount: Column, key: Sequence[str], seed: int, first_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Shuffle each group by a seeded hash of ``key`` and add ``offset``, the total ``amount`` of the rows before.
+    """Shuffle each group by a seeded hash of ``key`` and add each row's ``offset`` and the group's ``total``.
 
-    The groups are those of the non-null columns ``within``. Columns with few values in ``first_by`` outrank the hash.
-    A group is summed in stretches of the hash range, so no task holds it whole, and the order does not depend on how
-    many stretches there are.
+    Both are sums of ``amount``, the first over the rows before. The groups are those of the non-null columns
+    ``within``. Columns with few values in ``first_by`` outrank the hash. A group is summed in stretches of the hash
+    range, so no task holds it whole, and the order does not depend on how many stretches there are.
     """
     bits = (4 * shuffle_partitions(rows)).bit_length()
     drawn = rows.withColumns({"_draw": F.xxhash64(*key, F.lit(seed)), "_amount": amount})
@@ -49,6 +49,7 @@ def with_offset(
         return F.sum("_amount").over(so_far) - F.col("_amount")
 
     totals = drawn.groupBy(*stretch).agg(F.sum("_amount").alias("_amount"))
-    starts = totals.select(*stretch, before(within, [*first_by, "_stretch"]).alias("_start"))
+    total = F.sum("_amount").over(Window.partitionBy(*within)).alias("total")
+    starts = totals.select(*stretch, before(within, [*first_by, "_stretch"]).alias("_start"), total)
     offset = F.col("_start") + before(stretch, ["_draw", *key, "_amount"])
-    return drawn.join(starts, stretch).select(*rows.columns, offset.alias("offset"))
+    return drawn.join(starts, stretch).select(*rows.columns, offset.alias("offset"), "total")

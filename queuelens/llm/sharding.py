@@ -1,13 +1,14 @@
 """Evenly sized shards that keep linked documents together: balanced label propagation (Ugander and Backstrom, 2013).
 
-Only DataFrame operations are used, and only one row per shard is ever collected.
+Only DataFrame operations are used, and only one row per pair of shards is ever collected.
 """
 
 import itertools
 import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from queuelens.errors import InputError
@@ -17,7 +18,7 @@ from queuelens.sources.scratch import materialise, release
 
 _LOG = logging.getLogger(__name__)
 _PLACED = ("id", "size", "shard")
-_LEAST_PROGRESS = 0.001
+_QUOTA_STEPS = 100
 
 
 def link_equal_keys(docs: DataFrame, key_column: str, id_column: str = "doc_id") -> DataFrame:
@@ -34,14 +35,15 @@ def assign_shards(
     shards: int,
     id_column: str = "doc_id",
     size_column: str = "size",
-    max_steps: int = 12,
+    max_steps: int = 20,
+    min_gain: float = 0.005,
     seed: int = 0,
 ) -> DataFrame:
     """Per row of ``docs``: its id, its size, its ``shard`` and its ``slot`` there, both numbered from 0 without gaps.
 
     Linked documents start in a seeded even split. In each step they move to the shard with most of their neighbours,
-    as far as quotas allow, until the number of cut links stops falling. The unlinked ones then fill the shards to one
-    level, large ones first. Evenness outranks links: a group that outgrows a shard is split.
+    as far as quotas allow, until a step would join less than the share ``min_gain`` of the links. The unlinked ones
+    then fill the shards to one level, large ones first. Evenness outranks links: a group too large for a shard is cut.
 
     ``links`` has the ids ``a`` and ``b``. Direction, repeats, loops, nulls and unknown ids in it are ignored. A null
     or negative size is 0. Rows with a null id are unlinked. Rows that share a linked id move together, and each gets
@@ -59,7 +61,7 @@ def assign_shards(
     capacity = total / shards
 
     nodes = rows.dropna(subset="degree").groupBy("id", "degree").agg(F.sum("size").alias("size"))
-    settled, loads = _propagate(_fill(nodes, [0] * shards, seed), ends, shards, capacity, max_steps, seed)
+    settled, loads = _propagate(_fill(nodes, [0] * shards, seed), ends, shards, capacity, max_steps, min_gain, seed)
     if max(loads) > capacity:
         settled = materialise(_evict(settled, capacity, seed))
     rows = materialise(join_lookup(rows, settled.select("id", "shard"), ["id"], "size").select(*_PLACED))
@@ -68,29 +70,52 @@ def assign_shards(
     for tier in (F.col("size") > mean, F.col("size") <= mean):
         placed = placed.unionByName(_fill(free.where(tier), _per_shard(placed, shards, F.sum("size"))[0], seed))
     numbered = with_offset(placed, ["shard"], F.lit(1), ["id", "size"], seed)
-    return numbered.toDF(id_column, size_column, "shard", "slot")
+    return numbered.drop("total").toDF(id_column, size_column, "shard", "slot")
 
 
 def _propagate(
-    placed: DataFrame, ends: DataFrame, shards: int, capacity: float, max_steps: int, seed: int
+    placed: DataFrame, ends: DataFrame, shards: int, capacity: float, max_steps: int, min_gain: float, seed: int
 ) -> tuple[DataFrame, list[int]]:
     """The placement with the fewest cut links that the steps reach, and its load per shard."""
-    best, best_loads, best_cut = None, None, float("inf")
+    best, best_loads, best_cut = None, None, math.inf
     for step in range(max_steps + 1):
         wishes = materialise(_wishes(placed, ends, step, seed))
         release(placed)
-        loads, cuts, restless = _per_shard(wishes, shards, F.sum("size"), F.sum("cut"), F.count_if(F.col("gain") > 0))
-        _LOG.info("Step %d: %d links are cut.", step, sum(cuts) // 2)
-        stalled = sum(cuts) >= best_cut * (1 - _LEAST_PROGRESS)
-        if sum(cuts) < best_cut:
-            release(*([best] if step else []))
-            best, best_loads, best_cut = wishes, loads, sum(cuts)
-        if stalled or not any(restless) or step == max_steps:
+        sums = (F.sum(name).alias(name) for name in ("size", "gain", "cut", "at_home"))
+        flows = wishes.groupBy("shard", F.when(F.col("leaving"), F.col("target")).alias("target")).agg(*sums).collect()
+        loads = [0] * shards
+        for flow in flows:
+            loads[flow.shard] += flow.size
+        cut, kept = (sum(flow[name] for flow in flows) / 2 for name in ("cut", "at_home"))
+        _LOG.info("Step %d: %d of %d links are cut.", step, cut, cut + kept)
+        if cut >= best_cut:
+            release(wishes)
             break
-        placed = materialise(_move(wishes, [max(0.0, capacity - load) for load in loads], seed + step))
+        release(*([best] if step else []))
+        best, best_loads, best_cut = wishes, loads, cut
+
+        moves = sorted(flow for flow in flows if flow.target is not None)
+        admitted = _admitted_shares(moves, [capacity - load for load in loads])
+        if step == max_steps or sum(move.gain * admitted[move.target] for move in moves) <= min_gain * (cut + kept):
+            break
+        placed = materialise(_move(wishes, admitted, seed + step))
     return best, best_loads
 
 
+def _admitted_shares(moves: Sequence[Row], room: Sequence[float]) -> list[float]:
+    """The quotas: the share of the bytes wishing to enter each shard that fit, given those that get to leave it."""
+    admitted = [1.0] * len(room)
+    for _ in range(_QUOTA_STEPS):
+        free, wanted = list(room), [0] * len(room)
+        for move in moves:
+            free[move.shard] += move.size * admitted[move.target]
+            wanted[move.target] += move.size
+        before, admitted = admitted, [min(1.0, max(0.0, a) / b) if b else 1.0 for a, b in zip(free, wanted)]
+        if math.dist(before, admitted) < 1e-6:
+            break
+    return admitted
+
+
 def _wishes(placed: DataFrame, ends: DataFrame, step: int, seed: int) -> DataFrame:
     """Each node's links ``at_home`` and ``cut``, its best ``target``, the ``gain`` there and whether it may leave.
 
@@ -113,27 +138,17 @@ def _wishes(placed: DataFrame, ends: DataFrame, step: int, seed: int) -> DataFra
     return choices.withColumns(wish).drop("best")
 
 
-def _move(wishes: DataFrame, room: Sequence[float], seed: int) -> DataFrame:
-    """Grant wishes, larger gains first: as much as two shards can trade evenly, then as much as the target has room."""
+def _move(wishes: DataFrame, admitted: Sequence[float], seed: int) -> DataFrame:
+    """From each shard to each target, move the admitted share of the bytes, larger gains first."""
     leaving = wishes.where("leaving").withColumn("priority", -F.floor(F.log2("gain")))
-    flows = leaving.groupBy("shard", "target").agg(F.sum("size").alias("flow"))
-    pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
-    quota = F.when(F.count("*").over(pair) == 2, F.min("flow").over(pair)).otherwise(0)
-    quotas = flows.select("shard", "target", quota.alias("quota"))
-
-    end = F.col("offset") + F.col("size")
     queued = with_offset(leaving, ["shard", "target"], F.col("size"), ["id"], seed, ["priority"])
-    queued = join_lookup(queued, materialise(quotas), ["shard", "target"], "id")
-    queued = materialise(queued.withColumn("traded", end <= F.col("quota")).drop("offset"))
-    untraded = F.when(~F.col("traded"), F.col("size")).otherwise(0)
-    granted = F.col("traded") | (end <= F.lit(list(room))[F.col("target")])
-    moved = with_offset(queued, ["target"], untraded, ["id"], seed, ["priority"])
-    moved = moved.withColumn("shard", F.when(granted, F.col("target")).otherwise(F.col("shard")))
+    granted = F.col("offset") + F.col("size") / 2 <= F.col("total") * F.lit(list(admitted))[F.col("target")]
+    moved = queued.withColumn("shard", F.when(granted, F.col("target")).otherwise(F.col("shard")))
     return wishes.where(~F.col("leaving")).select(*_PLACED, "degree").unionByName(moved.select(*_PLACED, "degree"))
 
 
 def _evict(settled: DataFrame, capacity: float, seed: int) -> DataFrame:
-    """Unplace the least attached nodes of any shard that trades of whole documents have left too full."""
+    """Unplace the least attached nodes of any shard that moves of whole documents have left too full."""
     ranked = settled.withColumn("priority", -F.floor(F.log2(F.col("at_home") + 1)))
     queued = with_offset(ranked, ["shard"], F.col("size"), ["id"], seed, ["priority"])
     return queued.where(F.col("offset") + F.col("size") / 2 <= capacity)
@@ -154,7 +169,7 @@ def _fill(rows: DataFrame, loads: Sequence[int], seed: int) -> DataFrame:
 
     middle = F.col("offset") + amount / 2
     laid = with_offset(rows, [], amount, ["id"], seed)
-    return materialise(laid.withColumn("shard", shard_among(0, len(loads) - 1)).drop("offset"))
+    return materialise(laid.withColumn("shard", shard_among(0, len(loads) - 1)).drop("offset", "total"))
 
 
 def _per_shard(rows: DataFrame, shards: int, *totals: Column) -> list[list[int]]:
