@@ -2,7 +2,7 @@
 
 Equal texts are collapsed first. The distinct ones are shuffled on their band hashes, and buckets with the same lowest
 member form a group, so near copies meet once rather than once per band. A large group is cut into tiles of bounded
-size. Every candidate pair is verified in exactly one tile, on the full sets of 64-bit n-gram hashes.
+size. A candidate pair belongs to one tile, and is verified on the full sets of 64-bit n-gram hashes.
 
 Words are separated by white space and compared as written. A text of fewer than ``n`` words is one n-gram. A text
 without words, or a null one, is similar to nothing. Every row is a document: ids may be null or repeat, and a repeated
@@ -59,7 +59,8 @@ def similar_pairs(
         return pa.table([*ends, jaccard[across, down]], names=["a", "b", "jaccard"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    links = _tiles(rows, texts, similarity).applyInArrow(pairs, f"a {id_type}, b {id_type}, jaccard double")
+    tiles = _all_tiles(_candidates(rows, texts, similarity))
+    links = tiles.applyInArrow(pairs, f"a {id_type}, b {id_type}, jaccard double")
     named = join_lookup(members, texts.select("digest", F.col("id").alias("text_id")), ["digest"], "id")
     return (
         links.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "jaccard"),
@@ -75,7 +76,10 @@ def similarity_classes(
     A class is a connected set of linked documents and goes by its smallest id. ``n_links`` counts the other documents
     that reach the threshold with this one, its exact copies included.
     """
-    members, classes = _classify(_keyed(docs, id_column, text_column), similarity)
+    rows = _keyed(docs, id_column, text_column)
+    members, texts = _distinct_texts(rows, similarity)
+    found = _links_in(_all_tiles(_candidates(rows, texts, similarity)), similarity)
+    classes = _classes(texts, found, _connect(found))
     return join_lookup(members, classes, ["digest"], "id").select(
         F.col("id").alias(id_column),
         F.coalesce("class_id", "id").alias("class_id"),
@@ -86,10 +90,21 @@ def similarity_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row of each class, the one with the smallest id, with all its columns whatever their names."""
+    """One row of each class, the one with the smallest id, with all its columns whatever their names.
+
+    The classes are those of ``similarity_classes``. As no links are counted, texts that are already connected are not
+    compared, so a huge group of near copies costs about as much per text as a small one.
+    """
     rows = _keyed(docs, id_column, text_column)
-    members, classes = _classify(rows, similarity)
-    release(members)
+    members, texts = _distinct_texts(rows, similarity)
+    candidates = materialise(_candidates(rows, texts, similarity))
+    found = _links_in(_own_block_tiles(candidates), similarity)
+    components = _connect(found)
+    if not (large := candidates.where(F.col("blocks") > 1)).isEmpty():
+        found = found.union(_links_in(_outsider_tiles(large, components), similarity))
+        components = _connect(found)
+    release(members, candidates)
+    classes = _classes(texts, found, components)
     judged = join_lookup(rows.drop("text"), classes, ["digest"], "id")
     firsts = judged.where(F.col("is_first") & F.col("id").eqNullSafe(F.col("class_id")))
     kept = judged.where(F.col("n_links").isNull()).unionByName(keep_first(firsts, ["digest"], [F.to_json("row")]))
@@ -120,8 +135,8 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return members, materialise(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tiles(rows: DataFrame, texts: DataFrame, similarity: Similarity) -> GroupedData:
-    """The n-gram sets of the texts that share a bucket, grouped by ``group`` and a pair of its blocks."""
+def _candidates(rows: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The n-gram set of each text that shares a bucket, once per ``group``, with that group's number of ``blocks``."""
     entries = texts.select("node", "size", F.posexplode("buckets").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("texts"))
     shared = materialise(buckets.where(F.col("texts") > 1).drop("texts"))
@@ -139,13 +154,51 @@ def _tiles(rows: DataFrame, texts: DataFrame, similarity: Similarity) -> Grouped
     fetched = join_lookup(rows.drop("row"), wanted, ["digest"], "id").dropna(subset="node")
     fetched = keep_first(fetched.where(F.col("id").eqNullSafe(F.col("first"))), ["node"], ["id"])
     sets = fetched.select("node", "id", "copies", "seats", _sketch(similarity, True))
-    seated = sets.select("node", "id", "copies", "sketch.buckets", "sketch.ngrams", F.inline("seats")).select(
-        "*",
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
+    return sets.select("node", "id", "copies", "sketch.buckets", "sketch.ngrams", F.inline("seats"))
+
+
+def _all_tiles(candidates: DataFrame) -> GroupedData:
+    """Every block of a group against itself and every other."""
+    return _tiles(candidates, _block_among(F.col("blocks")), _up_to(F.col("blocks")))
+
+
+def _own_block_tiles(candidates: DataFrame) -> GroupedData:
+    """Every block against itself. The lowest text joins all of them, and in a large group a pair's band is ignored."""
+    blocks = F.col("blocks")
+    joined = F.when(F.col("node") == F.col("group"), _up_to(blocks)).otherwise(F.array(_block_among(blocks)))
+    bands = F.when(blocks > 1, _up_to(F.size("buckets"))).otherwise(F.col("bands"))
+    return _tiles(candidates.withColumn("bands", bands), F.explode(joined), F.array("block"))
+
+
+def _outsider_tiles(candidates: DataFrame, components: DataFrame) -> GroupedData:
+    """The texts outside a group's largest connected set, in blocks of their own, against the whole group."""
+    placed = join_lookup(candidates, components, ["node"], "group")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    share_outside = 1 - F.max("count") / F.sum("count")
+    cores = placed.groupBy("group", "blocks", "component").count().groupBy("group").agg(
+        F.max_by("component", "count").alias("core"), F.ceil(F.max("blocks") * share_outside).alias("outer")
     )
+    inside, outer, blocks = F.col("component") == F.col("core"), F.col("outer"), F.col("blocks")
+    return _tiles(
+        join_lookup(placed, materialise(cores), ["group"], "node"),
+        F.when(inside, outer + _block_among(blocks)).otherwise(_block_among(outer)),
+        _up_to(F.when(inside, outer).otherwise(outer + blocks)),
+    )
+
+
+def _tiles(candidates: DataFrame, block: Column, others: Column) -> GroupedData:
+    """Send each text to the tiles that pair its ``block`` with the blocks ``others`` of its group."""
+    placed = candidates.withColumn("block", block).withColumn("other", F.explode(others))
     sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return seated.withColumns(sides).drop("blocks", "other").groupBy("group", "low", "high")
+    return placed.withColumns(sides).groupBy("group", "low", "high")
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "group"), blocks)
+
+
+def _up_to(count: Column) -> Column:
+    return F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1))
 
 
 def _verify(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,14 +243,17 @@ def _summarise(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes[found], "root": nodes[roots[found]], "links": links[found]})
 
 
-def _classify(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Stored tables of every row's ``digest``, and of ``class_id``, ``is_first`` and ``n_links`` per linked text."""
-    members, texts = _distinct_texts(rows, similarity)
-    tiles = _tiles(rows, texts, similarity)
-    found = tiles.applyInArrow(lambda tile: _summarise(tile, similarity.threshold), "node long, root long, links long")
-    found = materialise(found)
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+def _links_in(tiles: GroupedData, similarity: Similarity) -> DataFrame:
+    schema = "node long, root long, links long"
+    return materialise(tiles.applyInArrow(lambda tile: _summarise(tile, similarity.threshold), schema))
+
+
+def _connect(found: DataFrame) -> DataFrame:
+    return connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+
 
+def _classes(texts: DataFrame, found: DataFrame, components: DataFrame) -> DataFrame:
+    """A stored table of ``class_id``, ``is_first`` and ``n_links`` per ``digest`` of a linked text."""
     near = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     linked = texts.join(near, "node", "left").select(
         "digest",
@@ -212,4 +268,4 @@ def _classify(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     classes = join_lookup(linked, firsts, ["component"], "digest")
     classes = materialise(classes.select("digest", F.col("first.id").alias("class_id"), is_first, "n_links"))
     release(texts, found, components, linked, firsts)
-    return members, classes
+    return classes

@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from queuelens.errors import InputError
+from queuelens.llm import jaccard_join
 from queuelens.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 from queuelens.llm.minhash import Banding
 from tests.llm.corpora import DOCS, edited, prose, with_clashing_columns
@@ -57,6 +58,21 @@ def test_classes_and_link_counts_equal_brute_force(spark, texts):
 
     assert 0.8 in links.values()
     assert found == {doc: (classes[doc], sum(doc in pair for pair in links)) for doc in range(len(texts))}
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs, SMALL_TILES).collect()) == sorted({*classes})
+
+
+def test_dropping_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    tiles, make_tiles = [], jaccard_join._tiles
+
+    def count_rows(*arguments):
+        tiles.extend(row["count"] for row in make_tiles(*arguments).count().collect())
+        return make_tiles(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", count_rows)
+    text = prose(1, 200)
+    docs = spark.createDataFrame([(doc, f"{text} copy{doc}") for doc in range(2000)], DOCS)
+    assert [row.doc_id for row in drop_near_duplicates(docs, Similarity(block_texts=20)).collect()] == [0]
+    assert max(tiles) < 50 and sum(tiles) < 3 * 2000
 
 
 def test_pairs_link_each_two_distinct_texts_once(spark, texts):
