@@ -1,10 +1,11 @@
 """The lattice of all ways to cut a batch of texts into pieces, with the exact probability of each step.
 
-No piece crosses the start of a word, so a text's lattice is a chain of its words' lattices, and each distinct word of
-the batch is built once.
+Texts fall into *words* between bytes that no piece joins, so a text's lattice is a chain of its words' lattices. Equal
+word endings have equal lattices, and each distinct one in the batch is built once.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -12,13 +13,12 @@ from queuelens.llm.pieces import PieceModel
 
 NO_EDGE = -1
 
-_SPACE = ord(" ")
 # The length of a UTF-8 character by its first byte; 0 for a continuation byte.
-_CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16])
+_CHARACTER_BYTES = np.repeat(np.int8([1, 0, 2, 3, 4]), [128, 64, 32, 16, 16])
 
 
 class Lattice:
-    """A node is a byte of a distinct word, or 0 for the end of any word. Its edges are ``first[node]`` onwards.
+    """A node is a word ending of ``remaining`` bytes; 0 is the empty one. Its edges are ``first[node]`` onwards.
 
     A segmentation's probability is proportional to the product of its pieces' probabilities to the power ``alpha``.
     ``log_prob`` is the chance of an edge given its node, and ``log_other`` that of leaving the node by any other.
@@ -26,89 +26,104 @@ class Lattice:
 
     def __init__(self, model: PieceModel, texts: list[bytes], alpha: float):
         self.offsets = np.cumsum([0, *map(len, texts)])
-        self.word_starts, words = _split_words(b"".join(texts), self.offsets, model.splits_at_spaces)
-        sizes = pc.binary_length(words.dictionary).to_numpy()
-        spelling = np.frombuffer(words.dictionary.buffers()[2] or b"", np.uint8, sizes.sum())
-        remaining = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(spelling))
-
-        # Numbering nodes by their distance from the end puts each step of the backward pass in one run of edges.
-        by_distance = np.argsort(remaining.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
-        node_at = np.zeros(len(spelling) + 1, np.int64)
-        node_at[by_distance] = np.arange(1, len(spelling) + 1)
-        self.remaining = np.append(0, remaining[by_distance])
-        self.word_nodes = node_at[np.cumsum(sizes) - sizes][words.indices.to_numpy()]
-
-        places, lengths, pieces = _match_pieces(model, spelling, remaining, by_distance)
-        order = np.argsort(node_at[places], kind="stable")
-        places, self.length, self.piece = places[order], lengths[order], pieces[order]
-        self.source = node_at[places]
-        self.target = np.where(self.length < remaining[places], node_at[places + self.length], 0)
-        self.first = np.append(0, np.cumsum(np.bincount(self.source, minlength=len(node_at))))
-        self._weigh(alpha * model.log_probs[self.piece])
+        self.word_starts, words = _split_words(b"".join(texts), self.offsets, model.joins)
+        whole_words, heads, tails, self.remaining = _endings(words.dictionary)
+        self.word_nodes = whole_words.take(words.indices.to_numpy())
+        self._link(_match_pieces(model, heads, tails))
+        self._weigh((alpha * model.log_probs).take(self.piece))
 
     def walk(self, uniforms: np.ndarray) -> np.ndarray:
         """Sample a path through every text, given a random number per byte: the edge that starts at each byte."""
         path = np.full(len(uniforms), NO_EDGE, np.int32)
         places, nodes = self.word_starts, self.word_nodes
         while len(nodes):
-            edges, draws = self.first[nodes], uniforms[places]
-            further = np.flatnonzero(draws >= self.cumulative[edges])
+            edges, draws = self.first.take(nodes), uniforms.take(places)
+            further = np.flatnonzero(draws >= self.cumulative.take(edges))
             while len(further):
                 edges[further] += 1
                 further = further[draws[further] >= self.cumulative[edges[further]]]
             path[places] = edges
-            nodes = self.target[edges]
-            going_on = np.flatnonzero(nodes)
-            places, nodes = places[going_on] + self.length[edges[going_on]], nodes[going_on]
+            nodes = self.target.take(edges)
+            going_on = np.flatnonzero(nodes > 0)
+            places, nodes = places.take(going_on) + self.length.take(edges.take(going_on)), nodes.take(going_on)
         return path
 
+    def _link(self, matches: list[tuple]) -> None:
+        """Lay out the edges node by node, keeping the order of ``matches`` within each."""
+        degree = np.bincount(np.concatenate([sources for sources, _, _ in matches]), minlength=len(self.remaining))
+        self.first = np.append(0, np.cumsum(degree))
+        self.source = np.repeat(np.arange(len(degree), dtype=np.int32), degree)
+        self.piece, self.target = np.empty((2, self.first[-1]), np.int32)
+        free = self.first.copy()
+        for sources, targets, pieces in matches:
+            edges = free.take(sources)
+            free[sources], self.target[edges], self.piece[edges] = edges + 1, targets, pieces
+        self.length = np.repeat(self.remaining, degree) - self.remaining.take(self.target)
+
     def _weigh(self, scores: np.ndarray) -> None:
         """The backward algorithm: sum the weight of all paths from each node, then normalise its edges by that."""
         log_total = np.zeros(len(self.remaining))
         levels = np.flatnonzero(np.diff(self.remaining, append=-1)) + 1
         for low, high in zip(levels, levels[1:]):
             edges = slice(self.first[low], self.first[high])
-            scores[edges] += log_total[self.target[edges]]
+            scores[edges] += log_total.take(self.target[edges])
             log_total[low:high] = np.logaddexp.reduceat(scores[edges], self.first[low:high] - edges.start)
-        self.log_prob = scores - log_total[self.source]
-
         degree = np.diff(self.first)
-        other = np.maximum(-np.expm1(self.log_prob), np.finfo(float).tiny)
-        self.log_other = np.where(degree[self.source] > 1, np.log(other), -np.inf)
+        self.log_prob = np.subtract(scores, np.repeat(log_total, degree), out=scores)
+
+        self.log_other = np.log(np.maximum(-np.expm1(self.log_prob), np.finfo(float).tiny))
+        self.log_other[self.first.take(np.flatnonzero(degree == 1))] = -np.inf
         self.cumulative = np.exp(self.log_prob)
         for rank in range(1, degree.max()):
-            edges = self.first[:-1][degree > rank] + rank
+            edges = self.first.take(np.flatnonzero(degree > rank)) + rank
             self.cumulative[edges] += self.cumulative[edges - 1]
         self.cumulative[self.first[2:] - 1] = 1
 
 
-def _split_words(data: bytes, offsets: np.ndarray, at_spaces: bool) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """Where each word starts, its leading spaces included, and the words."""
-    spaces = (np.frombuffer(data, np.uint8) == _SPACE) & at_spaces
+def _split_words(data: bytes, offsets: np.ndarray, joins: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where each word starts, and the words."""
+    pairs = np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=1)
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = spaces[1:] & ~spaces[:-1]
+    starts[1:-1] = ~joins.take(pairs)
     starts[offsets] = True
     cuts = np.flatnonzero(starts)
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     return cuts[:-1], words.dictionary_encode()
 
 
-def _match_pieces(
-    model: PieceModel, spelling: np.ndarray, remaining: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """The place, length and id of every piece within a word, longest first, by walking the trie from all places."""
-    width, matches = _CHARACTER_BYTES[spelling], []
-    spelt = np.zeros(len(spelling), bool)
-    places, states, length = starts, np.zeros(len(starts), np.int64), 0
-    while len(places):
-        states = model.arcs.get_indexer(states * 256 + spelling[places + length]) + 1
-        length += 1
-        pieces = model.piece_at[states]
-        found = places[pieces >= 0]
-        matches.append((found, np.full(len(found), length), pieces[pieces >= 0]))
-        spelt[found[width[found] == length]] = True
-        going_on = np.flatnonzero((states > 0) & (remaining[places] > length))
-        places, states = places[going_on], states[going_on]
+def _endings(words: pa.Array) -> tuple[np.ndarray, ...]:
+    """Number the distinct endings, shortest first: each word's node, and each node's first byte, rest and length."""
+    sizes = pc.binary_length(words).to_numpy()
+    spelling, ends = np.frombuffer(words.buffers()[2] or b"", np.uint8), np.cumsum(sizes)
+    nodes, longer = np.zeros(len(words), np.int64), np.arange(len(words))
+    levels, count = [np.zeros(1, np.int64)], 1
+    while len(longer):
+        codes, level = pd.factorize(nodes.take(longer) * 256 + spelling.take(ends.take(longer) - len(levels)))
+        nodes[longer] = codes + count
+        longer, count = longer.compress(sizes.take(longer) > len(levels)), count + len(level)
+        levels.append(level)
+    tails, heads = np.divmod(np.concatenate(levels), 256)
+    return nodes, heads, tails, np.repeat(np.arange(len(levels), dtype=np.int32), list(map(len, levels)))
+
+
+def _match_pieces(model: PieceModel, heads: np.ndarray, tails: np.ndarray) -> list[tuple]:
+    """The source nodes, target nodes and ids of all pieces, longest first, by walking the trie from every node."""
+    width, matches = _CHARACTER_BYTES.take(heads), []
+    spelt = np.arange(len(heads)) == 0
+    sources = targets = np.arange(1, len(heads))
+    states = np.zeros(len(sources), np.int64)
+    while len(sources):
+        states, targets = model.arcs.get_indexer(states * 256 + heads.take(targets)) + 1, tails.take(targets)
+        pieces = model.piece_at.take(states)
+        complete = np.flatnonzero(pieces >= 0)
+        found = sources.take(complete)
+        matches.append((found, targets.take(complete), pieces.take(complete)))
+        spelt[found.compress(width.take(found) == len(matches))] = True
+        going_on = np.flatnonzero((states > 0) & (targets > 0))
+        sources, targets, states = sources.take(going_on), targets.take(going_on), states.take(going_on)
+
     unknown = np.flatnonzero(~spelt)
-    spans = np.ones_like(unknown) if model.has_bytes else np.maximum(width[unknown], 1)
-    return tuple(map(np.concatenate, zip(*reversed(matches), (unknown, spans, model.fallback[spelling[unknown]]))))
+    targets = tails[unknown]
+    for byte in () if model.has_bytes else (1, 2, 3):
+        targets = np.where(width[unknown] > byte, tails[targets], targets)
+    return [*reversed(matches), (unknown, targets, model.fallback[heads[unknown]])]

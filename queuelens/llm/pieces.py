@@ -1,7 +1,7 @@
 """A SentencePiece vocabulary as arrays: a trie for building lattices, log-probabilities, and decoding."""
 
+import itertools
 import os
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 # Text that every rewriting normaliser changes: odd white space, a capital, a ligature and a combining accent.
-_PROBE = " A  b\tﬁ é  \n"
+_PROBE = " A  b\t\N{LATIN SMALL LIGATURE FI} e\N{COMBINING ACUTE ACCENT} \N{NO-BREAK SPACE}\n"
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,7 @@ class PieceModel:
 
     The trie's state ``i + 1`` is entered by ``arcs[i]``, which is 256 times the state before plus a byte.
     ``fallback`` holds the piece of each byte; without byte pieces, a whole character becomes the unknown piece.
+    ``joins[a, b]`` says whether some piece or character has the byte ``b`` right after ``a``.
     """
 
     surfaces: pa.Array
@@ -33,7 +34,7 @@ class PieceModel:
     piece_at: np.ndarray
     fallback: np.ndarray
     has_bytes: bool
-    splits_at_spaces: bool
+    joins: np.ndarray
     prefix: str
     normaliser: sentencepiece.SentencePieceProcessor | None
 
@@ -62,6 +63,10 @@ class PieceModel:
                     state = arcs.setdefault(state * 256 + byte, len(arcs) + 1)
                 ends[state] = number
 
+        joins = np.zeros((256, 256), bool)
+        joins[:, 0x80:0xC0] = True
+        for pair in {pair for number in ends.values() for pair in itertools.pairwise(surfaces[number])}:
+            joins[pair] = True
         scores = np.array([model.get_score(number) for number in range(len(model))])
         if (scores == scores.round()).all():
             zipf = 1 / np.arange(1, len(model) + 1)
@@ -75,7 +80,7 @@ class PieceModel:
             piece_at=np.array([ends.get(state, -1) for state in range(len(arcs) + 1)], np.int32),
             fallback=fallback,
             has_bytes=bool((fallback != model.unk_id()).all()),
-            splits_at_spaces=not any(re.search(b"[^ ] ", surfaces[number]) for number in ends.values()),
+            joins=joins,
             prefix=prefix,
             normaliser=model if rewrites else None,
         )

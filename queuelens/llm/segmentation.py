@@ -121,13 +121,13 @@ def _search(lattice: Lattice, walks: list[np.ndarray], random: np.random.Generat
     while agenda and len(found) < len(walks):
         branch, path = heapq.heappop(agenda), walks[len(found)]
         log_left = _enter(lattice, branch, path, random) if branch.tried else None
-        places = np.flatnonzero(path != NO_EDGE)
-        edges = path[places].astype(np.intp)
-        log_reach = np.append(0.0, np.cumsum(lattice.log_prob[edges]))
-        found.append((lattice.piece[edges], float(log_reach[-1])))
+        (places,) = (path != NO_EDGE).nonzero()
+        edges, log_reach = path.take(places).astype(np.intp), np.zeros(len(places) + 1)
+        lattice.log_prob.take(edges).cumsum(out=log_reach[1:])
+        found.append((lattice.piece.take(edges), float(log_reach[-1])))
 
-        start = np.searchsorted(places, branch.place)
-        log_forks = log_reach[start:-1] + lattice.log_other[edges[start:]]
+        start = places.searchsorted(branch.place)
+        log_forks = log_reach[start:-1] + lattice.log_other.take(edges[start:])
         if branch.tried:
             log_forks[0] = log_reach[start] + log_left
         noisy = log_forks - np.log(random.standard_exponential(len(log_forks)))

@@ -7,14 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch, between rows, into ranges of about 2 MiB, which bounds the arrays made from each."""
+    """Cut a batch, between rows, into ranges of about 1 MiB, which bounds the arrays made from each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = [0, *(np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
