@@ -93,7 +93,7 @@ def drop_near_duplicates(
     """One row of each class, the one with the smallest id, with all its columns whatever their names.
 
     The classes are those of ``similarity_classes``. As no links are counted, texts that are already connected are not
-    compared, so a huge group of near copies costs about as much per text as a small one.
+    compared, so only the texts that a first pass leaves outside a huge group of near copies meet all of it.
     """
     rows = _keyed(docs, id_column, text_column)
     members, texts = _distinct_texts(rows, similarity)
@@ -101,8 +101,11 @@ def drop_near_duplicates(
     found = _links_in(_own_block_tiles(candidates), similarity)
     components = _connect(found)
     if not (large := candidates.where(F.col("blocks") > 1)).isEmpty():
-        found = found.union(_links_in(_outsider_tiles(large, components), similarity))
-        components = _connect(found)
+        further = _links_in(_outsider_tiles(large, components), similarity)
+        if not further.isEmpty():
+            release(components)
+            found = found.union(further)
+            components = _connect(found)
     release(members, candidates)
     classes = _classes(texts, found, components)
     judged = join_lookup(rows.drop("text"), classes, ["digest"], "id")
