@@ -10,6 +10,8 @@ import corpus_pipeline
 from queuelens.llm import queries, statements
 from queuelens.llm.pieces import PieceModel
 from queuelens.llm.segmentation import decode_pieces
+from queuelens.scaling import bounds
+from queuelens.session import run_together
 from queuelens.sources.scratch import materialise
 from tests.llm.corpora import edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, run_ahead
@@ -62,6 +64,17 @@ def test_query_equals_its_sql_with_copies_and_nulls(spark, small_desk, tmp_path,
         assert_same_rows(query(spark, str(tmp_path)).toArrow(), database.sql(statement).to_arrow_table())
 
 
+def test_results_are_the_same_when_no_lookup_is_small_enough_to_broadcast(spark, small_desk, monkeypatch):
+    jobs = queries.near_duplicate_classes, queries.surrogate_documents, queries.document_shards, queries.source_mix
+
+    def results() -> list:
+        return run_together(spark, *(lambda job=job: sorted(job(spark, small_desk).collect()) for job in jobs))
+
+    broadcast = results()
+    monkeypatch.setattr(bounds, "BROADCAST_BYTES", 0)
+    assert results() == broadcast
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # Made up for the test: shouted junk, copies and an address.
     texts = {doc: prose(doc, 90).upper() if doc % 4 == 0 else prose(doc, 90) for doc in range(120)}
