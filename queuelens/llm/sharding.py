@@ -18,6 +18,7 @@ from queuelens.sources.scratch import materialise, release
 
 _LOG = logging.getLogger(__name__)
 _PLACED = ("id", "size", "shard")
+_LEAST_PROGRESS = 0.001
 _QUOTA_STEPS = 100
 
 
@@ -35,15 +36,14 @@ def assign_shards(
     shards: int,
     id_column: str = "doc_id",
     size_column: str = "size",
-    max_steps: int = 20,
-    min_gain: float = 0.005,
+    max_steps: int = 12,
     seed: int = 0,
 ) -> DataFrame:
     """Per row of ``docs``: its id, its size, its ``shard`` and its ``slot`` there, both numbered from 0 without gaps.
 
     Linked documents start in a seeded even split. In each step they move to the shard with most of their neighbours,
-    as far as quotas allow, until a step would join less than the share ``min_gain`` of the links. The unlinked ones
-    then fill the shards to one level, large ones first. Evenness outranks links: a group too large for a shard is cut.
+    as far as quotas allow, until the number of cut links stops falling. The unlinked ones then fill the shards to one
+    level, large ones first. Evenness outranks links: a group that outgrows a shard is split.
 
     ``links`` has the ids ``a`` and ``b``. Direction, repeats, loops, nulls and unknown ids in it are ignored. A null
     or negative size is 0. Rows with a null id are unlinked. Rows that share a linked id move together, and each gets
@@ -61,7 +61,7 @@ def assign_shards(
     capacity = total / shards
 
     nodes = rows.dropna(subset="degree").groupBy("id", "degree").agg(F.sum("size").alias("size"))
-    settled, loads = _propagate(_fill(nodes, [0] * shards, seed), ends, shards, capacity, max_steps, min_gain, seed)
+    settled, loads = _propagate(_fill(nodes, [0] * shards, seed), ends, shards, capacity, max_steps, seed)
     if max(loads) > capacity:
         settled = materialise(_evict(settled, capacity, seed))
     rows = materialise(join_lookup(rows, settled.select("id", "shard"), ["id"], "size").select(*_PLACED))
@@ -74,12 +74,12 @@ def assign_shards(
 
 
 def _propagate(
-    placed: DataFrame, ends: DataFrame, shards: int, capacity: float, max_steps: int, min_gain: float, seed: int
+    placed: DataFrame, ends: DataFrame, shards: int, capacity: float, max_steps: int, seed: int
 ) -> tuple[DataFrame, list[int]]:
     """The placement with the fewest cut links that the steps reach, and its load per shard."""
-    best, best_loads, best_cut = None, None, math.inf
+    best, best_loads, best_cut, admitted = None, None, math.inf, [1.0] * shards
     for step in range(max_steps + 1):
-        wishes = materialise(_wishes(placed, ends, step, seed))
+        wishes = materialise(_wishes(placed, ends, admitted, step, seed))
         release(placed)
         sums = (F.sum(name).alias(name) for name in ("size", "gain", "cut", "at_home"))
         flows = wishes.groupBy("shard", F.when(F.col("leaving"), F.col("target")).alias("target")).agg(*sums).collect()
@@ -96,7 +96,7 @@ def _propagate(
 
         moves = sorted(flow for flow in flows if flow.target is not None)
         admitted = _admitted_shares(moves, [capacity - load for load in loads])
-        if step == max_steps or sum(move.gain * admitted[move.target] for move in moves) <= min_gain * (cut + kept):
+        if step == max_steps or sum(move.gain * admitted[move.target] for move in moves) <= _LEAST_PROGRESS * cut:
             break
         placed = materialise(_move(wishes, admitted, seed + step))
     return best, best_loads
@@ -116,13 +116,15 @@ def _admitted_shares(moves: Sequence[Row], room: Sequence[float]) -> list[float]
     return admitted
 
 
-def _wishes(placed: DataFrame, ends: DataFrame, step: int, seed: int) -> DataFrame:
+def _wishes(placed: DataFrame, ends: DataFrame, admitted: Sequence[float], step: int, seed: int) -> DataFrame:
     """Each node's links ``at_home`` and ``cut``, its best ``target``, the ``gain`` there and whether it may leave.
 
-    A node only follows a neighbour that outranks it, so two neighbours do not swap places for ever. The first step
-    ranks by degree, which gathers whole groups around their hubs at once.
+    A node only follows a neighbour that outranks it, so two neighbours do not swap places for ever. Even steps rank
+    by degree, which gathers whole groups around their hubs at once. Odd steps rank by whether a node's shard has just
+    ``admitted`` everyone, so a hub whose group was turned away goes to meet it.
     """
-    rank = F.array(F.col("degree") if step == 0 else F.lit(0), F.xxhash64("id", F.lit(seed + step)))
+    has_room = F.lit([int(share == 1) for share in admitted])[F.col("shard")]
+    rank = F.array(has_room if step % 2 else F.col("degree"), F.xxhash64("id", F.lit(seed + step)))
     neighbours = placed.select(F.col("id").alias("neighbour"), F.col("shard").alias("target"), rank.alias("rank"))
     pulls = join_lookup(ends, neighbours, ["neighbour"], "id").dropna(subset="target")
     pulls = pulls.groupBy("id", "target").agg(F.count("*").alias("pull"), F.max("rank").alias("rank"))
@@ -135,13 +137,14 @@ def _wishes(placed: DataFrame, ends: DataFrame, step: int, seed: int) -> DataFra
     )
     gain = F.coalesce(F.col("best.pull") - F.col("at_home"), F.lit(0))
     wish = {"target": F.col("best.target"), "gain": gain, "leaving": (gain > 0) & (F.col("best.rank") > rank)}
-    return choices.withColumns(wish).drop("best")
+    return choices.withColumns(wish | {"followed_rank": F.col("best.rank")[0]}).drop("best")
 
 
 def _move(wishes: DataFrame, admitted: Sequence[float], seed: int) -> DataFrame:
-    """From each shard to each target, move the admitted share of the bytes, larger gains first."""
-    leaving = wishes.where("leaving").withColumn("priority", -F.floor(F.log2("gain")))
-    queued = with_offset(leaving, ["shard", "target"], F.col("size"), ["id"], seed, ["priority"])
+    """From each shard to each target, move the admitted share of the bytes: larger gains, then larger hubs first."""
+    priorities = {f"by_{name}": -F.floor(F.log2(F.col(name) + 0.5)) for name in ("gain", "followed_rank")}
+    leaving = wishes.where("leaving").withColumns(priorities)
+    queued = with_offset(leaving, ["shard", "target"], F.col("size"), ["id"], seed, list(priorities))
     granted = F.col("offset") + F.col("size") / 2 <= F.col("total") * F.lit(list(admitted))[F.col("target")]
     moved = queued.withColumn("shard", F.when(granted, F.col("target")).otherwise(F.col("shard")))
     return wishes.where(~F.col("leaving")).select(*_PLACED, "degree").unionByName(moved.select(*_PLACED, "degree"))
