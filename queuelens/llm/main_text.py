@@ -23,7 +23,8 @@ def extract_main_text(
 
     def extract(page: str | None) -> str:
         lines = strip_markup(page or "")
-        spans = dense_spans(line_lengths(lines), window, surge)
+        lengths = line_lengths(lines)
+        spans = near_headline(lines, lengths, dense_spans(lengths, window, surge))
         return "\n".join(line.text for start, end in spans for line in lines[start:end] if line.text)
 
     @F.arrow_udf("string")
@@ -39,7 +40,8 @@ def line_lengths(lines: list[Line]) -> np.ndarray:
     Where the page marks its article or main content, lines outside add none. Several marked elements that together hold
     little text are teasers and don't count. Outside an article, lines that are mostly links add none.
     """
-    lengths, linked, article, content = np.array([(len(line.text), *line[1:]) for line in lines], int).reshape(-1, 4).T
+    figures = [(len(line.text), line.linked, line.article, line.content) for line in lines]
+    lengths, linked, article, content = np.array(figures, int).reshape(-1, 4).T
     prose = lengths * (2 * linked <= lengths)
     for marks, counted in ((article, lengths), (content, prose)):
         inside = counted * (marks > 0)
@@ -58,3 +60,22 @@ def dense_spans(lengths: np.ndarray, window: int, surge: int) -> list[tuple[int,
     rises, dives = np.flatnonzero(np.diff(blocks > 0, prepend=False)).reshape(-1, 2).T.tolist()
     level = min(surge, blocks.max())
     return [(rise, dive - window + 1) for rise, dive in zip(rises, dives) if blocks[rise:dive].max() >= level]
+
+
+def near_headline(lines: list[Line], lengths: np.ndarray, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans that belong to the article, where unnamed comments, notices or sidebars surge too.
+
+    They lie in the smallest container that holds both the headline and the heaviest span, or in containers just like
+    that span's. Without a headline, or within an article element, all spans belong.
+    """
+    if len(spans) < 2:
+        return spans
+    peaks = [start + lengths[start:end].argmax() for start, end in spans]
+    core = peaks[np.argmax([lengths[start:end].sum() for start, end in spans])]
+    headline = next((number for number in range(core, -1, -1) if lines[number].is_headline), None)
+    if headline is None or lines[core].article:
+        return spans
+    depths = np.array([line.depth for line in lines])
+    outside = np.flatnonzero(depths < depths[headline : core + 1].min())
+    first, last = outside[outside < core].max(initial=-1), outside[outside > core].min(initial=len(lines))
+    return [span for span, peak in zip(spans, peaks) if first < peak < last or lines[peak].path == lines[core].path]

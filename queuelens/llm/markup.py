@@ -43,12 +43,24 @@ class Line(NamedTuple):
     """A block of text, how many of its characters are links, and the marked elements that it lies in.
 
     ``article`` numbers the page's outermost articles from 1, ``content`` those named as main content; 0 is outside.
+    ``depth`` counts the containers around the line, and ``path`` is equal where their tags and classes are.
     """
 
     text: str = ""
     linked: int = 0
     article: int = 0
     content: int = 0
+    depth: int = 0
+    path: int = 0
+    is_headline: bool = False
+
+
+class _Element(NamedTuple):
+    name: str = ""
+    role: str = "plain"
+    attributes: str = ""
+    depth: int = 0
+    path: int = 0
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -74,7 +86,8 @@ class _Reader:
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.stack: list[tuple[str, str, str]] = []
+        self.stack = [_Element()]
+        self.wrappers: list[int] = []
         self.last_holder = None
         self.names, self.roles, self.entered = Counter(), Counter(), Counter()
 
@@ -92,43 +105,64 @@ class _Reader:
         self.end_line(name)
         # Whatever wraps the main element, such as a page-wide form, is no furniture.
         while name == "main" and self.roles["furniture"]:
-            self.close(self.stack[-1][0])
+            self.close(self.stack[-1].name)
+        if name == "h1" and self.is_marked() and len(self.wrappers) == self.roles["furniture"]:
+            self.free_wrappers()
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            role = self.role_of(name, attributes)
-            self.stack.append((name, role, attributes))
-            self.entered[role] += not self.roles[role]
-            self.names[name] += 1
-            self.roles[role] += 1
+            self.enter(name, attributes)
+
+    def enter(self, name: str, attributes: str) -> None:
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        words = _naming_words(values) if values and name not in _FRAME else set()
+        role, (*_, depth, path) = self.role_of(name, values, words), self.stack[-1]
+        if name in _CONTAINERS:
+            depth, path = depth + 1, hash((path, name, values.get("class")))
+        if role == "furniture" and _may_wrap_page(name, words) and not _is_hidden(values) and not self.is_marked():
+            self.wrappers.append(len(self.stack))
+        self.stack.append(_Element(name, role, attributes, depth, path))
+        self.entered[role] += not self.roles[role]
+        self.names[name] += 1
+        self.roles[role] += 1
+
+    def free_wrappers(self) -> None:
+        """A form or sidebar layout that turns out to hold the article and its headline is no furniture either."""
+        while self.wrappers:
+            place = self.wrappers.pop()
+            self.stack[place] = self.stack[place]._replace(role="plain")
+            self.roles.update(furniture=-1, plain=1)
 
     def close(self, name: str) -> None:
         self.end_line(name)
         still_open = self.names[name] - 1
         while self.names[name] > still_open >= 0:
-            ended, role, _ = self.stack.pop()
-            self.names[ended] -= 1
-            self.roles[role] -= 1
+            ended = self.stack.pop()
+            self.names[ended.name] -= 1
+            self.roles[ended.role] -= 1
+            if self.wrappers and self.wrappers[-1] == len(self.stack):
+                self.wrappers.pop()
 
     def end_line(self, tag: str = "") -> None:
         if tag in _INLINE:
             return
+        inner = self.stack[-1]
         if text := " ".join("".join(self.parts).split()):
-            holder = (len(self.stack), self.stack[-1]) if self.stack and self.stack[-1][0] in _CONTAINERS else None
+            holder = (len(self.stack), inner) if inner.name in _CONTAINERS else None
             # Like containers that follow each other and hold their text directly stand for paragraphs.
-            if holder and holder == self.last_holder and self.lines[-2:] == [Line(), Line()]:
+            if holder and holder == self.last_holder and not any(line.text for line in self.lines[-2:]):
                 del self.lines[-2:]
             marks = (self.entered[role] if self.roles[role] else 0 for role in ("article", "content"))
-            self.lines.append(Line(text, self.linked, *marks))
+            self.lines.append(Line(text, self.linked, *marks, inner.depth, inner.path, self.names["h1"] > 0))
             self.last_holder = holder
         self.parts, self.linked = [], 0
         if tag in _CONTAINERS and not self.roles["article"] and not self.roles["furniture"]:
-            self.lines.append(Line())
+            self.lines.append(Line(depth=inner.depth))
 
-    def role_of(self, name: str, attributes: str) -> str:
-        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        words = _naming_words(values) if values and name not in _FRAME else set()
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        heads_page = "header" in (name, *words) and not (self.roles["article"] or self.roles["content"])
-        if name in _FURNITURE or words & _FURNITURE_WORDS or heads_page or (hidden and name not in _FRAME):
+    def is_marked(self) -> bool:
+        return self.roles["article"] > 0 or self.roles["content"] > 0
+
+    def role_of(self, name: str, values: dict[str, str], words: set[str]) -> str:
+        heads_page = "header" in (name, *words) and not self.is_marked()
+        if name in _FURNITURE or words & _FURNITURE_WORDS or heads_page or (_is_hidden(values) and name not in _FRAME):
             return "furniture"
         if name == "article":
             return "article"
@@ -137,6 +171,16 @@ class _Reader:
         return "link" if name == "a" and "href" in values else "plain"
 
 
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+
+def _may_wrap_page(name: str, words: set[str]) -> bool:
+    """Some sites put a whole page into one form, or into a container with a name like "layout sidebar-left"."""
+    named = words & _FURNITURE_WORDS
+    return not named if name == "form" else name in _CONTAINERS and named == {"sidebar"} and named != words
+
+
 def _naming_words(values: dict[str, str]) -> set[str]:
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     spelt = ({word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)} for label in labels)

@@ -8,6 +8,7 @@ from tests.llm.corpora import with_clashing_columns
 from tests.support import by_key
 
 LONG = " ".join(["The river rose overnight and the ferry stayed at its mooring."] * 3)
+REMARK = "I took that ferry for eleven years and I never once saw the river stand as high as it does now."
 MENU = "".join(f'<li><a href="/{number}">Section number {number} of this site</a></li>' for number in range(9))
 
 PAGES = {
@@ -34,6 +35,26 @@ PAGES = {
     "named content": (f'<div id="header">{LONG}</div><div class="postBody"><p>Hi.</p></div><div>{LONG}</div>', "Hi."),
     "article within main": (f"<main><article><p>Hi.</p></article><div><p>{LONG}</p></div></main>", "Hi."),
     "page-wide form": ('<form><p>Log in</p><div class="with-nav sidebar-wrap"><main>Hi.</main></div></form>', "Hi."),
+    "form around the article": (
+        f"<form><p>Log in</p><article><h1>Flood</h1><p>{LONG}</p><form>Reply</form></article></form><nav>Home</nav>",
+        f"Flood\n{LONG}",
+    ),
+    "sidebar layout": (
+        f"""<div class="page sidebar-left"><div class="sidebar"><article><h1>Also</h1>{REMARK}</article></div>
+        <div class="post"><h1>Flood</h1><p>{LONG}</p></div><div id="comments"><article><h1>Re</h1></article></div>""",
+        f"Flood\n{LONG}",
+    ),
+    "hidden form": ("<form hidden><article><h1>Draft</h1></article></form><p>Hi.</p>", "Hi."),
+    "unnamed comments and sidebar": (
+        f"""<div class=a><p>{REMARK}</p></div><div class=b><div class=c><h1>Flood</h1><p>{LONG}</p></div>
+        <div class=d><div><p>{REMARK}</p></div><div><p>{REMARK}</p></div></div></div><div class=e>{REMARK}</div>""",
+        f"Flood\n{LONG}",
+    ),
+    "article in several containers": (
+        f"""<div class=a><h1>Flood</h1><p>{LONG}</p><div><div class=b><p>{REMARK}</p></div></div></div><div>Sale</div>
+        <div class=a><p>{REMARK}</p></div><div class=c><p>{REMARK}</p></div>""",
+        f"Flood\n{LONG}\n{REMARK}\n{REMARK}",
+    ),
     "teasers": (f"<div><p>{LONG}</p></div><div><article>Also</article><article>More</article></div>", LONG),
     "short article": (f'<div class="banner">{LONG}</div><article><p>Hi.</p></article>', "Hi."),
     "inline markup": ("<P title='a > b'>un<I>believ</I>able \n\t 1 < 2 &lt;b&gt; 😀</P>", "unbelievable 1 < 2 <b> 😀"),
@@ -45,6 +66,7 @@ PAGES = {
     "null": (None, ""),
     "very long": ("<article>" + "<p><b>word<br>" * 30_000, "\n".join(["word"] * 30_000)),
     "endless number": (f"<p>a&#{'9' * 5000};&#xD800;b</p>", "a��b"),
+    "deep wrappers": ("<form>" * 20_000 + "<article>" + "<h1>a</h1>" * 20_000, "\n".join("a" * 20_000)),
     "hostile": ("<a " * 50_000, ""),
 }
 
