@@ -16,12 +16,15 @@ _HEXTETS = r"[0-9a-f]{1,4}(?::[0-9a-f]{1,4})"
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _NUMBER_START = r"(?<!\w|\d[.-])"
 _SECRET_WORDS = "passw(?:or)?d|pwd|secret|token|(?:api|access)[_-]?key"
-_KEY_PREFIXES = "AKIA|ASIA|gh[pousr]_|xox[abpr]-|sk[_-](?:live|test)[_-]"
+_KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abpr]-|sk[_-](?:live|test)[_-]"
 
 # By precedence: the kind, a quick RE2 test that rules out most texts, and the pattern. Only the group ``value`` is
 # replaced. What surrounds it names the format rather than the person: a top-level domain, country code or key prefix.
 _PATTERNS = (
     ("email", "@", r"(?<![\w.+%-])(?P<value>[\w.+%-]++@[\w-]+(?:\.[\w-]+)*)\.\p{L}{2,}"),
+    ("secret", "PRIVATE KEY-", r"PRIVATE KEY-----\s*+(?P<value>[A-Za-z0-9+/]{16}[A-Za-z0-9+/=\s]*+)-----END"),
+    ("secret", "Bearer ", r"(?a)\bBearer (?=\S*\d)(?P<value>\w[\w.~+/-]{18,}\w)"),
+    ("secret", "eyJ", r"(?a)(?<![\w-])eyJ(?P<value>[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++)"),
     ("secret", _KEY_PREFIXES, rf"\b(?:{_KEY_PREFIXES})(?P<value>[A-Za-z0-9][A-Za-z0-9_-]{{15,}})"),
     (
         "secret",
