@@ -18,6 +18,7 @@ from queuelens.sources.scratch import materialise, scratch_path
 
 QUALITY_THRESHOLD = 0.3
 SURROGATE_KEY_OPTION = "spark.queuelens.surrogate.secret"
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LOG = logging.getLogger(__name__)
 _TRIAL_KEY = "a public key for trial runs"
@@ -28,6 +29,21 @@ def read_table(spark: SparkSession, folder: str, name: str, key: str) -> DataFra
     return fan_out(spark.read.parquet(f"{folder}/{name}.parquet"), key)
 
 
+def read_texts(spark: SparkSession, folder: str, name: str, key: str) -> DataFrame:
+    """A table whose texts will pass through Python workers."""
+    bound_batches(spark)
+    return read_table(spark, folder, name, key)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """From now on have the session hand rows to Python 2 MiB at a time, unless its owner has chosen a size.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's own limit is 64 MiB.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, "2m")
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 largest inner products found for every twentieth vector, among all others."""
     vectors = nearest.usable_vectors(read_table(spark, sf_dir, "embeddings", "vec_id"))
@@ -37,25 +53,25 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def surrogate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text with surrogates for its personal data, and where they stand."""
-    docs = read_table(spark, sf_dir, "documents", "doc_id").select("doc_id", "text")
+    docs = read_texts(spark, sf_dir, "documents", "doc_id").select("doc_id", "text")
     replaced = pii.replace_personal_data(docs, surrogate_key(spark), spans_column="entities")
     return replaced.withColumn("n_entities", F.size("entities"))
 
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's article as plain text, with its length in code points."""
-    pages = main_text.extract_main_text(read_table(spark, sf_dir, "pages", "page_id"))
+    pages = main_text.extract_main_text(read_texts(spark, sf_dir, "pages", "page_id"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class and number of links, at a similarity of 0.8 on five-word shingles."""
-    return jaccard_join.similarity_classes(read_table(spark, sf_dir, "documents", "doc_id"))
+    return jaccard_join.similarity_classes(read_texts(spark, sf_dir, "documents", "doc_id"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality score and prediction, and whether its label was held out of training."""
-    docs = read_table(spark, sf_dir, "documents", "doc_id")
+    docs = read_texts(spark, sf_dir, "documents", "doc_id")
     scored = quality.score_quality(docs, quality_rules(spark, docs, sf_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -96,7 +112,7 @@ def top_quantised_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page and describe the records as read back. A revisit has the payload of its response."""
     folder = scratch_path(spark)
-    index = warc.write_archives(read_table(spark, sf_dir, "pages", "page_id"), folder)
+    index = warc.write_archives(read_texts(spark, sf_dir, "pages", "page_id"), folder)
     records = warc.read_records(index, folder).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
     records = materialise(records.drop("url", "payload"))
     revisited = records.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("revisited_bytes"))
@@ -108,7 +124,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two distinct SentencePiece encodings of every document, with their scores and whether they decode to it."""
-    return segmentation.sample_segmentations(read_table(spark, sf_dir, "documents", "doc_id"), PieceModel.load())
+    return segmentation.sample_segmentations(read_texts(spark, sf_dir, "documents", "doc_id"), PieceModel.load())
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> quality.RuleEnsemble:

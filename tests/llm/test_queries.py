@@ -3,6 +3,7 @@
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -99,3 +100,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert encoded == mixed + mixed
     decoded = tables[-1].select("doc_id", decode_pieces("ids", PieceModel.load())).collect()
     assert all(text == new_texts[doc] for doc, text in decoded)
+
+
+def test_batches_are_bounded_unless_the_session_names_a_size(spark, spark_config):
+    spark_config({queries.BATCH_BYTES_OPTION: "32m"})
+    texts = spark.range(100, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+
+    def most_rows_in_a_batch() -> int:
+        queries.bound_batches(spark)
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(one)]}) for one in batches), "n long")
+        return max(row.n for row in sizes.collect())
+
+    assert most_rows_in_a_batch() == 100
+    spark.conf.unset(queries.BATCH_BYTES_OPTION)
+    assert most_rows_in_a_batch() <= 22
