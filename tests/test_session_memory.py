@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from queuelens import Settings, session
-from queuelens.learning.classifier import train_classifier
+from queuelens.learning.classifier import load_classifier, train_classifier
 from queuelens.learning.slices import Slice
 from queuelens.plans import classification
 
@@ -85,3 +85,14 @@ def test_each_budget_is_scored_and_let_go_before_the_next_is_trained(spark, trai
     curve.explain()
     assert earlier == [[], [None]] and "ArrowEvalPython" not in capsys.readouterr().out
     assert sorted(curve.collect()) == [("8", 8, 9, 1.0), ("all", 9, 9, 1.0)]
+
+
+def test_a_loaded_model_is_the_trained_one_and_leaves_no_spent_copies(spark, classifier, tmp_path, monkeypatch):
+    classifier.save(str(tmp_path))
+    monkeypatch.setattr(session.MemoryTrimmer, "trim", trim := Mock())
+    loaded = load_classifier(spark, str(tmp_path))
+
+    assert loaded.vocabulary.terms["coefficients"].type == pa.list_(pa.float32())
+    assert loaded.vocabulary.terms.to_pylist() == classifier.vocabulary.terms.to_pylist()
+    assert loaded.intercepts == classifier.intercepts
+    trim.assert_called_once()
