@@ -1,7 +1,9 @@
 """The session's own process holds one compact model at a time, and gives back what is spent."""
 
+import time
 import tracemalloc
 import weakref
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -96,3 +98,18 @@ def test_a_loaded_model_is_the_trained_one_and_leaves_no_spent_copies(spark, cla
     assert loaded.vocabulary.terms.to_pylist() == classifier.vocabulary.terms.to_pylist()
     assert loaded.intercepts == classifier.intercepts
     trim.assert_called_once()
+
+
+def test_many_steps_run_a_few_at_a_time_and_memory_is_trimmed_after_each(spark, monkeypatch):
+    running, crowds = set(), []
+
+    def step(number):
+        running.add(number)
+        time.sleep(0.2)
+        crowds.append(len(running))
+        running.remove(number)
+        return number
+
+    monkeypatch.setattr(session.MemoryTrimmer, "trim", trim := Mock())
+    assert session.run_together(spark, *(partial(step, number) for number in range(9))) == list(range(9))
+    assert 1 < max(crowds) <= 3 and trim.call_count == 9
